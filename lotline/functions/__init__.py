@@ -1,6 +1,6 @@
 """Column expressions: splitting lines into fields and strict number syntax."""
 
-from lotline.functions.fields import field_at, n_fields, split_fields
+from lotline.functions.fields import evaluate_once, field_at, n_fields, split_fields
 from lotline.functions.numbers import (
     float_field,
     integer_field,
@@ -13,6 +13,7 @@ from lotline.functions.text import canonical_make, contains_marker, normalize_ma
 __all__ = [
     "canonical_make",
     "contains_marker",
+    "evaluate_once",
     "field_at",
     "float_field",
     "integer_field",

@@ -2,26 +2,25 @@
 
 Spark's own casts accept forms a listing feed must reject (``1d``, ``0x1p3``) and raise
 in ANSI mode, so each conversion first checks the text against a pattern and then uses
-``try_cast``. A failed conversion gives NULL; callers test that to report the failure.
+``try_cast``, which also trims the surrounding white space the patterns allow. A failed
+conversion gives NULL; callers test that to report the failure.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional surrounding white space, optional sign, ASCII digits.
-INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 # Float text: optional surrounding white space and sign, then a decimal number with
 # optional fraction and exponent, or inf, infinity or nan in any letter case.
-FLOAT_PATTERN = (
-    r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:inf|infinity|nan)))\s*$"
-)
+FLOAT_PATTERN = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$"
 
 # Plain decimal or exponent notation, without inf or nan words.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
-_NAN_PATTERN = r"^[+-]?(?i:nan)$"
+# A float text that means NaN: nan in any case with an optional sign.
+_NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
 
 
 def is_integer_text(text: Column) -> Column:
@@ -34,23 +33,20 @@ def is_float_text(text: Column) -> Column:
 
 def integer_field(text: Column) -> Column:
     """bigint of an integer text within 64 bits, else NULL."""
-    core = F.regexp_extract(text, INTEGER_PATTERN, 1)
-    return F.when(text.rlike(INTEGER_PATTERN), core.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def float_field(text: Column) -> Column:
     """double of a float text (``nan`` in any case and sign gives NaN), else NULL."""
-    core = F.regexp_extract(text, FLOAT_PATTERN, 1)
     return F.when(
         text.rlike(FLOAT_PATTERN),
-        F.when(core.rlike(_NAN_PATTERN), F.lit(float("nan"))).otherwise(core.try_cast("double")),
+        F.when(text.rlike(_NAN_PATTERN), F.lit(float("nan"))).otherwise(text.try_cast("double")),
     )
 
 
 def decimal_field(text: Column) -> Column:
     """double of a plain decimal or exponent text, else NULL."""
-    core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    return F.when(text.rlike(DECIMAL_PATTERN), core.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def nullable_float_field(text: Column, null_texts: list[str]) -> tuple[Column, Column]:

@@ -10,6 +10,7 @@ every run and every cluster size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -56,9 +57,17 @@ def price_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def fit_price_model(rows: DataFrame) -> PipelineModel:
-    """Fits the pipeline on the training share of positively priced rows (needs ``value``)."""
-    data = model_features(rows.where(F.col("price") > 0))
-    return price_pipeline().fit(data.where(~holdout_flag()))
+    """Fits the pipeline on the training share of positively priced rows (needs ``value``).
+
+    Each pipeline stage makes its own pass over the training rows, so they are
+    persisted for the duration of the fit instead of being derived again per pass.
+    """
+    train = model_features(rows.where(F.col("price") > 0)).where(~holdout_flag())
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return price_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotline import listing as L
 from lotline.functions import (
     canonical_make,
+    evaluate_once,
     field_at,
     float_field,
     integer_field,
@@ -68,11 +69,14 @@ def parse_listing_text(df: DataFrame, value: str = "value") -> DataFrame:
         "segment": raw("segment"),
     }
     others = [c for c in df.columns if c not in typed]
-    return with_fields.select(
-        *others,
-        *[typed[name].alias(name) for name in L.LISTING_COLUMNS],
-        nf.alias("n_fields"),
-        reason.alias("reason"),
+    return evaluate_once(
+        with_fields,
+        [
+            *[F.col(c) for c in others],
+            *[typed[name].alias(name) for name in L.LISTING_COLUMNS],
+            nf.alias("n_fields"),
+            reason.alias("reason"),
+        ],
     )
 
 

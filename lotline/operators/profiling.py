@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline import listing as L
-from lotline.functions import field_at, integer_field, split_fields, starts_with
+from lotline.functions import evaluate_once, field_at, integer_field, split_fields, starts_with
 from lotline.functions.numbers import decimal_field
 from lotline.operators.joins import broadcast_checked, join_null_safe
 from lotline.operators.stats import exact_quantiles, numeric_summary, ordinal_within
@@ -27,32 +27,32 @@ def profile_rows(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Data
     A line whose numeric field is present but not a number is left out. ``keep``
     names input columns carried along (``line_id`` first, for order).
     """
-    f = split_fields(F.col("value"))
-    raw = lines.where(~starts_with(F.col("value"), L.HEADER_PREFIX) & (F.size(f) >= L.N_LISTING_FIELDS)).select(
-        *keep, f.alias("_f")
+    data = lines.where(~starts_with(F.col("value"), L.HEADER_PREFIX)).select(
+        *keep, split_fields(F.col("value")).alias("_f")
     )
-    fields = {}
+    texts = []
     for i, (name, _) in enumerate(L.PROFILE_FIELDS):
         text = field_at(F.col("_f"), i)
-        fields[name] = F.when((text != "") & (F.lower(text) != "nan"), text)
-    nulled = raw.select(*keep, *[c.alias(n) for n, c in fields.items()])
-    converted = {}
-    checks = []
+        missing = (text == "") | ((F.length(text) == 3) & (F.lower(text) == "nan"))
+        texts.append(F.when(~missing, text).alias(name))
+    nulled = evaluate_once(
+        data, [*[F.col(k) for k in keep], (F.size("_f") >= L.N_LISTING_FIELDS).alias("_wide"), *texts]
+    ).where("_wide")
+    converted = []
+    ok = F.lit(True)
     for name, dtype in L.PROFILE_FIELDS:
         text = F.col(name)
         if isinstance(dtype, T.LongType):
             conv = integer_field(text)
-        elif name in L.PROFILE_NUMERIC_COLUMNS:
+        elif isinstance(dtype, T.DoubleType):
             conv = decimal_field(text)
         else:
             conv = text
-        converted[name] = conv
         if name in L.PROFILE_NUMERIC_COLUMNS:
-            checks.append(text.isNull() | conv.isNotNull())
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return nulled.where(ok).select(*keep, *[converted[n].alias(n) for n in L.PROFILE_COLUMNS])
+            ok = ok & (text.isNull() | conv.isNotNull())
+        converted.append(conv.alias(name))
+    typed = evaluate_once(nulled, [*[F.col(k) for k in keep], *converted, ok.alias("_ok")])
+    return typed.where("_ok").drop("_ok")
 
 
 def numeric_long(rows: DataFrame, columns: list[str] = L.PROFILE_NUMERIC_COLUMNS) -> DataFrame:

@@ -58,9 +58,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df``, redistributed round-robin when its scan has fewer partitions than cores.
+
+    A Parquet file splits only at row-group boundaries, so a small table stored as one
+    row group is read by a single task and everything before the first shuffle would
+    run on one core. Large inputs already have more splits than cores and are
+    returned unchanged, without an extra shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed line table: line_id, file_name, line_no, value."""
-    return read_table(spark, data_dir, "listing_lines", LISTING_LINES_SCHEMA)
+    return spread(read_table(spark, data_dir, "listing_lines", LISTING_LINES_SCHEMA))
 
 
 def read_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
