@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import broadcast_checked
 from lotline.operators.stats import numeric_summary
 
 # Relative rank error of percentile_approx is 1 / accuracy.
@@ -51,7 +50,8 @@ def approx_describe(long_df: DataFrame, names: list[str]) -> DataFrame:
     clean = long_df.where(F.col("v").isNotNull() & ~F.isnan("v"))
     q = clean.groupBy("column_name").agg(F.percentile_approx("v", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"))
     spark = long_df.sparkSession
-    cols = broadcast_checked(spark.createDataFrame([(c,) for c in names], "column_name string"), len(names))
+    # One row per listed column: the size is fixed by the column list.
+    cols = F.broadcast(spark.createDataFrame([(c,) for c in names], "column_name string"))
     return (
         cols.join(stats, "column_name", "left")
         .join(q, "column_name", "left")

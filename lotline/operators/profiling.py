@@ -16,7 +16,13 @@ from lotline import listing as L
 from lotline.functions import evaluate_once, field_at, integer_field, split_fields, starts_with
 from lotline.functions.numbers import decimal_field
 from lotline.operators.joins import broadcast_checked, join_null_safe
-from lotline.operators.stats import exact_quantiles, numeric_summary, ordinal_within
+from lotline.operators.stats import (
+    exact_quantiles,
+    ordinal_within,
+    quantiles_from_counts,
+    summary_from_counts,
+    value_counts_by,
+)
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -66,11 +72,16 @@ def _column_list(spark: SparkSession, columns: list[str]) -> DataFrame:
 
 
 def describe_numeric(rows: DataFrame, columns: list[str] = L.PROFILE_NUMERIC_COLUMNS) -> DataFrame:
-    """count, mean, stddev, min, interpolated quartiles and max per numeric column."""
-    long = numeric_long(rows, columns)
-    summary = numeric_summary(long, ["column_name"])
-    quart = exact_quantiles(long, ["column_name"], "v", QUARTILES).drop("n")
-    names = broadcast_checked(_column_list(rows.sparkSession, columns), len(columns))
+    """count, mean, stddev, min, interpolated quartiles and max per numeric column.
+
+    All statistics derive from one count of rows per (column, value), so the rows are
+    read once; columns without values still get a row, with n = 0.
+    """
+    counts = value_counts_by(numeric_long(rows, columns), ["column_name"], "v")
+    summary = summary_from_counts(counts, ["column_name"])
+    quart = quantiles_from_counts(counts, ["column_name"], QUARTILES).drop("n")
+    # One row per listed column: the size is fixed by the column list.
+    names = F.broadcast(_column_list(rows.sparkSession, columns))
     out = names.join(summary, "column_name", "left").join(quart, "column_name", "left")
     return out.select(
         "column_name",
@@ -216,39 +227,49 @@ def price_outliers_by_make(rows: DataFrame, value: str = "price_usd", key: str =
 
 
 def profile_listings(rows: DataFrame, columns: list[str] = L.PROFILE_COLUMNS) -> DataFrame:
-    """One summary row per column: missing, distinct, numeric statistics and duplicate rows."""
+    """One summary row per column: missing, distinct, numeric statistics and duplicate rows.
+
+    Every column of every row is counted once per (column, value) in a single
+    aggregation; missing and distinct counts, moments and exact quartiles all derive
+    from that table. Duplicate rows take a second aggregation over whole tuples.
+    """
     spark = rows.sparkSession
     numeric = [c for c in columns if c in L.PROFILE_NUMERIC_COLUMNS]
-    base = rows.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"m_{c}") for c in columns],
-        *[F.count_distinct(F.col(c)).alias(f"d_{c}") for c in columns],
+    entries = []
+    for c in columns:
+        if c in numeric:
+            d = F.col(c).cast("double")
+            text, num = F.lit(None).cast("string"), F.when(d == 0, F.lit(0.0)).otherwise(d)
+        else:
+            text, num = F.col(c), F.lit(None).cast("double")
+        entries.append(F.struct(F.lit(c).alias("column_name"), text.alias("s"), num.alias("d")))
+    per_value = rows.select(F.inline(F.array(*entries))).groupBy("column_name", "s", "d").agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i).alias("position"),
-                F.col(f"m_{c}").alias("n_missing"),
-                F.col(f"d_{c}").alias("n_distinct"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    present = F.col("s").isNotNull() | F.col("d").isNotNull()
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("_c").alias("n_rows"),
+        F.coalesce(F.sum(F.when(~present, F.col("_c"))), F.lit(0).cast("bigint")).alias("n_missing"),
+        F.count_if(present).alias("n_distinct"),
     )
-    per_column = base.select("n_rows", F.inline(pairs))
-    long = numeric_long(rows, numeric)
-    stats = numeric_summary(long, ["column_name"]).drop("n")
-    quart = exact_quantiles(long, ["column_name"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    counts = per_value.where(F.col("d").isNotNull()).select("column_name", F.col("d").alias("_v"), "_c")
+    stats = summary_from_counts(counts, ["column_name"]).drop("n")
+    quart = quantiles_from_counts(counts, ["column_name"], {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     dups = duplicate_row_count(rows, columns).scalar()
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    # One row per listed column: the size is fixed by the column list.
+    names = F.broadcast(_column_list(spark, list(columns)))
+    zero = F.lit(0).cast("bigint")
     return (
-        per_column.join(broadcast_checked(stats, len(columns)), "column_name", "left")
-        .join(broadcast_checked(quart, len(columns)), "column_name", "left")
+        names.join(per_column, "column_name", "left")
+        .join(stats, "column_name", "left")
+        .join(quart, "column_name", "left")
         .select(
             "column_name",
             "position",
-            "n_rows",
-            "n_missing",
-            "n_distinct",
+            F.coalesce("n_rows", total).alias("n_rows"),
+            F.coalesce("n_missing", zero).alias("n_missing"),
+            F.coalesce("n_distinct", zero).alias("n_distinct"),
             "mean",
             "stddev",
             "min",

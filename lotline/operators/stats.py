@@ -37,6 +37,17 @@ def _bucket_columns(v: F.Column, levels: int) -> tuple[F.Column, F.Column]:
     return sign, F.when(v < 0, -level).otherwise(level)
 
 
+def value_counts_by(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(keys, ``_v``, ``_c``): rows per distinct non-null, non-NaN value of each group.
+
+    This is the only pass over the rows that the exact statistics need; with map-side
+    partial aggregation a hot group or value costs one row per task.
+    """
+    v = F.col(value).cast("double")
+    base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    return base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: list[str],
@@ -49,9 +60,16 @@ def exact_quantiles(
     ``fractions`` maps output column names to fractions in [0, 1]. Groups with no
     value are absent; join to the group list to keep them.
     """
-    v = F.col(value).cast("double")
-    base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return quantiles_from_counts(value_counts_by(df, keys, value), keys, fractions, levels_per_octave)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    keys: list[str],
+    fractions: dict[str, float],
+    levels_per_octave: int = LEVELS_PER_OCTAVE,
+) -> DataFrame:
+    """:func:`exact_quantiles` from the output of :func:`value_counts_by`."""
     sign, level = _bucket_columns(F.col("_v"), levels_per_octave)
     counts = counts.withColumn("_s", sign).withColumn("_l", level)
 
@@ -97,6 +115,27 @@ def exact_quantiles(
     return picked.select(*out)
 
 
+def summary_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """count, mean, sample standard deviation, min and max per group from value counts.
+
+    The deviation uses two passes over the (small) distinct-value table: the mean
+    first, then the weighted sum of squared differences from it, which keeps full
+    precision when the spread is small next to the mean. NULL with fewer than two
+    values.
+    """
+    first = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    )
+    with_mean = join_null_safe(counts, first.select(*keys, F.col("mean").alias("_mean")), keys)
+    spread = with_mean.groupBy(*keys).agg(F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) ** 2).alias("_m2"))
+    out = join_null_safe(first, spread, keys)
+    stddev = F.when(F.col("n") >= 2, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
+    return out.select(*keys, "n", "mean", stddev.alias("stddev"), "min", "max")
+
+
 def ordinal_within(df: DataFrame, group_cols: list[str], order_col: str, name: str = "ordinal") -> DataFrame:
     """Adds the 1-based position of each row by ``order_col`` within ``group_cols``.
 
