@@ -16,6 +16,7 @@ from lotline import listing as L
 from lotline.functions import evaluate_once, field_at, integer_field, split_fields, starts_with
 from lotline.functions.numbers import decimal_field
 from lotline.operators.joins import broadcast_checked, join_null_safe
+from lotline.operators.materialize import checkpointed
 from lotline.operators.stats import (
     exact_quantiles,
     ordinal_within,
@@ -77,7 +78,7 @@ def describe_numeric(rows: DataFrame, columns: list[str] = L.PROFILE_NUMERIC_COL
     All statistics derive from one count of rows per (column, value), so the rows are
     read once; columns without values still get a row, with n = 0.
     """
-    counts = value_counts_by(numeric_long(rows, columns), ["column_name"], "v")
+    counts = checkpointed(value_counts_by(numeric_long(rows, columns), ["column_name"], "v"))
     summary = summary_from_counts(counts, ["column_name"])
     quart = quantiles_from_counts(counts, ["column_name"], QUARTILES).drop("n")
     # One row per listed column: the size is fixed by the column list.
@@ -243,8 +244,8 @@ def profile_listings(rows: DataFrame, columns: list[str] = L.PROFILE_COLUMNS) ->
         else:
             text, num = F.col(c), F.lit(None).cast("double")
         entries.append(F.struct(F.lit(c).alias("column_name"), text.alias("s"), num.alias("d")))
-    per_value = rows.select(F.inline(F.array(*entries))).groupBy("column_name", "s", "d").agg(
-        F.count(F.lit(1)).alias("_c")
+    per_value = checkpointed(
+        rows.select(F.inline(F.array(*entries))).groupBy("column_name", "s", "d").agg(F.count(F.lit(1)).alias("_c"))
     )
     present = F.col("s").isNotNull() | F.col("d").isNotNull()
     per_column = per_value.groupBy("column_name").agg(

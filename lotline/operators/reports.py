@@ -6,35 +6,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import join_null_safe
-from lotline.operators.stats import exact_quantiles
+from lotline.operators.materialize import checkpointed
+from lotline.operators.stats import quantiles_from_counts
 
 
 def price_stats_by_make(enriched: DataFrame) -> DataFrame:
-    """Per make: rows, min / max / mean / median price and mean bonus."""
-    base = enriched.groupBy("make").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
-        F.avg("bonus_price").alias("avg_bonus"),
+    """Per make: rows, min / max / mean / median price and mean bonus.
+
+    One aggregation per (make, price) carries everything; the rows are read once.
+    """
+    per_price = checkpointed(
+        enriched.groupBy("make", F.col("price").alias("_v")).agg(
+            F.count(F.lit(1)).alias("_c"), F.sum("bonus_price").alias("_bonus"), F.count("bonus_price").alias("_nb")
+        )
+    )
+    base = per_price.groupBy("make").agg(
+        F.sum("_c").alias("n"),
+        F.min("_v").alias("min_price"),
+        F.max("_v").alias("max_price"),
+        (F.sum(F.col("_v").cast("double") * F.col("_c")) / F.sum("_c")).alias("avg_price"),
+        (F.sum("_bonus") / F.sum("_nb")).alias("avg_bonus"),
     )
-    med = exact_quantiles(enriched, ["make"], "price", {"median_price": 0.5}).drop("n")
+    med = quantiles_from_counts(per_price.where(F.col("_v").isNotNull()), ["make"], {"median_price": 0.5}).drop("n")
     return join_null_safe(base, med, ["make"], "left").select(
         "make", "n", "min_price", "max_price", "avg_price", "median_price", "avg_bonus"
     )
 
 
 def price_stats_by_make_year(enriched: DataFrame) -> DataFrame:
-    """Per (make, year): rows, mean and median price, mean finite mileage, rows missing volume."""
+    """Per (make, year): rows, mean and median price, mean finite mileage, rows missing volume.
+
+    One aggregation per (make, year, price) carries everything; the rows are read once.
+    """
     mileage = F.col("mileage")
     finite = F.when(~F.isnan(mileage) & (F.abs(mileage) != F.lit(float("inf"))), mileage)
-    base = enriched.groupBy("make", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("price").alias("avg_price"),
-        F.avg(finite).alias("avg_mileage"),
-        F.count_if(F.col("volume").isNull() | F.isnan("volume")).alias("n_missing_volume"),
+    per_price = checkpointed(
+        enriched.groupBy("make", "year", F.col("price").alias("_v")).agg(
+            F.count(F.lit(1)).alias("_c"),
+            F.sum(finite).alias("_mileage"),
+            F.count(finite).alias("_nm"),
+            F.count_if(F.col("volume").isNull() | F.isnan("volume")).alias("_missing_volume"),
+        )
+    )
+    base = per_price.groupBy("make", "year").agg(
+        F.sum("_c").alias("n"),
+        (F.sum(F.col("_v").cast("double") * F.col("_c")) / F.sum("_c")).alias("avg_price"),
+        (F.sum("_mileage") / F.sum("_nm")).alias("avg_mileage"),
+        F.sum("_missing_volume").alias("n_missing_volume"),
     )
-    med = exact_quantiles(enriched, ["make", "year"], "price", {"median_price": 0.5}).drop("n")
+    med = quantiles_from_counts(per_price.where(F.col("_v").isNotNull()), ["make", "year"], {"median_price": 0.5}).drop("n")
     return join_null_safe(base, med, ["make", "year"], "left").select(
         "make", "year", "n", "avg_price", "median_price", "avg_mileage", "n_missing_volume"
     )

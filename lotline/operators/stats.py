@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import join_null_safe
+from lotline.operators.materialize import checkpointed
 
 # Buckets per doubling of magnitude: each bucket spans about 1.1 % of its values' size.
 LEVELS_PER_OCTAVE = 64
@@ -70,6 +71,7 @@ def quantiles_from_counts(
     levels_per_octave: int = LEVELS_PER_OCTAVE,
 ) -> DataFrame:
     """:func:`exact_quantiles` from the output of :func:`value_counts_by`."""
+    counts = counts.withColumn("_v", F.col("_v").cast("double"))
     sign, level = _bucket_columns(F.col("_v"), levels_per_octave)
     counts = counts.withColumn("_s", sign).withColumn("_l", level)
 
@@ -123,6 +125,7 @@ def summary_from_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
     precision when the spread is small next to the mean. NULL with fewer than two
     values.
     """
+    counts = counts.withColumn("_v", F.col("_v").cast("double"))
     first = counts.groupBy(*keys).agg(
         F.sum("_c").alias("n"),
         (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
@@ -150,8 +153,8 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order_col: str, name: s
         .sortWithinPartitions(*group_cols, order_col)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = checkpointed(ordered)
     per_part = ordered.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_pc"), F.min("_row").alias("_first_row")
     )

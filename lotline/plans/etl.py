@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lotline import listing as L
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from lotline.operators.lines import drop_header_lines
+from lotline.operators.materialize import checkpointed
 from lotline.operators.lookup import attach_bonus, bonus_lookup, enrichment_reason, warehouse_rows
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.routing import filter_min_price, route_invalid, route_valid
@@ -142,7 +143,7 @@ def run_listings_etl(
     texts are checkpointed, the warehouse rows are checked, then the writes run.
     """
     staged = etl_frames(lines, bonuses, max_broadcast_rows)
-    staged.parsed = staged.parsed.checkpoint(eager=True)
+    staged.parsed = checkpointed(staged.parsed)
     check_required(staged.warehouse)
     out = output_paths(output_dir, warehouse_table)
     write_documents(staged.documents(staged.valid), out.valid_cars, fmt=document_format)
