@@ -123,4 +123,45 @@ def event_driven_ingest(
     names = broadcast_checked(triggers.select("file_name").distinct(), max_broadcast_rows)
     notified = lines.join(names, "file_name", "left_semi")
     rows = file_enriched_rows(notified, bonuses, marker)
-    return rows.join(triggers, "file_name").select("event_id", "file_name", *L.WAREHOUSE_COLUMNS)
+    return rows.join(broadcast_checked(triggers, max_broadcast_rows), "file_name").select(
+        "event_id", "file_name", *L.WAREHOUSE_COLUMNS
+    )
+
+
+FEED_OUTCOMES = ["n_header", "n_repeated", "n_unparseable", "n_cheap", "n_invalid", "n_unmatched", "n_loaded"]
+
+
+def feed_quality_by_file(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
+    """Where each line of each file goes under the per-file ETL, counted in lines.
+
+    A line is a header (starts with the prefix), a repeat of a text already seen in the
+    file, or the first copy of a text that is unparseable, cheap, invalid (no drive
+    unit), unmatched (no usable bonus) or loaded. The seven counts sum to ``n_lines``;
+    ``loaded_share`` is the loaded fraction, to rank feeds by how much content is lost.
+    """
+    per_line = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("value").startswith(L.HEADER_PREFIX)).alias("n_header"),
+    )
+    parsed = parsed_file_texts(lines)
+    enriched = enrich_file_rows(parsed, bonus_lookup(bonuses)).select("file_name", "value", "enrich_reason")
+    ok = F.col("reason").isNull()
+    outcome = (
+        F.when(~ok, F.lit("n_unparseable"))
+        .when(F.col("price") < L.MIN_PRICE, F.lit("n_cheap"))
+        .when(F.col("drive_unit") == "", F.lit("n_invalid"))
+        .when(F.col("enrich_reason").isNotNull(), F.lit("n_unmatched"))
+        .otherwise(F.lit("n_loaded"))
+    )
+    texts = parsed.select("file_name", "value", "copies", "reason", "price", "drive_unit").join(
+        enriched, ["file_name", "value"], "left"
+    )
+    per_text = texts.groupBy("file_name").agg(
+        F.sum(F.col("copies") - 1).alias("n_repeated"),
+        *[F.count_if(outcome == name).alias(name) for name in FEED_OUTCOMES[2:]],
+    )
+    zero = F.lit(0).cast("bigint")
+    out = per_line.join(per_text, "file_name", "left").select(
+        "file_name", "n_lines", "n_header", *[F.coalesce(c, zero).alias(c) for c in FEED_OUTCOMES[1:]]
+    )
+    return out.withColumn("loaded_share", F.col("n_loaded") / F.col("n_lines"))

@@ -46,3 +46,8 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.event_driven_ingest(lines(spark, data_dir), events(spark, data_dir), bonuses(spark, data_dir))
+
+
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, how many lines are headers, repeats, unparseable, cheap, invalid, unmatched or loaded."""
+    return per_file.feed_quality_by_file(lines(spark, data_dir), bonuses(spark, data_dir))

@@ -136,3 +136,14 @@ def test_accepted_number_forms(spark, tmp_path):
     # ' front' and 'Front' are valid drive units, matched exactly against the lookup.
     unmatched = {r.drive_unit: r.n_rows for r in enrichment.unmatched_drive_units(spark, folder).collect()}
     assert unmatched == {" front": 1, "Front": 1}
+
+
+def test_feed_quality_counts_sum_to_lines(spark, tmp_path):
+    bad = GOLDEN_LINES + ["", "audi,a4,bad,2008,used,1.0,petrol,1.0,red,manual,front,D", "kia,rio,9000,2010,used,1.0,petrol,1.0,red,manual,awd,B"]
+    folder = golden_folder(str(tmp_path), {"in/a.csv": bad, "in/b.csv": GOLDEN_LINES[:3]})
+    rows = {r.file_name: r for r in uploads.feed_quality_by_file(spark, folder).collect()}
+    a = rows["in/a.csv"]
+    parts = [a.n_header, a.n_repeated, a.n_unparseable, a.n_cheap, a.n_invalid, a.n_unmatched, a.n_loaded]
+    assert sum(parts) == a.n_lines == len(bad)
+    assert (a.n_header, a.n_repeated, a.n_unparseable, a.n_cheap, a.n_invalid, a.n_unmatched, a.n_loaded) == (3, 1, 2, 2, 1, 1, 6)
+    assert rows["in/b.csv"].n_loaded == 1 and rows["in/b.csv"].n_repeated == 1
