@@ -5,6 +5,7 @@ from lotline.sources.tables import (
     LISTING_LINES_SCHEMA,
     UPLOAD_EVENTS_SCHEMA,
     read_bonus_prices,
+    read_csv_inferred,
     read_listing_lines,
     read_table,
     read_text_lines,
@@ -17,6 +18,7 @@ __all__ = [
     "LISTING_LINES_SCHEMA",
     "UPLOAD_EVENTS_SCHEMA",
     "read_bonus_prices",
+    "read_csv_inferred",
     "read_listing_lines",
     "read_table",
     "read_text_lines",

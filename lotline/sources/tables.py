@@ -139,3 +139,26 @@ def with_relative_name(df: DataFrame, path_col: str, root: str) -> DataFrame:
         F.substring(without_scheme, len(root_norm) + 1, 1 << 30),
     ).otherwise(without_scheme)
     return df.withColumn("file_name", rel)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, null_value: str = "nan") -> DataFrame:
+    """Well-formed headed CSV files with column names from the header and inferred types.
+
+    Empty fields and ``null_value`` read as NULL; numeric columns are inferred as
+    integers or doubles. Type inference reads the input once more before the scan, so
+    for large or dirty feeds prefer the explicit typing rules of the profile view
+    (:func:`lotline.operators.profiling.profile_rows`). File order is kept in
+    ``_file_name`` and ``_row`` for order-dependent questions.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("nullValue", null_value)
+        .option("recursiveFileLookup", "true")
+        .csv(path)
+    )
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file_name"),
+        F.monotonically_increasing_id().alias("_row"),
+    )

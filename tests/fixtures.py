@@ -78,6 +78,7 @@ def write_bonuses(folder: str, docs: list[tuple]) -> None:
 
 
 def golden_folder(folder: str, files: dict[str, list[str]] | None = None) -> str:
+    os.makedirs(folder, exist_ok=True)
     write_lines(folder, files or {"in/dealer-a/golden.csv": GOLDEN_LINES})
     write_bonuses(folder, GOLDEN_BONUSES)
     return folder

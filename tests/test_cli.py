@@ -35,3 +35,23 @@ def test_etl_over_text_files(spark, tmp_path):
 def test_every_job_is_reachable_by_name():
     jobs = named_jobs()
     assert {"listings_etl", "describe_numeric", "stream_event_dedup", "price_model_fit"} <= set(jobs)
+
+
+def test_csv_with_inferred_types_matches_profile_view(spark, tmp_path):
+    from lotline.queries import profiling
+    from lotline.sources import read_csv_inferred
+    from tests.fixtures import golden_folder
+
+    well_formed = GOLDEN_LINES[:10]
+    _land(str(tmp_path / "csv"), "in/a.csv", well_formed)
+    inferred = read_csv_inferred(spark, str(tmp_path / "csv"))
+    types = dict(inferred.dtypes)
+    assert types["priceUSD"] == "int" and types["mileage"] == "double" and types["volume(cm3)"] == "double"
+    folder = golden_folder(str(tmp_path / "tables"), {"in/a.csv": well_formed})
+    view = profiling.profile_rows(spark, folder).orderBy("line_id").collect()
+    got = inferred.orderBy("_row").collect()
+    assert len(got) == len(view) == 9
+    for a, b in zip(got, view):
+        assert (a["make"], a["priceUSD"], a["mileage"], a["volume(cm3)"], a["drive_unit"]) == (
+            b.make, b.price_usd, b.mileage, b.volume_cm3, b.drive_unit,
+        )
