@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +12,12 @@ DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_checked(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """``small`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The side is persisted and counted first, so the broadcast is decided on its real
-    size. Beyond the bound it is returned unmarked and the join shuffles; adaptive
-    execution then splits skewed partitions of the other side.
+    The side is counted first, so the broadcast is decided on its real size, not on an
+    estimate. Beyond the bound it is returned unmarked and the join shuffles; adaptive
+    execution then splits skewed partitions of the other side. Counting evaluates the
+    side once more, so a side that is costly to compute should be materialised first
+    (:func:`lotline.operators.materialize.checkpointed`).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -51,20 +51,27 @@ def lookup_conflicts(bonuses: DataFrame, bonus_type: str = L.BONUS_TYPE) -> Data
     )
 
 
+def bonus_side(lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """The reduced lookup as a join side (``_key``, ``_bonus_price``, ``_matched``), size-checked once."""
+    return broadcast_checked(
+        lookup.select(F.col("value").alias("_key"), F.col("price").alias("_bonus_price"), F.lit(True).alias("_matched")),
+        max_broadcast_rows,
+    )
+
+
 def attach_bonus(
     valid: DataFrame,
     lookup: DataFrame,
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    side: DataFrame | None = None,
 ) -> DataFrame:
     """Valid rows with ``bonus_type``, ``bonus_price`` and ``_matched`` from the reduced lookup.
 
-    The key is compared exactly: case and white space count.
+    The key is compared exactly: case and white space count. ``side`` is a prepared
+    :func:`bonus_side`, so jobs that enrich several times check the lookup once.
     """
-    side = broadcast_checked(
-        lookup.select(F.col("value").alias("_key"), F.col("price").alias("_bonus_price"), F.lit(True).alias("_matched")),
-        max_broadcast_rows,
-    )
+    side = side if side is not None else bonus_side(lookup, max_broadcast_rows)
     joined = valid.join(side, valid["drive_unit"] == side["_key"], how)
     return joined.select(
         *valid.columns,

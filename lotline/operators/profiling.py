@@ -220,7 +220,7 @@ def price_outliers_by_make(rows: DataFrame, value: str = "price_usd", key: str =
     """Rows outside their make's interquartile fences [q1 - k iqr, q3 + k iqr]."""
     priced = rows.where(F.col(value).isNotNull())
     quart = exact_quantiles(priced, [key], value, {"q1": 0.25, "q3": 0.75}).drop("n")
-    fences = broadcast_checked(quart)
+    fences = broadcast_checked(checkpointed(quart))
     joined = join_null_safe(priced.select("line_id", key, value), fences, [key])
     iqr = F.col("q3") - F.col("q1")
     side = F.when(F.col(value) < F.col("q1") - k * iqr, F.lit("low")).when(F.col(value) > F.col("q3") + k * iqr, F.lit("high"))
@@ -257,7 +257,6 @@ def profile_listings(rows: DataFrame, columns: list[str] = L.PROFILE_COLUMNS) ->
     stats = summary_from_counts(counts, ["column_name"]).drop("n")
     quart = quantiles_from_counts(counts, ["column_name"], {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
     dups = duplicate_row_count(rows, columns).scalar()
-    total = rows.agg(F.count(F.lit(1))).scalar()
     # One row per listed column: the size is fixed by the column list.
     names = F.broadcast(_column_list(spark, list(columns)))
     zero = F.lit(0).cast("bigint")
@@ -268,7 +267,7 @@ def profile_listings(rows: DataFrame, columns: list[str] = L.PROFILE_COLUMNS) ->
         .select(
             "column_name",
             "position",
-            F.coalesce("n_rows", total).alias("n_rows"),
+            F.coalesce("n_rows", zero).alias("n_rows"),
             F.coalesce("n_missing", zero).alias("n_missing"),
             F.coalesce("n_distinct", zero).alias("n_distinct"),
             "mean",

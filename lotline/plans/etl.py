@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from lotline import listing as L
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from lotline.operators.lines import drop_header_lines
 from lotline.operators.materialize import checkpointed
-from lotline.operators.lookup import attach_bonus, bonus_lookup, enrichment_reason, warehouse_rows
+from lotline.operators.lookup import attach_bonus, bonus_lookup, bonus_side, enrichment_reason, warehouse_rows
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.routing import filter_min_price, route_invalid, route_valid
 from lotline.sources.sinks import with_document_id, write_documents, write_warehouse
@@ -65,10 +66,15 @@ class EtlFrames:
     def invalid(self) -> DataFrame:
         return route_invalid(self.priced)
 
+    @cached_property
+    def lookup_side(self) -> DataFrame:
+        """The size-checked join side of the lookup, prepared once per run."""
+        return bonus_side(self.lookup, self.max_broadcast_rows)
+
     @property
     def enriched_all(self) -> DataFrame:
         """Valid rows with their bonus (if any) and ``enrich_reason``."""
-        enriched = attach_bonus(self.valid, self.lookup, how="left", max_broadcast_rows=self.max_broadcast_rows)
+        enriched = attach_bonus(self.valid, self.lookup, how="left", side=self.lookup_side)
         return enriched.withColumn("enrich_reason", enrichment_reason(enriched))
 
     @property

@@ -33,20 +33,25 @@ def parsed_file_texts(lines: DataFrame, position: str = "line_no") -> DataFrame:
     return parse_listing_text(file_texts(lines, position))
 
 
-def enrich_file_rows(parsed: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_file_rows(
+    parsed: DataFrame,
+    lookup: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    side: DataFrame | None = None,
+) -> DataFrame:
     """Valid rows of parsed per-file texts with their bonus and ``enrich_reason``."""
     valid = parsed.where(
         F.col("reason").isNull() & (F.col("price") >= L.MIN_PRICE) & (F.col("drive_unit") != "")
     ).drop("reason", "n_fields")
-    enriched = attach_bonus(valid, lookup, how="left", max_broadcast_rows=max_broadcast_rows)
+    enriched = attach_bonus(valid, lookup, how="left", max_broadcast_rows=max_broadcast_rows, side=side)
     return enriched.withColumn("enrich_reason", enrichment_reason(enriched))
 
 
-def file_quarantine(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
+def file_quarantine(parsed: DataFrame, lookup: DataFrame, side: DataFrame | None = None) -> DataFrame:
     """Rejected texts per file: parse failures and valid rows with no usable bonus."""
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "value", "reason", "first_line_no", "copies")
     unmatched = (
-        enrich_file_rows(parsed, lookup)
+        enrich_file_rows(parsed, lookup, side=side)
         .where(F.col("enrich_reason").isNotNull())
         .select("file_name", "value", F.col("enrich_reason").alias("reason"), "first_line_no", "copies")
     )
