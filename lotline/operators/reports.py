@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.joins import join_null_safe
 from lotline.operators.materialize import checkpointed
-from lotline.operators.stats import quantiles_from_counts
+from lotline.operators.stats import exact_quantiles, quantiles_from_counts
 
 
 def price_stats_by_make(enriched: DataFrame) -> DataFrame:
@@ -106,3 +106,20 @@ def invalid_share_by_make(priced: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_priced"),
         F.count_if(F.col("drive_unit") == "").alias("n_invalid"),
     ).withColumn("invalid_share", F.col("n_invalid") / F.col("n_priced"))
+
+
+# Width of a mileage band in kilometres.
+MILEAGE_BAND_KM = 50000
+
+
+def price_by_year_and_mileage(enriched: DataFrame, band_km: int = MILEAGE_BAND_KM) -> DataFrame:
+    """Exact price quartiles per (model year, mileage band) of loaded listings.
+
+    The band is the lower bound of ``band_km``-wide mileage ranges; NaN, infinite or
+    negative mileage has no band (NULL), so such rows form their own group per year.
+    """
+    mileage = F.col("mileage")
+    usable = ~F.isnan(mileage) & (mileage >= 0) & (mileage != F.lit(float("inf")))
+    band = F.when(usable, (F.floor(mileage / band_km) * band_km).cast("bigint"))
+    rows = enriched.select("year", band.alias("mileage_band"), "price")
+    return exact_quantiles(rows, ["year", "mileage_band"], "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})

@@ -57,3 +57,8 @@ def approx_heavy_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = drop_header_lines(lines(spark, data_dir))
     make = F.substring_index(F.col("value"), L.FIELD_SEPARATOR, 1).alias("make")
     return approx.heavy_hitters(data.select(make), "make", HEAVY_MAKE_SHARE)
+
+
+def price_by_year_and_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles of loaded listings per model year and 50,000 km mileage band."""
+    return ops.price_by_year_and_mileage(_enriched(etl(spark, data_dir)))
