@@ -15,7 +15,7 @@ from lotline import listing as L
 from lotline.functions import contains_marker
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_checked
 from lotline.operators.lines import drop_header_lines
-from lotline.operators.lookup import attach_bonus, bonus_lookup, enrichment_reason, warehouse_rows
+from lotline.operators.lookup import attach_bonus, bonus_lookup, enrichment_reason
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.uploads import distinct_events
 
