@@ -16,6 +16,7 @@ The required warehouse columns are checked for NULL before anything is written.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -142,20 +143,33 @@ def run_listings_etl(
     document_format: str = "json",
     warehouse_format: str = "parquet",
     max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    run_id: str | None = None,
 ) -> EtlOutputs:
-    """Runs the batch ETL and appends its three outputs and its quarantine.
+    """Runs the batch ETL and adds its three outputs and its quarantine.
 
     ``lines`` needs ``line_id`` and ``value`` (see :mod:`lotline.sources`). The parsed
-    texts are checkpointed, the warehouse rows are checked, then the writes run.
+    texts are checkpointed, the warehouse rows are checked, then the writes run. Each
+    run writes under ``<sink>/run_id=<run_id>`` with overwrite: a new run adds to what
+    earlier runs wrote, while a retried run (same ``run_id``) replaces its own partial
+    output instead of duplicating it. A catalog table given as ``warehouse_table`` is
+    appended to.
     """
+    run_id = run_id or uuid.uuid4().hex
     staged = etl_frames(lines, bonuses, max_broadcast_rows)
     staged.parsed = checkpointed(staged.parsed)
     check_required(staged.warehouse)
     out = output_paths(output_dir, warehouse_table)
-    write_documents(staged.documents(staged.valid), out.valid_cars, fmt=document_format)
-    write_documents(staged.documents(staged.invalid), out.invalid_cars, fmt=document_format)
-    write_warehouse(staged.warehouse, path=out.car_pricing, table=warehouse_table, fmt=warehouse_format)
-    staged.quarantine.write.mode("append").parquet(out.quarantine)
+
+    def run_part(path: str) -> str:
+        return os.path.join(path, f"run_id={run_id}")
+
+    write_documents(staged.documents(staged.valid), run_part(out.valid_cars), fmt=document_format, mode="overwrite")
+    write_documents(staged.documents(staged.invalid), run_part(out.invalid_cars), fmt=document_format, mode="overwrite")
+    if warehouse_table:
+        write_warehouse(staged.warehouse, table=warehouse_table, fmt=warehouse_format)
+    else:
+        write_warehouse(staged.warehouse, path=run_part(out.car_pricing), fmt=warehouse_format, mode="overwrite")
+    staged.quarantine.write.mode("overwrite").parquet(run_part(out.quarantine))
     return out
 
 

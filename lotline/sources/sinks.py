@@ -44,4 +44,6 @@ def document_schema_ddl() -> str:
 
 
 def read_documents(spark, path: str) -> DataFrame:
-    return spark.read.schema(document_schema_ddl()).json(path)
+    """Listing documents under ``path`` (all runs), as ``_id`` and the twelve fields."""
+    cols = ["_id", *L.LISTING_COLUMNS]
+    return spark.read.schema(document_schema_ddl()).json(path).select(*cols)

@@ -147,3 +147,17 @@ def test_feed_quality_counts_sum_to_lines(spark, tmp_path):
     assert sum(parts) == a.n_lines == len(bad)
     assert (a.n_header, a.n_repeated, a.n_unparseable, a.n_cheap, a.n_invalid, a.n_unmatched, a.n_loaded) == (3, 1, 2, 2, 1, 1, 6)
     assert rows["in/b.csv"].n_loaded == 1 and rows["in/b.csv"].n_repeated == 1
+
+
+def test_retried_run_replaces_new_run_adds(spark, golden, tmp_path):
+    from lotline.plans.etl import run_listings_etl
+    from lotline.queries.common import bonuses, lines
+
+    out_dir = str(tmp_path / "out")
+    for run_id in ("r1", "r1", "r2"):
+        out = run_listings_etl(lines(spark, golden), bonuses(spark, golden), out_dir, run_id=run_id)
+    assert spark.read.parquet(out.car_pricing).count() == 12
+    assert spark.read.parquet(out.quarantine).count() == 0
+    from lotline.sources.sinks import read_documents
+
+    assert read_documents(spark, out.valid_cars).count() == 12
