@@ -23,6 +23,14 @@ def accepted(name_col: str = "name", marker: str = ARRIVAL_MARKER) -> F.Column:
     return contains_marker(F.col(name_col), marker)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 def late_events(events: DataFrame, limit_seconds: float = 3600.0) -> DataFrame:
     """Notifications published more than ``limit_seconds`` after their object was written."""
     lag = (F.unix_micros("publish_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
@@ -89,7 +97,7 @@ def reprocessed_files(lines: DataFrame, events: DataFrame, marker: str = ARRIVAL
 
 def daily_upload_summary(lines: DataFrame, events: DataFrame, marker: str = ARRIVAL_MARKER) -> DataFrame:
     """Per UTC day of event time: events, accepted events, names, bytes and landed lines."""
-    ev = distinct_events(events).withColumn("day", F.to_date("event_time")).withColumn("_acc", accepted("name", marker))
+    ev = distinct_events(events).withColumn("day", utc_date("event_time")).withColumn("_acc", accepted("name", marker))
     per_day = ev.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if("_acc").alias("n_accepted"),
