@@ -7,15 +7,13 @@ dedup horizon past it, so state stays bounded however long the stream runs. Even
 plays no part in the watermark, so a notification whose object was written long ago
 is still kept.
 
-Hourly intake counts are per-batch partial counts written to a folder per micro-batch
-(overwritten on replay); a late notification simply adds to its hour in a later batch,
-and the final count of an hour is the sum over batches.
+Hourly intake counts are a streaming aggregation per hour of event time in update mode:
+a late notification updates its hour, and each micro-batch rewrites only the hours it
+changed, so the sink holds one current row per hour.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,9 +65,16 @@ def start_event_dedup(
     return writer.start(sink)
 
 
-def hourly_counts(batch: DataFrame, marker: str = ARRIVAL_MARKER) -> DataFrame:
-    """Partial counts of one batch of distinct notifications per UTC hour of event time."""
-    return batch.groupBy(F.window("event_time", "1 hour").start.alias("window_start")).agg(
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def hourly_totals(deduped: DataFrame, marker: str = ARRIVAL_MARKER) -> DataFrame:
+    """Running totals per UTC hour of event time over a stream of distinct notifications.
+
+    There is no watermark on event time, so a late notification updates its hour
+    instead of being dropped; the state is one row per hour.
+    """
+    return deduped.groupBy(F.window("event_time", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(contains_marker(F.col("name"), marker)).alias("n_accepted"),
         F.sum("size_bytes").alias("total_bytes"),
@@ -85,21 +90,30 @@ def start_uploads_per_hour(
     available_now: bool = True,
     file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Writes each micro-batch's hourly partial counts to ``sink/batch_id=<id>``."""
+    """Keeps ``sink`` holding one row per hour with the hour's current totals.
+
+    Each micro-batch emits the hours it changed (update mode) and rewrites exactly those
+    hour partitions (dynamic partition overwrite), so the sink has one folder per hour
+    however many batches ran, and a replayed batch rewrites the same totals.
+    """
     deduped = dedup_notifications(notification_stream(spark, source, max_files_per_trigger, file_glob))
+    totals = hourly_totals(deduped)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hourly_counts(batch).write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
-
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        hour = F.floor(F.unix_micros("window_start") / MICROS_PER_HOUR).cast("bigint")
+        (
+            batch.withColumn("hour", hour)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour")
+            .parquet(sink)
+        )
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Hourly totals so far: the per-batch partial counts summed per hour."""
-    return (
-        spark.read.parquet(sink)
-        .groupBy("window_start")
-        .agg(F.sum("n_events").alias("n_events"), F.sum("n_accepted").alias("n_accepted"), F.sum("total_bytes").alias("total_bytes"))
-    )
+    """The current totals of every hour that has a notification."""
+    return spark.read.parquet(sink).select("window_start", "n_events", "n_accepted", "total_bytes")
