@@ -14,11 +14,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
-    # Streaming state (notification dedup) lives in RocksDB on local disk rather than
-    # on the executor heap, so a long dedup horizon does not need executor memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

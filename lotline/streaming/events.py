@@ -7,9 +7,9 @@ dedup horizon past it, so state stays bounded however long the stream runs. Even
 plays no part in the watermark, so a notification whose object was written long ago
 is still kept.
 
-Hourly intake counts are a streaming aggregation per hour of event time in update mode:
-a late notification updates its hour, and each micro-batch rewrites only the hours it
-changed, so the sink holds one current row per hour.
+Hourly intake counts are a streaming aggregation per hour of event time: a late
+notification updates its hour, and each micro-batch replaces the sink with the current
+totals (one row per hour, a small table), so the sink never grows with the batches.
 """
 
 from __future__ import annotations
@@ -65,9 +65,6 @@ def start_event_dedup(
     return writer.start(sink)
 
 
-MICROS_PER_HOUR = 3_600_000_000
-
-
 def hourly_totals(deduped: DataFrame, marker: str = ARRIVAL_MARKER) -> DataFrame:
     """Running totals per UTC hour of event time over a stream of distinct notifications.
 
@@ -92,24 +89,18 @@ def start_uploads_per_hour(
 ) -> StreamingQuery:
     """Keeps ``sink`` holding one row per hour with the hour's current totals.
 
-    Each micro-batch emits the hours it changed (update mode) and rewrites exactly those
-    hour partitions (dynamic partition overwrite), so the sink has one folder per hour
-    however many batches ran, and a replayed batch rewrites the same totals.
+    The aggregation state is one row per hour of the covered time range, so each
+    micro-batch emits the complete table (complete mode) and replaces the sink with it
+    as a single file: the sink never grows with the number of batches, and a replayed
+    batch writes the same totals again.
     """
     deduped = dedup_notifications(notification_stream(spark, source, max_files_per_trigger, file_glob))
     totals = hourly_totals(deduped)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hour = F.floor(F.unix_micros("window_start") / MICROS_PER_HOUR).cast("bigint")
-        (
-            batch.withColumn("hour", hour)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour")
-            .parquet(sink)
-        )
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -54,9 +54,9 @@ def test_uploads_per_hour_any_batching(spark, tmp_path, odd_events, parts):
     _split_events(odd_events, source, parts)
     ev.start_uploads_per_hour(spark, source, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(ev.read_hourly_totals(spark, sink), odd_events, load_sql()["stream_uploads_per_hour"])
-    # One folder per hour, however many micro-batches touched it.
-    hours = [d for d in os.listdir(sink) if d.startswith("hour=")]
-    assert len(hours) == ev.read_hourly_totals(spark, sink).count()
+    # One data file holds every hour, however many micro-batches ran.
+    files = [f for f in os.listdir(sink) if f.endswith(".parquet")]
+    assert len(files) == 1
     ev.start_uploads_per_hour(spark, source, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(ev.read_hourly_totals(spark, sink), odd_events, load_sql()["stream_uploads_per_hour"])
 
