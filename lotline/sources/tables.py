@@ -58,16 +58,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df``, redistributed round-robin when its scan has fewer partitions than cores.
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def size_in_bytes(text: str) -> int:
+    """Bytes of a Spark size setting such as ``134217728b``, ``128m`` or ``1g``."""
+    value = str(text).strip().lower().removesuffix("b") or "0"
+    unit = 1
+    if value[-1] in _SIZE_UNITS:
+        unit, value = _SIZE_UNITS[value[-1]], value[:-1]
+    return int(float(value) * unit)
+
+
+# Inputs whose splits can hold at most this many bytes are small enough to redistribute.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """``df``, redistributed round-robin when it is a small scan with fewer splits than cores.
 
     A Parquet file splits only at row-group boundaries, so a small table stored as one
     row group is read by a single task and everything before the first shuffle would
-    run on one core. Large inputs already have more splits than cores and are
-    returned unchanged, without an extra shuffle.
+    run on one core. An input counts as small when its split count times the largest
+    split size (``spark.sql.files.maxPartitionBytes``) is at most ``small_input_bytes``;
+    larger inputs are returned unchanged, so no extra shuffle is ever added at scale.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    max_split = size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if splits >= want or splits * max_split > small_input_bytes:
         return df
     return df.repartition(want)
 
