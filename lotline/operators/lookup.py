@@ -135,3 +135,42 @@ def cogroup_by_key(valid: DataFrame, bonuses: DataFrame, bonus_type: str = L.BON
             "bonus_price_list"
         ),
     )
+
+
+# Outcome of a parsed text in the ETL, in the order the stages decide it.
+OUTCOME_UNPARSEABLE = "unparseable"
+OUTCOME_CHEAP = "cheap"
+OUTCOME_INVALID = "invalid"
+OUTCOME_UNMATCHED = "unmatched"
+OUTCOME_LOADED = "loaded"
+
+
+def classify_texts(parsed: DataFrame, side: DataFrame) -> DataFrame:
+    """Parsed texts with their bonus (``bonus_price``), ``outcome`` and ``reject_reason``.
+
+    One broadcast left join against the prepared lookup side serves every row, so a
+    report that needs both parse and enrichment counts reads the parsed texts once.
+    ``reject_reason`` is the parse reason, or ``no_bonus`` / ``null_bonus_price`` for a
+    valid row without a usable bonus, else NULL.
+    """
+    joined = parsed.join(side, parsed["drive_unit"] == side["_key"], "left")
+    matched = F.coalesce(F.col("_matched"), F.lit(False))
+    bonus_reason = F.when(~matched, F.lit(L.REASON_NO_BONUS)).when(
+        F.col("_bonus_price").isNull(), F.lit(L.REASON_NULL_BONUS_PRICE)
+    )
+    outcome = (
+        F.when(F.col("reason").isNotNull(), F.lit(OUTCOME_UNPARSEABLE))
+        .when(F.col("price") < L.MIN_PRICE, F.lit(OUTCOME_CHEAP))
+        .when(F.col("drive_unit") == "", F.lit(OUTCOME_INVALID))
+        .when(bonus_reason.isNotNull(), F.lit(OUTCOME_UNMATCHED))
+        .otherwise(F.lit(OUTCOME_LOADED))
+    )
+    reject = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
+        outcome == OUTCOME_UNMATCHED, bonus_reason
+    )
+    return joined.select(
+        *parsed.columns,
+        F.col("_bonus_price").alias("bonus_price"),
+        outcome.alias("outcome"),
+        reject.alias("reject_reason"),
+    )

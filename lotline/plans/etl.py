@@ -27,7 +27,18 @@ from lotline import listing as L
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from lotline.operators.lines import drop_header_lines
 from lotline.operators.materialize import checkpointed
-from lotline.operators.lookup import attach_bonus, bonus_lookup, bonus_side, enrichment_reason, warehouse_rows
+from lotline.operators.lookup import (
+    OUTCOME_INVALID,
+    OUTCOME_LOADED,
+    OUTCOME_UNMATCHED,
+    OUTCOME_UNPARSEABLE,
+    attach_bonus,
+    bonus_lookup,
+    bonus_side,
+    classify_texts,
+    enrichment_reason,
+    warehouse_rows,
+)
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.routing import filter_min_price, route_invalid, route_valid
 from lotline.sources.sinks import with_document_id, write_documents, write_warehouse
@@ -84,14 +95,12 @@ class EtlFrames:
 
     @property
     def quarantine(self) -> DataFrame:
-        """Rejected texts: parse failures and valid rows with no usable bonus."""
-        bad_parse = self.parsed.where(F.col("reason").isNotNull()).select(
-            "value", "reason", F.lit(None).cast("string").alias("drive_unit"), "first_line_id"
+        """Rejected texts: parse failures (no drive unit) and valid rows with no usable bonus."""
+        rejected = classify_texts(self.parsed, self.lookup_side).where(F.col("reject_reason").isNotNull())
+        drive_unit = F.when(F.col("outcome") == OUTCOME_UNMATCHED, F.col("drive_unit"))
+        return rejected.select(
+            "value", F.col("reject_reason").alias("reason"), drive_unit.alias("drive_unit"), "first_line_id"
         )
-        no_bonus = self.enriched_all.where(F.col("enrich_reason").isNotNull()).select(
-            "value", F.col("enrich_reason").alias("reason"), "drive_unit", "first_line_id"
-        )
-        return bad_parse.unionByName(no_bonus)
 
     def documents(self, rows: DataFrame) -> DataFrame:
         """Document form of valid or invalid rows: a stable ``_id`` and the twelve fields."""
@@ -174,36 +183,35 @@ def run_listings_etl(
 
 
 def stage_counts(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
-    """One row reconciling the ETL: rows after each stage and the loaded totals."""
+    """One row reconciling the ETL: rows after each stage and the loaded totals.
+
+    Line counts take one pass over the lines; every other figure comes from one pass
+    over the classified distinct texts.
+    """
     staged = etl_frames(lines, bonuses)
     line_counts = lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("value").startswith(L.HEADER_PREFIX)).alias("n_after_header"),
     )
-    enriched = staged.enriched_all
-    parsed = staged.parsed
-    text_counts = parsed.agg(
+    outcome = F.col("outcome")
+    loaded = outcome == OUTCOME_LOADED
+    priced = outcome.isin(OUTCOME_INVALID, OUTCOME_UNMATCHED, OUTCOME_LOADED)
+    valid = outcome.isin(OUTCOME_UNMATCHED, OUTCOME_LOADED)
+    zero = F.lit(0).cast("bigint")
+    text_counts = classify_texts(staged.parsed, staged.lookup_side).agg(
         F.count(F.lit(1)).alias("n_distinct"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_unparseable"),
-        F.count_if(F.col("reason").isNull()).alias("n_parsed"),
-        F.count_if(F.col("reason").isNull() & (F.col("price") >= L.MIN_PRICE)).alias("n_priced"),
-        F.count_if(F.col("reason").isNull() & (F.col("price") >= L.MIN_PRICE) & (F.col("drive_unit") != "")).alias("n_valid"),
-        F.count_if(F.col("reason").isNull() & (F.col("price") >= L.MIN_PRICE) & (F.col("drive_unit") == "")).alias("n_invalid"),
-    )
-    enrich_counts = enriched.agg(
-        F.count_if(F.col("enrich_reason").isNotNull()).alias("n_unmatched"),
-        F.count_if(F.col("enrich_reason").isNull()).alias("n_enriched"),
-        F.coalesce(F.sum(F.when(F.col("enrich_reason").isNull(), F.col("price"))), F.lit(0).cast("bigint")).alias("sum_price"),
-        F.coalesce(F.sum(F.when(F.col("enrich_reason").isNull(), F.col("bonus_price"))), F.lit(0).cast("bigint")).alias("sum_bonus_price"),
+        F.count_if(outcome == OUTCOME_UNPARSEABLE).alias("n_unparseable"),
+        F.count_if(outcome != OUTCOME_UNPARSEABLE).alias("n_parsed"),
+        F.count_if(priced).alias("n_priced"),
+        F.count_if(valid).alias("n_valid"),
+        F.count_if(outcome == OUTCOME_INVALID).alias("n_invalid"),
+        F.count_if(outcome == OUTCOME_UNMATCHED).alias("n_unmatched"),
+        F.count_if(loaded).alias("n_enriched"),
+        F.coalesce(F.sum(F.when(loaded, F.col("price"))), zero).alias("sum_price"),
+        F.coalesce(F.sum(F.when(loaded, F.col("bonus_price"))), zero).alias("sum_bonus_price"),
     )
     texts = text_counts.select(F.struct(*text_counts.columns)).scalar()
-    loads = enrich_counts.select(F.struct(*enrich_counts.columns)).scalar()
-    return line_counts.select(
-        "n_lines",
-        "n_after_header",
-        *[texts[c].alias(c) for c in text_counts.columns],
-        *[loads[c].alias(c) for c in enrich_counts.columns],
-    )
+    return line_counts.select("n_lines", "n_after_header", *[texts[c].alias(c) for c in text_counts.columns])
 
 
 def warehouse_schema_check(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,18 @@ from lotline import listing as L
 from lotline.functions import contains_marker
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_checked
 from lotline.operators.lines import drop_header_lines
-from lotline.operators.lookup import attach_bonus, bonus_lookup, enrichment_reason
+from lotline.operators.lookup import (
+    OUTCOME_CHEAP,
+    OUTCOME_INVALID,
+    OUTCOME_LOADED,
+    OUTCOME_UNMATCHED,
+    OUTCOME_UNPARSEABLE,
+    attach_bonus,
+    bonus_lookup,
+    bonus_side,
+    classify_texts,
+    enrichment_reason,
+)
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.uploads import distinct_events
 
@@ -70,8 +81,17 @@ def file_enriched_rows(lines: DataFrame, bonuses: DataFrame, marker: str = L.ARR
 
 
 def quarantine_by_file(lines: DataFrame, bonuses: DataFrame, marker: str = L.ARRIVAL_MARKER) -> DataFrame:
-    parsed = parsed_file_texts(accepted_lines(lines, marker))
-    return file_quarantine(parsed, bonus_lookup(bonuses))
+    """Rejected texts of accepted files, with their reason, first line and copies."""
+    outcomes = file_outcomes(accepted_lines(lines, marker), bonuses)
+    return outcomes.where(F.col("reject_reason").isNotNull()).select(
+        "file_name", "value", F.col("reject_reason").alias("reason"), "first_line_no", "copies"
+    )
+
+
+def file_outcomes(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
+    """Distinct texts per file, parsed and classified against the lookup in one pass."""
+    side = bonus_side(bonus_lookup(bonuses))
+    return classify_texts(parsed_file_texts(lines), side)
 
 
 def file_ingest_summary(lines: DataFrame, bonuses: DataFrame, marker: str = L.ARRIVAL_MARKER) -> DataFrame:
@@ -80,32 +100,22 @@ def file_ingest_summary(lines: DataFrame, bonuses: DataFrame, marker: str = L.AR
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("value").startswith(L.HEADER_PREFIX)).alias("n_after_header"),
     )
-    parsed = parsed_file_texts(lines)
-    ok = F.col("reason").isNull()
-    priced = ok & (F.col("price") >= L.MIN_PRICE)
-    per_text = parsed.groupBy("file_name").agg(
+    outcome = F.col("outcome")
+    per_text = file_outcomes(lines, bonuses).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_distinct"),
-        F.count_if(~ok).alias("n_unparseable"),
-        F.count_if(priced).alias("n_priced"),
-        F.count_if(priced & (F.col("drive_unit") != "")).alias("n_valid"),
-        F.count_if(priced & (F.col("drive_unit") == "")).alias("n_invalid"),
-    )
-    enriched = (
-        enrich_file_rows(parsed, bonus_lookup(bonuses))
-        .groupBy("file_name")
-        .agg(F.count_if(F.col("enrich_reason").isNull()).alias("n_enriched"))
+        F.count_if(outcome == OUTCOME_UNPARSEABLE).alias("n_unparseable"),
+        F.count_if(outcome.isin(OUTCOME_INVALID, OUTCOME_UNMATCHED, OUTCOME_LOADED)).alias("n_priced"),
+        F.count_if(outcome.isin(OUTCOME_UNMATCHED, OUTCOME_LOADED)).alias("n_valid"),
+        F.count_if(outcome == OUTCOME_INVALID).alias("n_invalid"),
+        F.count_if(outcome == OUTCOME_LOADED).alias("n_enriched"),
     )
     zero = F.lit(0).cast("bigint")
-    return (
-        per_line.join(per_text, "file_name", "left")
-        .join(enriched, "file_name", "left")
-        .select(
-            "file_name",
-            contains_marker(F.col("file_name"), marker).alias("accepted"),
-            "n_lines",
-            "n_after_header",
-            *[F.coalesce(c, zero).alias(c) for c in ["n_distinct", "n_unparseable", "n_priced", "n_valid", "n_invalid", "n_enriched"]],
-        )
+    return per_line.join(per_text, "file_name", "left").select(
+        "file_name",
+        contains_marker(F.col("file_name"), marker).alias("accepted"),
+        "n_lines",
+        "n_after_header",
+        *[F.coalesce(c, zero).alias(c) for c in ["n_distinct", "n_unparseable", "n_priced", "n_valid", "n_invalid", "n_enriched"]],
     )
 
 
@@ -133,7 +143,8 @@ def event_driven_ingest(
     )
 
 
-FEED_OUTCOMES = ["n_header", "n_repeated", "n_unparseable", "n_cheap", "n_invalid", "n_unmatched", "n_loaded"]
+FEED_STAGES = [OUTCOME_UNPARSEABLE, OUTCOME_CHEAP, OUTCOME_INVALID, OUTCOME_UNMATCHED, OUTCOME_LOADED]
+FEED_OUTCOMES = ["n_header", "n_repeated", *[f"n_{name}" for name in FEED_STAGES]]
 
 
 def feed_quality_by_file(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
@@ -148,22 +159,10 @@ def feed_quality_by_file(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("value").startswith(L.HEADER_PREFIX)).alias("n_header"),
     )
-    parsed = parsed_file_texts(lines)
-    enriched = enrich_file_rows(parsed, bonus_lookup(bonuses)).select("file_name", "value", "enrich_reason")
-    ok = F.col("reason").isNull()
-    outcome = (
-        F.when(~ok, F.lit("n_unparseable"))
-        .when(F.col("price") < L.MIN_PRICE, F.lit("n_cheap"))
-        .when(F.col("drive_unit") == "", F.lit("n_invalid"))
-        .when(F.col("enrich_reason").isNotNull(), F.lit("n_unmatched"))
-        .otherwise(F.lit("n_loaded"))
-    )
-    texts = parsed.select("file_name", "value", "copies", "reason", "price", "drive_unit").join(
-        enriched, ["file_name", "value"], "left"
-    )
-    per_text = texts.groupBy("file_name").agg(
+    outcome = F.col("outcome")
+    per_text = file_outcomes(lines, bonuses).groupBy("file_name").agg(
         F.sum(F.col("copies") - 1).alias("n_repeated"),
-        *[F.count_if(outcome == name).alias(name) for name in FEED_OUTCOMES[2:]],
+        *[F.count_if(outcome == name).alias(f"n_{name}") for name in FEED_STAGES],
     )
     zero = F.lit(0).cast("bigint")
     out = per_line.join(per_text, "file_name", "left").select(
