@@ -48,11 +48,14 @@ def holdout_flag(key: str = "value") -> F.Column:
 
 
 def price_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all categorical columns: their label counts take a single pass.
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
 def fit_price_model(rows: DataFrame) -> PipelineModel:
