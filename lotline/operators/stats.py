@@ -75,7 +75,12 @@ def quantiles_from_counts(
     sign, level = _bucket_columns(F.col("_v"), levels_per_octave)
     counts = counts.withColumn("_s", sign).withColumn("_l", level)
 
-    bucket_tot = counts.groupBy(*keys, "_s", "_l").agg(F.sum("_c").alias("_bc"))
+    in_bucket = (
+        Window.partitionBy(*keys, "_s", "_l").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = counts.withColumn("_cum", F.sum("_c").over(in_bucket))
+    # Bucket totals reuse the running counts' partitioning: no further shuffle of values.
+    bucket_tot = ranked.groupBy(*keys, "_s", "_l").agg(F.max("_cum").alias("_bc"))
     in_group = Window.partitionBy(*keys).orderBy("_s", "_l").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucket_off = bucket_tot.select(
         *keys,
@@ -84,10 +89,6 @@ def quantiles_from_counts(
         (F.sum("_bc").over(in_group) - F.col("_bc")).alias("_off"),
         F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    in_bucket = (
-        Window.partitionBy(*keys, "_s", "_l").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = counts.withColumn("_cum", F.sum("_c").over(in_bucket))
     ranked = join_null_safe(ranked, bucket_off, [*keys, "_s", "_l"])
     start = F.col("_off") + F.col("_cum") - F.col("_c")
     end = F.col("_off") + F.col("_cum") - 1
