@@ -27,7 +27,7 @@ def py_float(text):
     return float(text)
 
 
-def reference_parse(line: str):
+def rules_parse(line: str):
     fields = line.split(",")
     if len(fields) < 12:
         return "too_few_fields", None
@@ -65,11 +65,11 @@ def lines(draw):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(lines(), min_size=1, max_size=40, unique=True))
-def test_parser_matches_reference(spark, values):
+def test_parser_matches_plain_python_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = {r.value: r for r in parse_listing_text(df).collect()}
     for value in values:
-        reason, parsed = reference_parse(value)
+        reason, parsed = rules_parse(value)
         row = got[value]
         assert row.reason == reason, (value, row.reason, reason)
         if parsed is None:
