@@ -8,12 +8,16 @@ share of all lines is still split across tasks.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline import listing as L
 from lotline.functions import contains_marker
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_checked
+from lotline.operators.materialize import checkpointed
 from lotline.operators.lines import drop_header_lines
 from lotline.operators.lookup import (
     OUTCOME_CHEAP,
@@ -169,3 +173,56 @@ def feed_quality_by_file(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
         "file_name", "n_lines", "n_header", *[F.coalesce(c, zero).alias(c) for c in FEED_OUTCOMES[1:]]
     )
     return out.withColumn("loaded_share", F.col("n_loaded") / F.col("n_lines"))
+
+
+def run_event_driven_ingest(
+    lines: DataFrame,
+    events: DataFrame,
+    bonuses: DataFrame,
+    output_dir: str,
+    marker: str = L.ARRIVAL_MARKER,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    run_id: str | None = None,
+) -> dict[str, str]:
+    """One per-file ETL run per distinct accepted notification, with all its outputs.
+
+    Writes, under ``<sink>/run_id=<run_id>``: valid and invalid documents and warehouse
+    rows per notification (``event_id`` and ``file_name`` added), the quarantine per
+    notification, and ``missing_objects``: accepted notifications whose object has no
+    lines. Each notified file is parsed and classified once, however many
+    notifications name it; the result is checkpointed because five outputs read it.
+    Returns the sink paths.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    triggers = distinct_events(events).where(contains_marker(F.col("name"), marker))
+    pairs = triggers.select("event_id", F.col("name").alias("file_name"))
+    names = broadcast_checked(pairs.select("file_name").distinct(), max_broadcast_rows)
+    outcomes = checkpointed(file_outcomes(lines.join(names, "file_name", "left_semi"), bonuses))
+    per_event = outcomes.join(broadcast_checked(pairs, max_broadcast_rows), "file_name")
+    outcome = F.col("outcome")
+    docs_id = F.sha2(F.concat_ws("\u0000", "event_id", "file_name", "value"), 256).alias("_id")
+    outputs = {
+        "valid_cars": per_event.where(outcome.isin(OUTCOME_UNMATCHED, OUTCOME_LOADED)).select(
+            docs_id, "event_id", "file_name", *L.LISTING_COLUMNS
+        ),
+        "invalid_cars": per_event.where(outcome == OUTCOME_INVALID).select(
+            docs_id, "event_id", "file_name", *L.LISTING_COLUMNS
+        ),
+        "car_pricing": per_event.where(outcome == OUTCOME_LOADED)
+        .withColumn("bonus_type", F.lit(L.BONUS_TYPE))
+        .select("event_id", "file_name", *L.WAREHOUSE_COLUMNS),
+        "quarantine": per_event.where(F.col("reject_reason").isNotNull()).select(
+            "event_id", "file_name", "value", F.col("reject_reason").alias("reason"), "first_line_no", "copies"
+        ),
+        "missing_objects": triggers.join(lines.select(F.col("file_name").alias("name")).distinct(), "name", "left_anti"),
+    }
+    paths = {}
+    for sink, df in outputs.items():
+        path = os.path.join(output_dir, sink)
+        part = os.path.join(path, f"run_id={run_id}")
+        if sink in ("valid_cars", "invalid_cars"):
+            df.write.mode("overwrite").option("ignoreNullFields", "false").json(part)
+        else:
+            df.write.mode("overwrite").parquet(part)
+        paths[sink] = path
+    return paths

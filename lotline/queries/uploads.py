@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline import listing as L
 from lotline.operators import uploads as ops
 from lotline.plans import per_file
 from lotline.queries.common import bonuses, events, lines
+from lotline.session import run_folder
 
 # Notifications published more than this many seconds after the write count as late.
 LATENESS_LIMIT_SECONDS = 3600.0
@@ -45,7 +47,10 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_file.event_driven_ingest(lines(spark, data_dir), events(spark, data_dir), bonuses(spark, data_dir))
+    """Runs the per-file ETL once per accepted notification and returns the rows it loaded."""
+    out = run_folder(spark, "event-ingest")
+    paths = per_file.run_event_driven_ingest(lines(spark, data_dir), events(spark, data_dir), bonuses(spark, data_dir), out)
+    return spark.read.parquet(paths["car_pricing"]).select("event_id", "file_name", *L.WAREHOUSE_COLUMNS)
 
 
 def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,22 @@ def golden_folder(folder: str, files: dict[str, list[str]] | None = None) -> str
     write_lines(folder, files or {"in/dealer-a/golden.csv": GOLDEN_LINES})
     write_bonuses(folder, GOLDEN_BONUSES)
     return folder
+
+
+def write_events(folder: str, events: list[tuple]) -> None:
+    """Writes ``upload_events.parquet`` from (event_id, name, event_time) tuples."""
+    import datetime as dt
+
+    ids, names, times = zip(*events)
+    table = pa.table(
+        {
+            "event_id": pa.array(ids, pa.string()),
+            "bucket": pa.array(["test-bucket"] * len(ids), pa.string()),
+            "name": pa.array(names, pa.string()),
+            "content_type": pa.array([None] * len(ids), pa.string()),
+            "size_bytes": pa.array([100] * len(ids), pa.int64()),
+            "event_time": pa.array(times, pa.timestamp("us", tz="UTC")),
+            "publish_time": pa.array([t + dt.timedelta(seconds=5) for t in times], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, os.path.join(folder, "upload_events.parquet"))

@@ -161,3 +161,26 @@ def test_retried_run_replaces_new_run_adds(spark, golden, tmp_path):
     from lotline.sources.sinks import read_documents
 
     assert read_documents(spark, out.valid_cars).count() == 12
+
+
+def test_event_driven_ingest_outputs(spark, tmp_path):
+    import datetime as dt
+
+    from lotline.plans.per_file import run_event_driven_ingest
+    from lotline.queries.common import bonuses, events, lines
+    from tests.fixtures import write_events
+
+    folder = golden_folder(str(tmp_path / "data"), {"in/a.csv": GOLDEN_LINES, "out/c.csv": GOLDEN_LINES})
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up notifications: e1 is delivered twice, e2 re-notifies the same object,
+    # e3 names an object with no lines, e4 is outside the arrival folders.
+    write_events(folder, [("e1", "in/a.csv", t0), ("e1", "in/a.csv", t0), ("e2", "in/a.csv", t0),
+                          ("e3", "in/missing.csv", t0), ("e4", "out/c.csv", t0)])
+    paths = run_event_driven_ingest(lines(spark, folder), events(spark, folder), bonuses(spark, folder), str(tmp_path / "out"))
+    loaded = spark.read.parquet(paths["car_pricing"])
+    assert loaded.count() == 12
+    assert sorted(r.event_id for r in loaded.select("event_id").distinct().collect()) == ["e1", "e2"]
+    assert spark.read.json(paths["valid_cars"]).count() == 12
+    assert spark.read.json(paths["invalid_cars"]).count() == 2
+    missing = spark.read.parquet(paths["missing_objects"]).collect()
+    assert [(r.event_id, r.name) for r in missing] == [("e3", "in/missing.csv")]
