@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline import listing as L
@@ -43,7 +45,11 @@ def file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_file.quarantine_by_file(lines(spark, data_dir), bonuses(spark, data_dir))
+    """Writes the per-file quarantine of accepted files, keyed by file, and returns it."""
+    path = os.path.join(run_folder(spark, "quarantine-by-file"), "quarantine")
+    rows = per_file.quarantine_by_file(lines(spark, data_dir), bonuses(spark, data_dir))
+    rows.repartition("file_name").sortWithinPartitions("file_name", "first_line_no").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def event_driven_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
