@@ -48,7 +48,7 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the per-file quarantine of accepted files, keyed by file, and returns it."""
     path = os.path.join(run_folder(spark, "quarantine-by-file"), "quarantine")
     rows = per_file.quarantine_by_file(lines(spark, data_dir), bonuses(spark, data_dir))
-    rows.repartition("file_name").sortWithinPartitions("file_name", "first_line_no").write.parquet(path)
+    rows.sortWithinPartitions("file_name", "first_line_no").write.parquet(path)
     return spark.read.parquet(path)
 
 
