@@ -84,9 +84,9 @@ def _rank_ok(sorted_vals: np.ndarray, value, q: float) -> bool:
     return hi >= lo and hi >= target_lo and lo <= target_hi
 
 
-@pytest.fixture(scope="module")
-def mid_dir():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def mid_dir(request):
+    return os.path.join(data_root(), request.param)
 
 
 def test_approx_price_quantiles_within_rank_bounds(spark, mid_dir):
