@@ -2,10 +2,12 @@
 
     python -m lotline etl --input <folder of uploaded text files> --bonuses <path> --output <folder>
     python -m lotline ingest --landing <folder> --bonuses <path> --output <folder> --checkpoint <folder>
+    python -m lotline profile <data folder> --output <folder>
     python -m lotline job <name> <data folder> [--show N | --write <folder>]
 
 ``etl`` runs the batch ETL over every text file under ``--input`` (names relative to it);
-``ingest`` starts file-arrival ingestion and keeps running; ``job`` runs one named job
+``ingest`` starts file-arrival ingestion and keeps running; ``profile`` writes every
+profile summary from one parse of the lines; ``job`` runs one named job
 over a data folder of Parquet tables and shows or writes its result.
 """
 
@@ -55,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     p_ing.add_argument("--bonus-format", default="parquet")
     p_ing.add_argument("--output", required=True)
     p_ing.add_argument("--checkpoint", required=True)
+    p_prof = sub.add_parser("profile", help="write every profile summary of a data folder's lines")
+    p_prof.add_argument("data_dir")
+    p_prof.add_argument("--output", required=True)
     p_job = sub.add_parser("job", help="run one named job over a data folder")
     p_job.add_argument("name", choices=sorted(named_jobs()))
     p_job.add_argument("data_dir")
@@ -73,6 +78,11 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.landing, args.output, args.checkpoint, args.bonuses, args.bonus_format, available_now=False
         )
         query.awaitTermination()
+    elif args.command == "profile":
+        from lotline.plans.profile_report import run_profile_report
+        from lotline.sources import read_listing_lines
+
+        print(run_profile_report(read_listing_lines(spark, args.data_dir), args.output))
     else:
         df = named_jobs()[args.name](spark, args.data_dir)
         if args.write:

@@ -66,3 +66,20 @@ def test_spread_only_small_scans(spark, tmp_path):
     assert spread(df, min_partitions=4, small_input_bytes=1).rdd.getNumPartitions() == 1
     assert spread(spark.range(100).repartition(6), min_partitions=4).rdd.getNumPartitions() == 6
     assert size_in_bytes("128m") == 134217728 and size_in_bytes("134217728b") == 134217728
+
+
+def test_profile_report_matches_single_jobs(spark, tmp_path):
+    import os as _os
+
+    from lotline.plans.profile_report import run_profile_report
+    from lotline.queries import profiling
+    from lotline.sources import read_listing_lines
+    from tests.compare import normalized
+    from tests.conftest import data_root
+
+    data_dir = _os.path.join(data_root(), "sf0.001")
+    paths = run_profile_report(read_listing_lines(spark, data_dir), str(tmp_path / "report"))
+    for name in ("describe_numeric", "null_counts_by_file", "distinct_values_first_seen", "duplicate_rows", "profile_listings"):
+        single = getattr(profiling, name)(spark, data_dir)
+        written = spark.read.parquet(paths[name]).select(*single.columns)
+        assert normalized(written.collect()) == normalized(single.collect()), name
