@@ -94,3 +94,13 @@ REASON_BAD_VOLUME = "bad_volume"
 # Enrichment failure reasons.
 REASON_NO_BONUS = "no_bonus"
 REASON_NULL_BONUS_PRICE = "null_bonus_price"
+
+# Fixed parameters of the exploration of a feed: the price limit counted above, the
+# ranges of the two price histograms and their bin count, the make whose duplicated
+# rows are reviewed, and the preview length.
+PRICE_LIMIT = 100000
+PRICE_RANGE = (1000, 120000)
+PRICE_RANGE_WITH_DRIVE_UNIT = (7000, 78000)
+HISTOGRAM_BINS = 10
+DUPLICATE_REVIEW_MAKE = "audi"
+PREVIEW_ROWS = 5

@@ -15,14 +15,10 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.listing import HISTOGRAM_BINS, PRICE_RANGE, PRICE_RANGE_WITH_DRIVE_UNIT
 from lotline.operators import profiling as ops
 from lotline.operators.materialize import checkpointed
 
-# Histogram ranges of the report: all prices, and prices of listings with a drive unit.
-PRICE_RANGE = (1000, 120000)
-PRICE_RANGE_WITH_DRIVE_UNIT = (7000, 78000)
-HISTOGRAM_BINS = 10
-
 
 def profile_summaries(rows: DataFrame) -> dict[str, DataFrame]:
     """Every summary of the report, as lazy DataFrames over one typed profile table."""

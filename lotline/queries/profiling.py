@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import listing as L
+from lotline.listing import (
+    DUPLICATE_REVIEW_MAKE,
+    HISTOGRAM_BINS,
+    PREVIEW_ROWS,
+    PRICE_LIMIT,
+    PRICE_RANGE,
+    PRICE_RANGE_WITH_DRIVE_UNIT,
+)
 from lotline.operators import approx
 from lotline.operators import profiling as ops
 from lotline.queries.common import profile
 
-# Fixed parameters of the exploration: price limit, histogram ranges and the make
-# narrowed to when reviewing duplicates.
-PRICE_LIMIT = 100000
-PRICE_RANGE = (1000, 120000)
-PRICE_RANGE_WITH_DRIVE_UNIT = (7000, 78000)
-HISTOGRAM_BINS = 10
-DUPLICATE_REVIEW_MAKE = "audi"
-PREVIEW_ROWS = 5
-
 
 def profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files as a typed table with missing values."""
