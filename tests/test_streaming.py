@@ -128,3 +128,13 @@ def test_landing_stream_names_are_relative(spark, tmp_path):
     _land(landing, "x/y.csv", ["a"])
     stream = landing_stream(spark, landing)
     assert "file_name" in stream.columns
+
+
+def test_relative_names_survive_percent_encoding(spark, tmp_path):
+    landing = str(tmp_path / "land ing")
+    # Made-up object names with characters that paths encode.
+    names = ["in/a+b.csv", "in/x %20y ü.csv", "main/in/z#1.csv"]
+    for name in names:
+        _land(landing, name, ["a,b"])
+    got = sorted(r.file_name for r in read_text_lines(spark, landing).select("file_name").distinct().collect())
+    assert got == sorted(names)
