@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,15 +150,23 @@ def decode_file_path(path_col) -> F.Column:
     return F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
 
 
+_URI = r"^[a-zA-Z][a-zA-Z0-9+.-]*://"
+
+
+def root_prefix(root: str) -> str:
+    """The landing root as it prefixes scan paths: URIs as given, local paths made absolute."""
+    if re.match(_URI, root) and not root.startswith("file:"):
+        return root.rstrip("/") + "/"
+    local = re.sub(r"^file:(//)?", "", root)
+    return os.path.abspath(local).rstrip("/") + "/"
+
+
 def with_relative_name(df: DataFrame, path_col: str, root: str) -> DataFrame:
     """Adds ``file_name``: the decoded path with the landing root removed."""
-    root_norm = os.path.abspath(root.replace("file:", "", 1) if root.startswith("file:") else root).rstrip("/") + "/"
+    prefix = root_prefix(root)
     decoded = decode_file_path(F.col(path_col))
-    without_scheme = F.regexp_replace(decoded, r"^file:(//)?", "")
-    rel = F.when(
-        without_scheme.startswith(F.lit(root_norm)),
-        F.substring(without_scheme, len(root_norm) + 1, 1 << 30),
-    ).otherwise(without_scheme)
+    path = decoded if re.match(_URI, prefix) else F.regexp_replace(decoded, r"^file:(//)?", "")
+    rel = F.when(path.startswith(F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     return df.withColumn("file_name", rel)
 
 

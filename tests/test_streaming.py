@@ -138,3 +138,14 @@ def test_relative_names_survive_percent_encoding(spark, tmp_path):
         _land(landing, name, ["a,b"])
     got = sorted(r.file_name for r in read_text_lines(spark, landing).select("file_name").distinct().collect())
     assert got == sorted(names)
+
+
+def test_relative_names_under_an_object_store_root(spark):
+    from lotline.sources.tables import root_prefix, with_relative_name
+
+    assert root_prefix("s3a://drop/landing/") == "s3a://drop/landing/"
+    assert root_prefix("file:///tmp/landing") == "/tmp/landing/"
+    # Made-up scan paths as an object-store connector reports them.
+    df = spark.createDataFrame([("s3a://drop/landing/in/a%20b%2Bc.csv",), ("s3a://drop/landing/bin/d.csv",)], "p string")
+    got = sorted(r.file_name for r in with_relative_name(df, "p", "s3a://drop/landing").collect())
+    assert got == ["bin/d.csv", "in/a b+c.csv"]
