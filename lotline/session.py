@@ -34,14 +34,25 @@ def build_session(master: str | None = None, app_name: str = "lotline", conf: di
     return spark
 
 
+class MissingCheckpointDir(RuntimeError):
+    """A cluster session has no shared checkpoint folder configured."""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a local one only when none is configured."""
+    """The session's checkpoint folder.
+
+    A folder configured as ``spark.checkpoint.dir`` is used as it is. Only a local-mode
+    session without one gets a fresh local folder; on a cluster a machine-local folder
+    would not be shared by the executors, so the setting is required there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise MissingCheckpointDir("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="lotline-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
