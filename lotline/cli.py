@@ -44,6 +44,7 @@ def run_etl_on_text(spark, input_path: str, bonus_path: str, output_dir: str, bo
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs the chosen command; returns the exit status."""
     parser = argparse.ArgumentParser(prog="lotline")
     sub = parser.add_subparsers(dest="command", required=True)
     p_etl = sub.add_parser("etl", help="batch ETL over a folder of uploaded text files")

@@ -24,10 +24,12 @@ _NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
 
 
 def is_integer_text(text: Column) -> Column:
+    """True for an integer text: optional surrounding white space and sign, ASCII digits."""
     return text.rlike(INTEGER_PATTERN)
 
 
 def is_float_text(text: Column) -> Column:
+    """True for a float text: decimal or exponent notation, or inf, infinity or nan in any case."""
     return text.rlike(FLOAT_PATTERN)
 
 

@@ -48,6 +48,7 @@ def holdout_flag(key: str = "value") -> F.Column:
 
 
 def price_pipeline(reg_param: float = 0.01) -> Pipeline:
+    """Indexing and one-hot encoding of the categories, feature assembly and a ridge regression."""
     # One indexer for all categorical columns: their label counts take a single pass.
     indexer = StringIndexer(
         inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"

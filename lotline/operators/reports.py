@@ -82,6 +82,7 @@ def top_per_group(counts: DataFrame, group: str, item: str, k: int) -> DataFrame
 
 
 def top_models_per_make(valid: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most-listed models of each make, ranked 1..k, ties by model ascending."""
     counts = valid.groupBy("make", "model").agg(F.count(F.lit(1)).alias("n"))
     return top_per_group(counts, "make", "model", k).select("make", "rank", "model", "n")
 

@@ -20,6 +20,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def accepted(name_col: str = "name", marker: str = ARRIVAL_MARKER) -> F.Column:
+    """True when the object name contains the arrival marker (case-sensitive, anywhere)."""
     return contains_marker(F.col(name_col), marker)
 
 

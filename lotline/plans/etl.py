@@ -129,6 +129,8 @@ def check_required(rows: DataFrame) -> None:
 
 @dataclass
 class EtlOutputs:
+    """Sink folders of the ETL; each run writes under ``run_id=<id>`` inside them."""
+
     valid_cars: str
     invalid_cars: str
     car_pricing: str | None
@@ -136,6 +138,7 @@ class EtlOutputs:
 
 
 def output_paths(output_dir: str, warehouse_table: str | None = None) -> EtlOutputs:
+    """The four sink folders of an ETL run under ``output_dir``."""
     return EtlOutputs(
         valid_cars=os.path.join(output_dir, "valid_cars"),
         invalid_cars=os.path.join(output_dir, "invalid_cars"),

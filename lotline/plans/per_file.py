@@ -43,10 +43,12 @@ def file_texts(lines: DataFrame, position: str = "line_no") -> DataFrame:
 
 
 def parsed_file_texts(lines: DataFrame, position: str = "line_no") -> DataFrame:
+    """Non-header texts per file, parsed."""
     return parse_listing_text(file_texts(lines, position))
 
 
 def accepted_lines(lines: DataFrame, marker: str = L.ARRIVAL_MARKER) -> DataFrame:
+    """Lines of files whose name contains the arrival marker."""
     return lines.where(contains_marker(F.col("file_name"), marker))
 
 

@@ -20,6 +20,7 @@ def with_document_id(rows: DataFrame, *id_columns: str) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str, fmt: str = "json", mode: str = "append", options: dict | None = None) -> None:
+    """Writes documents with ``fmt`` (JSON lines by default, NULL fields kept explicit)."""
     writer = docs.write.mode(mode).format(fmt)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")

@@ -53,6 +53,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A table stored as ``<data_dir>/<name>.parquet``, with ``schema`` when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -99,6 +100,7 @@ def read_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload notifications, one row per delivered notification."""
     return read_table(spark, data_dir, "upload_events", UPLOAD_EVENTS_SCHEMA)
 
 
