@@ -73,6 +73,7 @@ def test_lookup_above_the_bound_is_joined_without_broadcast(spark, small_dir):
 
 
 def test_required_columns_are_checked(spark):
+    # A made-up warehouse row whose model is missing.
     rows = spark.createDataFrame(
         [("audi", None, 7000, 2008, "used", 1.0, "petrol", None, "manual", "front", "drive_unit", 100)],
         "make string, model string, price bigint, year bigint, condition string, mileage double, fuel_type string, "
