@@ -88,10 +88,16 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def score(model: PipelineModel, rows: DataFrame, far_factor: float = FAR_FACTOR) -> DataFrame:
-    """Every row with its predicted price and whether it lies far from the prediction."""
+    """Every row with its predicted price and whether it lies far from the prediction.
+
+    ``_id`` is the listing's document id (the hash of its source text, as in the valid
+    documents) and ``first_line_id`` its first line, so flagged listings can be traced.
+    """
     scored = model.transform(model_features(rows.where(F.col("price") > 0)))
     ratio = F.col("price") / F.col("predicted_price")
     return scored.withColumn("predicted_price", F.exp("prediction")).select(
+        F.sha2(F.col("value"), 256).alias("_id"),
+        "first_line_id",
         "make",
         "model",
         "year",

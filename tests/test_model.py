@@ -31,3 +31,12 @@ def test_scoring_covers_every_valid_listing(spark):
 
     assert scored.count() == etl(spark, data_dir).valid.where("price > 0").count()
     assert scored.where("predicted_price IS NULL OR predicted_price <= 0").count() == 0
+
+
+def test_scored_listings_carry_their_document_id(spark):
+    from lotline.queries import etl
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    scored = {r._id for r in model.price_model_scoring(spark, data_dir).select("_id").collect()}
+    documents = {r._id for r in etl.valid_documents_load(spark, data_dir).select("_id").collect()}
+    assert scored and scored <= documents
