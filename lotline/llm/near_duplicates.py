@@ -91,7 +91,7 @@ def postings(sets: DataFrame, percent: int) -> DataFrame:
     n = F.col("n_shingles")
     # A set smaller than the sketch is retained whole; only its partner may lose values.
     whole = F.ceil(n * percent / 100) - F.greatest(F.lit(0), F.ceil(n * 100 / percent) - SKETCH_SIZE)
-    need = F.least(F.lit(least_overlap(percent)), F.greatest(F.lit(1), whole))
+    need = F.when(n > SKETCH_SIZE, least_overlap(percent)).otherwise(F.least(F.lit(least_overlap(percent)), F.greatest(F.lit(1), whole)))
     values = sets.select("doc_id", "n_shingles", size.alias("size"), need.alias("need"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
     by_doc = Window.partitionBy("doc_id")
@@ -99,7 +99,9 @@ def postings(sets: DataFrame, percent: int) -> DataFrame:
         values.join(shared, "value")
         .withColumn("place", F.row_number().over(by_doc.orderBy("n_docs", "value")))
         .withColumn("n_shared", F.count("*").over(by_doc))
+        .withColumn("n_common", F.sum((F.col("n_docs") > 2 * PAIRS_PER_ENTRY).cast("int")).over(by_doc))
         .where("place <= size - need + 1 - (size - n_shared)")
+        .where((F.col("n_docs") <= 2 * PAIRS_PER_ENTRY) | (F.col("n_common") >= F.col("need")))
         .select("value", "doc_id", "n_shingles", "n_shared")
     )
 
@@ -151,6 +153,7 @@ def difference_lists(spokes: DataFrame, groups: DataFrame, full: DataFrame, perc
         .withColumn("n_apart", F.size("apart"))
         .select("hub", "doc_id", "n_shingles", "n_apart", "component", F.explode("apart").alias("shingle"))
         .withColumn("value", F.xxhash64("hub", "shingle"))
+        .drop("shingle")
     )
     apart = stored(apart, "differences")
     shared = apart.groupBy("value").agg(F.count("*").alias("n_docs"), (F.min("component") < F.max("component")).alias("open"))
