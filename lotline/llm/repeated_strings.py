@@ -133,7 +133,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     copies = shared.where("age > 1").select("doc_id", F.col("first").alias("begin"), (F.col("first") + F.col("more") + length).alias("end"))
     unlike = shared.where("age = 1")
     wanted = texts.join(broadcast_checked(unlike.select("doc_id").distinct()), "doc_id", "left_semi")
-    piece = F.substring(F.encode("text", "UTF-8"), (F.col("first") + 1).cast("int"), F.col("more") + length)
+    wanted = wanted.select("doc_id", F.encode("text", "UTF-8").alias("bytes"))
+    piece = F.substring("bytes", (F.col("first") + 1).cast("int"), F.col("more") + length)
     pieces = unlike.join(wanted, "doc_id").select("anchor", "doc_id", "first", piece.alias("piece"))
     return copies.union(_compare_stretches(pieces, length))
 
