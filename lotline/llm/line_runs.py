@@ -55,7 +55,7 @@ def _fingerprints(hashes: Column) -> Column:
 
 
 def repeated_places(documents: DataFrame) -> DataFrame:
-    """``doc_id, places``: positions of the lines to delete, for documents that have any.
+    """``doc_id, n_lines, places``: positions of the lines to delete, NULL where there are none.
 
     Each fingerprint refers to its last place before in the same document or, where it has
     none, to its place in the first document that holds it. The two texts are laid over each
@@ -88,7 +88,8 @@ def repeated_places(documents: DataFrame) -> DataFrame:
         overlay = F.regexp_replace(overlay, rf"(?<![lL])l{{{n}}}(?![lL])", "-" * n)
     runs = evaluate_once(both, ["doc_id", overlay.alias("overlay")]).where("overlay rlike '[lL]'")
     places = F.filter(F.sequence(F.lit(1), F.length("overlay")), lambda i: F.substring("overlay", i, F.lit(1)) != "-")
-    return runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("places"))
+    found = runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("places"))
+    return hashed.select("doc_id", F.size("hashes").alias("n_lines")).join(found, "doc_id", "left")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -98,12 +99,14 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     same one, holds the same run; its first occurrence stays. White space around a line
     does not count. NULL counts as empty. ``doc_id`` names a document.
     """
-    rows = whole_texts(documents).join(repeated_places(documents), "doc_id", "left")
-    rows = evaluate_once(rows, ["doc_id", "text", "places", lines(F.col("text")).alias("lines")])
-    kept = F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("places", i + 1)), "")
+    rows = whole_texts(documents).join(repeated_places(documents), "doc_id")
+    cut = F.when(F.col("places").isNotNull(), lines(F.col("text")))
+    rows = evaluate_once(rows, ["doc_id", "text", "n_lines", "places", cut.alias("lines")])
+    left = F.array_except(F.sequence(F.lit(1), F.col("n_lines")), "places")
+    kept = F.array_join(F.transform(left, lambda i: F.get("lines", i - 1)), "")
     return rows.select(
         "doc_id",
         F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
+        F.col("n_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"),
     )
