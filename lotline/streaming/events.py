@@ -1,15 +1,13 @@
 """Streaming jobs over upload notifications.
 
-Notifications arrive in publish order and a redelivered notification repeats the whole
-row, publish time included. Deduplication therefore keys on ``event_id`` with a
-watermark on ``publish_time``: state for an id is dropped once the stream has moved a
-dedup horizon past it, so state stays bounded however long the stream runs. Event time
-plays no part in the watermark, so a notification whose object was written long ago
-is still kept.
+Files of notifications can land in any order, and a redelivered notification repeats the
+whole row. Deduplication keys on ``event_id`` without a watermark, so a notification is
+never dropped for being late; the state holds one id for each notification. For long
+streams, keep it on disk with the RocksDB state store provider.
 
 Hourly intake counts are a streaming aggregation per hour of event time: a late
-notification updates its hour, and each micro-batch replaces the sink with the current
-totals (one row per hour, a small table), so the sink never grows with the batches.
+notification updates its hour. Each micro-batch writes the current totals (one row per
+hour, a small table) as a new version, and readers take the last complete one.
 """
 
 from __future__ import annotations
@@ -22,31 +20,25 @@ from lotline.listing import ARRIVAL_MARKER
 from lotline.functions import contains_marker
 from lotline.sources.tables import UPLOAD_EVENTS_SCHEMA
 
-# How long after a notification's publish time a redelivered copy is still recognised.
-DEDUP_HORIZON = "1 day"
-
 
 def notification_stream(
     spark: SparkSession,
     source: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Notifications landing as Parquet files in the folder ``source``, with their schema.
+    """Notifications landing as Parquet files in ``source``, with their schema.
 
-    ``file_glob`` restricts the files read, e.g. to one table stored beside others.
+    ``source`` is a folder, or a pattern that matches files or folders.
     """
     reader = spark.readStream.schema(UPLOAD_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
-def dedup_notifications(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Each event_id once; state is kept for ``horizon`` of publish time."""
-    return stream.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["event_id"])
+def dedup_notifications(stream: DataFrame) -> DataFrame:
+    """Each event_id once, in whatever order notifications come."""
+    return stream.dropDuplicates(["event_id"])
 
 
 def start_event_dedup(
@@ -56,10 +48,9 @@ def start_event_dedup(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Appends each distinct notification once to Parquet files under ``sink``."""
-    deduped = dedup_notifications(notification_stream(spark, source, max_files_per_trigger, file_glob))
+    deduped = dedup_notifications(notification_stream(spark, source, max_files_per_trigger))
     writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(sink)
@@ -85,20 +76,18 @@ def start_uploads_per_hour(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
-    """Keeps ``sink`` holding one row per hour with the hour's current totals.
+    """Writes one row per hour with the hour's current totals, a new version each batch.
 
     The aggregation state is one row per hour of the covered time range, so each
-    micro-batch emits the complete table (complete mode) and replaces the sink with it
-    as a single file: the sink never grows with the number of batches, and a replayed
-    batch writes the same totals again.
+    micro-batch emits the complete table (complete mode), a single small file. A replayed
+    batch writes its version again, and the versions before it stay readable meanwhile.
     """
-    deduped = dedup_notifications(notification_stream(spark, source, max_files_per_trigger, file_glob))
+    deduped = dedup_notifications(notification_stream(spark, source, max_files_per_trigger))
     totals = hourly_totals(deduped)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink}/version={batch_id}")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -107,4 +96,6 @@ def start_uploads_per_hour(
 
 def read_hourly_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The current totals of every hour that has a notification."""
-    return spark.read.parquet(sink).select("window_start", "n_events", "n_accepted", "total_bytes")
+    versions = spark.read.parquet(sink)
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == last).select("window_start", "n_events", "n_accepted", "total_bytes")

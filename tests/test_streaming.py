@@ -7,7 +7,9 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lotline.queries import streams
 from lotline.queries.sql import load_sql
 from lotline.sources.tables import UPLOAD_EVENTS_SCHEMA, read_text_lines
 from lotline.streaming import events as ev
@@ -54,9 +56,11 @@ def test_uploads_per_hour_any_batching(spark, tmp_path, odd_events, parts):
     _split_events(odd_events, source, parts)
     ev.start_uploads_per_hour(spark, source, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(ev.read_hourly_totals(spark, sink), odd_events, load_sql()["stream_uploads_per_hour"])
-    # One data file holds every hour, however many micro-batches ran.
-    files = [f for f in os.listdir(sink) if f.endswith(".parquet")]
-    assert len(files) == 1
+    # One data file of each version holds every hour, however many micro-batches ran.
+    versions = [os.path.join(sink, v) for v in os.listdir(sink) if v.startswith("version=")]
+    assert versions
+    for version in versions:
+        assert len([f for f in os.listdir(version) if f.endswith(".parquet")]) == 1
     ev.start_uploads_per_hour(spark, source, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(ev.read_hourly_totals(spark, sink), odd_events, load_sql()["stream_uploads_per_hour"])
 
@@ -149,3 +153,12 @@ def test_relative_names_under_an_object_store_root(spark):
     df = spark.createDataFrame([("s3a://drop/landing/in/a%20b%2Bc.csv",), ("s3a://drop/landing/bin/d.csv",)], "p string")
     got = sorted(r.file_name for r in with_relative_name(df, "p", "s3a://drop/landing").collect())
     assert got == ["bin/d.csv", "in/a b+c.csv"]
+
+
+def test_notification_table_stored_as_a_folder_in_any_order(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/upload_events.parquet")
+    newest_first = table.repartitionByRange(4, F.desc("publish_time"))
+    newest_first.write.parquet(str(tmp_path / "upload_events.parquet"))
+    for job in (streams.stream_event_dedup, streams.stream_uploads_per_hour):
+        assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, small_dir).collect())
+    assert streams.stream_event_dedup(spark, str(tmp_path)).count() == table.select("event_id").distinct().count()
