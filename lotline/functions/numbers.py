@@ -60,3 +60,13 @@ def nullable_float_field(text: Column, null_texts: list[str]) -> tuple[Column, C
     value = F.when(~is_null, float_field(text))
     ok = is_null | value.isNotNull()
     return value, ok
+
+
+def whole_total(value: Column) -> Column:
+    """Sum of an integer column that cannot overflow on the way; see :func:`as_bigint`."""
+    return F.sum(value.cast("decimal(38,0)"))
+
+
+def as_bigint(total: Column) -> Column:
+    """A total as a 64-bit integer, NULL where it does not fit."""
+    return total.try_cast("bigint")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.numbers import as_bigint, whole_total
 from lotline import listing as L
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_checked
 
@@ -118,7 +119,7 @@ def cogroup_by_key(valid: DataFrame, bonuses: DataFrame, bonus_type: str = L.BON
     partial row per task; documents are collected, sorted by id.
     """
     left = valid.groupBy(F.col("drive_unit").alias("key")).agg(
-        F.count(F.lit(1)).alias("n_listings"), F.sum("price").alias("sum_price")
+        F.count(F.lit(1)).alias("n_listings"), whole_total(F.col("price")).alias("sum_price")
     )
     right = (
         bonus_documents(bonuses, bonus_type)
@@ -129,7 +130,7 @@ def cogroup_by_key(valid: DataFrame, bonuses: DataFrame, bonus_type: str = L.BON
     return joined.select(
         "key",
         F.coalesce("n_listings", F.lit(0).cast("bigint")).alias("n_listings"),
-        F.coalesce("sum_price", F.lit(0).cast("bigint")).alias("sum_price"),
+        as_bigint(F.coalesce("sum_price", F.lit(0))).alias("sum_price"),
         F.coalesce(F.transform("_docs", lambda d: d["_id"]), F.array().cast("array<string>")).alias("bonus_ids"),
         F.coalesce(F.transform("_docs", lambda d: d["price"]), F.array().cast("array<bigint>")).alias(
             "bonus_price_list"

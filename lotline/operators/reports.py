@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotline.functions.numbers import as_bigint, whole_total
 from lotline.operators.joins import join_null_safe
 from lotline.operators.materialize import checkpointed
 from lotline.operators.stats import exact_quantiles, quantiles_from_counts
@@ -65,9 +66,9 @@ def bonus_totals_by_drive_unit(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("drive_unit").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("bonus_price").alias("bonus_price"),
-        F.sum("price").alias("sum_price"),
-        F.sum("bonus_price").alias("sum_bonus"),
-        F.try_divide(F.sum("bonus_price").cast("double"), F.sum("price").cast("double")).alias("bonus_share"),
+        as_bigint(whole_total(F.col("price"))).alias("sum_price"),
+        as_bigint(whole_total(F.col("bonus_price"))).alias("sum_bonus"),
+        F.try_divide(whole_total(F.col("bonus_price")).cast("double"), whole_total(F.col("price")).cast("double")).alias("bonus_share"),
     )
 
 

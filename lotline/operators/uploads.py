@@ -35,11 +35,8 @@ def utc_date(ts: str) -> F.Column:
 def late_events(events: DataFrame, limit_seconds: float = 3600.0) -> DataFrame:
     """Notifications published more than ``limit_seconds`` after their object was written."""
     lag = (F.unix_micros("publish_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    return (
-        distinct_events(events)
-        .select("event_id", "name", "event_time", "publish_time", lag.alias("lag_seconds"))
-        .where(F.col("lag_seconds") > limit_seconds)
-    )
+    late = distinct_events(events.where(lag > limit_seconds))
+    return late.select("event_id", "name", "event_time", "publish_time", lag.alias("lag_seconds"))
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:
@@ -70,8 +67,7 @@ def orphan_events(lines: DataFrame, events: DataFrame, marker: str = ARRIVAL_MAR
     """Accepted notifications whose object has no landed lines."""
     files = lines.select(F.col("file_name").alias("name")).distinct()
     return (
-        distinct_events(events)
-        .where(accepted("name", marker))
+        distinct_events(events.where(accepted("name", marker)))
         .join(files, "name", "left_anti")
         .select("event_id", "bucket", "name", "event_time")
     )
@@ -80,8 +76,7 @@ def orphan_events(lines: DataFrame, events: DataFrame, marker: str = ARRIVAL_MAR
 def reprocessed_files(lines: DataFrame, events: DataFrame, marker: str = ARRIVAL_MARKER) -> DataFrame:
     """Accepted objects notified under two or more event ids, with their landed line count."""
     per_name = (
-        distinct_events(events)
-        .where(accepted("name", marker))
+        distinct_events(events.where(accepted("name", marker)))
         .groupBy("name")
         .agg(
             F.count(F.lit(1)).alias("n_events"),

@@ -23,6 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.numbers import as_bigint, whole_total
 from lotline import listing as L
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from lotline.operators.lines import drop_header_lines
@@ -210,8 +211,8 @@ def stage_counts(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
         F.count_if(outcome == OUTCOME_INVALID).alias("n_invalid"),
         F.count_if(outcome == OUTCOME_UNMATCHED).alias("n_unmatched"),
         F.count_if(loaded).alias("n_enriched"),
-        F.coalesce(F.sum(F.when(loaded, F.col("price"))), zero).alias("sum_price"),
-        F.coalesce(F.sum(F.when(loaded, F.col("bonus_price"))), zero).alias("sum_bonus_price"),
+        as_bigint(F.coalesce(whole_total(F.when(loaded, F.col("price"))), zero)).alias("sum_price"),
+        as_bigint(F.coalesce(whole_total(F.when(loaded, F.col("bonus_price"))), zero)).alias("sum_bonus_price"),
     )
     texts = text_counts.select(F.struct(*text_counts.columns)).scalar()
     return line_counts.select("n_lines", "n_after_header", *[texts[c].alias(c) for c in text_counts.columns])

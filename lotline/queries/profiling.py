@@ -77,7 +77,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows_audi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicated profile rows of the make 'audi'."""
-    return duplicate_rows(spark, data_dir).where(F.col("make") == DUPLICATE_REVIEW_MAKE)
+    return ops.duplicate_rows(profile(spark, data_dir).where(F.col("make") == DUPLICATE_REVIEW_MAKE))
 
 
 def rows_missing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
