@@ -36,11 +36,27 @@ def named_jobs() -> dict:
     return jobs
 
 
-def run_etl_on_text(spark, input_path: str, bonus_path: str, output_dir: str, bonus_format: str = "parquet"):
-    """The batch ETL over a folder of uploaded text files; returns the output paths."""
+def run_etl_on_text(
+    spark, input_path: str, bonus_path: str | None, output_dir: str, bonus_format: str = "parquet", bonus_options: dict | None = None, **targets
+):
+    """The batch ETL over a folder of uploaded text files; returns the output paths.
+
+    ``targets`` are formats, options and table of :func:`lotline.plans.etl.run_listings_etl`.
+    """
     lines = read_text_lines(spark, input_path).select("file_name", "value", F.col("_scan_pos").alias("line_id"))
-    bonuses = read_bonus_prices(spark, bonus_path, fmt=bonus_format)
-    return run_listings_etl(lines, bonuses, output_dir)
+    bonuses = read_bonus_prices(spark, bonus_path, fmt=bonus_format, options=bonus_options)
+    return run_listings_etl(lines, bonuses, output_dir, **targets)
+
+
+def _add_bonus_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--bonuses", help="path of the bonus documents; a connector may need none")
+    parser.add_argument("--bonus-format", default="parquet")
+    parser.add_argument("--bonus-option", action="append", default=[], metavar="KEY=VALUE")
+
+
+def _options(pairs: list[str]) -> dict[str, str]:
+    """Reader or writer options given as ``KEY=VALUE``."""
+    return dict(pair.split("=", 1) for pair in pairs)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -49,13 +65,16 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     p_etl = sub.add_parser("etl", help="batch ETL over a folder of uploaded text files")
     p_etl.add_argument("--input", required=True)
-    p_etl.add_argument("--bonuses", required=True)
-    p_etl.add_argument("--bonus-format", default="parquet")
+    _add_bonus_arguments(p_etl)
     p_etl.add_argument("--output", required=True)
+    for target, fmt in (("document", "json"), ("warehouse", "parquet")):
+        p_etl.add_argument(f"--{target}-format", default=fmt, help="a file format, or a connector to append through")
+        p_etl.add_argument(f"--{target}-option", action="append", default=[], metavar="KEY=VALUE", help="{sink} stands for the sink's name")
+    p_etl.add_argument("--warehouse-table", help="catalog table to append the warehouse rows to")
     p_ing = sub.add_parser("ingest", help="ingest files as they land")
     p_ing.add_argument("--landing", required=True)
-    p_ing.add_argument("--bonuses", required=True)
-    p_ing.add_argument("--bonus-format", default="parquet")
+    _add_bonus_arguments(p_ing)
+    p_ing.add_argument("--max-files", type=int, default=1000, help="most files in one micro-batch")
     p_ing.add_argument("--output", required=True)
     p_ing.add_argument("--checkpoint", required=True)
     p_prof = sub.add_parser("profile", help="write every profile summary of a data folder's lines")
@@ -70,13 +89,19 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.command == "etl":
-        out = run_etl_on_text(spark, args.input, args.bonuses, args.output, args.bonus_format)
+        out = run_etl_on_text(
+            spark, args.input, args.bonuses, args.output, args.bonus_format, _options(args.bonus_option),
+            document_format=args.document_format, document_options=_options(args.document_option),
+            warehouse_format=args.warehouse_format, warehouse_options=_options(args.warehouse_option),
+            warehouse_table=args.warehouse_table,
+        )
         print(out)
     elif args.command == "ingest":
         from lotline.streaming.file_ingest import start_file_ingest
 
         query = start_file_ingest(
-            spark, args.landing, args.output, args.checkpoint, args.bonuses, args.bonus_format, available_now=False
+            spark, args.landing, args.output, args.checkpoint, args.bonuses, args.bonus_format,
+            max_files_per_trigger=args.max_files, available_now=False, bonus_options=_options(args.bonus_option),
         )
         query.awaitTermination()
     elif args.command == "profile":

@@ -48,7 +48,6 @@ BONUS_TYPE = "drive_unit"
 ARRIVAL_MARKER = "in/"
 
 # Columns removed from a valid listing before it goes to the warehouse.
-WAREHOUSE_DROPPED_COLUMNS = ["color", "segment", "_id"]
 
 # The warehouse table's declared schema: name, Spark type, required.
 WAREHOUSE_FIELDS = [

@@ -37,10 +37,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     Counting per key with map-side partial aggregation is exact and as cheap as a
     sketch: each task sends one row per key it saw, and only keys above the share
-    survive. The total is a scalar subquery.
+    survive. The total adds up the same counts, so the rows are scanned once.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_n"))
+    total = counts.agg(F.sum("approx_n")).scalar()
     return counts.where(F.col("approx_n") >= F.lit(min_share) * total)
 
 

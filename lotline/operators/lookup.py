@@ -82,13 +82,6 @@ def attach_bonus(
     )
 
 
-def enrichment_reason(enriched: DataFrame) -> F.Column:
-    """NULL for a usable bonus, else why the row cannot be enriched."""
-    return F.when(~F.col("_matched"), F.lit(L.REASON_NO_BONUS)).when(
-        F.col("bonus_price").isNull(), F.lit(L.REASON_NULL_BONUS_PRICE)
-    )
-
-
 def warehouse_rows(enriched: DataFrame) -> DataFrame:
     """The warehouse columns, in order: the listing without color and segment, plus the bonus."""
     return enriched.select(*L.WAREHOUSE_COLUMNS)
@@ -175,3 +168,27 @@ def classify_texts(parsed: DataFrame, side: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         reject.alias("reject_reason"),
     )
+
+
+def sink_rows(classified: DataFrame, keys: list[str], rejected: list) -> dict[str, DataFrame]:
+    """What each sink takes of classified texts: documents, warehouse rows, quarantine.
+
+    ``keys``, such as the file name, come first in every sink and, with the text, give a
+    document its ``_id``, which stays the same when the text is loaded again. ``rejected``
+    are the columns that the quarantine keeps besides the text and the reason.
+    """
+    doc_id = F.sha2(F.concat_ws("\u0000", *keys, "value"), 256).alias("_id")
+
+    def having(*outcomes: str) -> DataFrame:
+        return classified.where(F.col("outcome").isin(*outcomes))
+
+    return {
+        "valid_cars": having(OUTCOME_UNMATCHED, OUTCOME_LOADED).select(doc_id, *keys, *L.LISTING_COLUMNS),
+        "invalid_cars": having(OUTCOME_INVALID).select(doc_id, *keys, *L.LISTING_COLUMNS),
+        "car_pricing": having(OUTCOME_LOADED)
+        .withColumn("bonus_type", F.lit(L.BONUS_TYPE))
+        .select(*keys, *L.WAREHOUSE_COLUMNS),
+        "quarantine": having(OUTCOME_UNPARSEABLE, OUTCOME_UNMATCHED).select(
+            *keys, "value", F.col("reject_reason").alias("reason"), *rejected
+        ),
+    }

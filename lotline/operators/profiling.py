@@ -156,7 +156,8 @@ def value_counts(
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    # Every column counts all rows. A filter here would be pushed down to a second scan.
+    total = counted.agg(F.sum(F.when(F.col("column_name") == columns[0], F.col("n")))).scalar()
     return counted.select("column_name", "value", "n", (F.col("n") / total).alias("share"))
 
 

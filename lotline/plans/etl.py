@@ -7,9 +7,8 @@
 
 Deduplication is by exact text over the whole input, before parsing, so two texts that
 parse to equal rows both load. Unparseable texts and valid rows without a usable bonus
-are quarantined with a reason instead of stopping the run. The parsed distinct texts
-feed four outputs, so they are checkpointed once to the session's checkpoint folder:
-the writes reuse them and a lost executor does not send the job back to the raw lines.
+are quarantined with a reason instead of stopping the run. The distinct texts are parsed
+and classified once and staged by outcome; each of the four outputs reads its own part.
 The required warehouse columns are checked for NULL before anything is written.
 """
 
@@ -27,22 +26,20 @@ from lotline.functions.numbers import as_bigint, whole_total
 from lotline import listing as L
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from lotline.operators.lines import drop_header_lines
-from lotline.operators.materialize import checkpointed
+from lotline.operators.materialize import staged
 from lotline.operators.lookup import (
     OUTCOME_INVALID,
     OUTCOME_LOADED,
     OUTCOME_UNMATCHED,
     OUTCOME_UNPARSEABLE,
-    attach_bonus,
     bonus_lookup,
     bonus_side,
     classify_texts,
-    enrichment_reason,
-    warehouse_rows,
+    sink_rows,
 )
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.routing import filter_min_price, route_invalid, route_valid
-from lotline.sources.sinks import with_document_id, write_documents, write_warehouse
+from lotline.sources.sinks import FILE_FORMATS, with_document_id, write_part
 
 
 class SchemaViolation(ValueError):
@@ -85,29 +82,35 @@ class EtlFrames:
         return bonus_side(self.lookup, self.max_broadcast_rows)
 
     @property
-    def enriched_all(self) -> DataFrame:
-        """Valid rows with their bonus (if any) and ``enrich_reason``."""
-        enriched = attach_bonus(self.valid, self.lookup, how="left", side=self.lookup_side)
-        return enriched.withColumn("enrich_reason", enrichment_reason(enriched))
+    def classified(self) -> DataFrame:
+        """Every distinct text with its bonus (if any), its outcome and why it is rejected."""
+        return classify_texts(self.parsed, self.lookup_side)
+
+    @property
+    def sinks(self) -> dict[str, DataFrame]:
+        """The rows of each sink."""
+        return etl_sinks(self.classified)
 
     @property
     def warehouse(self) -> DataFrame:
-        return warehouse_rows(self.enriched_all.where(F.col("enrich_reason").isNull()))
+        return self.sinks["car_pricing"]
 
     @property
     def quarantine(self) -> DataFrame:
         """Rejected texts: parse failures (no drive unit) and valid rows with no usable bonus."""
-        rejected = classify_texts(self.parsed, self.lookup_side).where(F.col("reject_reason").isNotNull())
-        drive_unit = F.when(F.col("outcome") == OUTCOME_UNMATCHED, F.col("drive_unit"))
-        return rejected.select(
-            "value", F.col("reject_reason").alias("reason"), drive_unit.alias("drive_unit"), "first_line_id"
-        )
+        return self.sinks["quarantine"]
 
     def documents(self, rows: DataFrame) -> DataFrame:
         """Document form of valid or invalid rows: a stable ``_id`` and the twelve fields."""
         return with_document_id(rows, "value").select("_id", *L.LISTING_COLUMNS)
 
 
+def etl_sinks(classified: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each sink; the quarantine names the drive unit that has no usable bonus."""
+    drive_unit = F.when(F.col("outcome") == OUTCOME_UNMATCHED, F.col("drive_unit")).alias("drive_unit")
+    return sink_rows(classified, [], [drive_unit, "first_line_id"])
+
+
 def etl_frames(lines: DataFrame, bonuses: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> EtlFrames:
     """Lazy stages of the ETL; nothing runs until a stage is used."""
     parsed = parse_listing_text(distinct_texts(lines))
@@ -130,24 +133,15 @@ def check_required(rows: DataFrame) -> None:
 
 @dataclass
 class EtlOutputs:
-    """Sink folders of the ETL; each run writes under ``run_id=<id>`` inside them."""
+    """Sink folders of the ETL; each run writes under ``run_id=<id>`` inside them. None
+    stands for a sink that goes to a connector or a catalog table."""
 
-    valid_cars: str
-    invalid_cars: str
+    valid_cars: str | None
+    invalid_cars: str | None
     car_pricing: str | None
     quarantine: str
 
 
-def output_paths(output_dir: str, warehouse_table: str | None = None) -> EtlOutputs:
-    """The four sink folders of an ETL run under ``output_dir``."""
-    return EtlOutputs(
-        valid_cars=os.path.join(output_dir, "valid_cars"),
-        invalid_cars=os.path.join(output_dir, "invalid_cars"),
-        car_pricing=None if warehouse_table else os.path.join(output_dir, "car_pricing"),
-        quarantine=os.path.join(output_dir, "quarantine"),
-    )
-
-
 def run_listings_etl(
     lines: DataFrame,
     bonuses: DataFrame,
@@ -157,33 +151,35 @@ def run_listings_etl(
     warehouse_format: str = "parquet",
     max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     run_id: str | None = None,
+    document_options: dict | None = None,
+    warehouse_options: dict | None = None,
 ) -> EtlOutputs:
     """Runs the batch ETL and adds its three outputs and its quarantine.
 
-    ``lines`` needs ``line_id`` and ``value`` (see :mod:`lotline.sources`). The parsed
-    texts are checkpointed, the warehouse rows are checked, then the writes run. Each
-    run writes under ``<sink>/run_id=<run_id>`` with overwrite: a new run adds to what
-    earlier runs wrote, while a retried run (same ``run_id``) replaces its own partial
-    output instead of duplicating it. A catalog table given as ``warehouse_table`` is
-    appended to.
+    ``lines`` needs ``line_id`` and ``value`` (see :mod:`lotline.sources`). The warehouse
+    rows are checked before anything is written. Files go to ``<sink>/run_id=<run_id>``
+    with overwrite: a new run adds to what earlier runs wrote, while a retried run (same
+    ``run_id``) replaces its own partial output. Connectors, chosen by format and set up by
+    the options (see :func:`lotline.sources.sinks.write_part`), and a catalog table given
+    as ``warehouse_table`` are appended to.
     """
-    run_id = run_id or uuid.uuid4().hex
-    staged = etl_frames(lines, bonuses, max_broadcast_rows)
-    staged.parsed = checkpointed(staged.parsed)
-    check_required(staged.warehouse)
-    out = output_paths(output_dir, warehouse_table)
-
-    def run_part(path: str) -> str:
-        return os.path.join(path, f"run_id={run_id}")
-
-    write_documents(staged.documents(staged.valid), run_part(out.valid_cars), fmt=document_format, mode="overwrite")
-    write_documents(staged.documents(staged.invalid), run_part(out.invalid_cars), fmt=document_format, mode="overwrite")
-    if warehouse_table:
-        write_warehouse(staged.warehouse, table=warehouse_table, fmt=warehouse_format)
-    else:
-        write_warehouse(staged.warehouse, path=run_part(out.car_pricing), fmt=warehouse_format, mode="overwrite")
-    staged.quarantine.write.mode("overwrite").parquet(run_part(out.quarantine))
-    return out
+    part = f"run_id={run_id or uuid.uuid4().hex}"
+    folders = {sink: os.path.join(output_dir, sink) for sink in ("valid_cars", "invalid_cars", "car_pricing", "quarantine")}
+    with staged(etl_frames(lines, bonuses, max_broadcast_rows).classified, "classified-texts", "outcome") as texts:
+        rows = etl_sinks(texts)
+        check_required(rows["car_pricing"])
+        for sink in ("valid_cars", "invalid_cars"):
+            write_part(rows[sink], folders[sink], part, document_format, document_options)
+        if warehouse_table:
+            rows["car_pricing"].write.mode("append").format(warehouse_format).saveAsTable(warehouse_table)
+        else:
+            write_part(rows["car_pricing"], folders["car_pricing"], part, warehouse_format, warehouse_options)
+        write_part(rows["quarantine"], folders["quarantine"], part)
+    if document_format not in FILE_FORMATS:
+        folders |= {"valid_cars": None, "invalid_cars": None}
+    if warehouse_table or warehouse_format not in FILE_FORMATS:
+        folders["car_pricing"] = None
+    return EtlOutputs(**folders)
 
 
 def stage_counts(lines: DataFrame, bonuses: DataFrame) -> DataFrame:

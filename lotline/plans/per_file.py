@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotline import listing as L
 from lotline.functions import contains_marker
 from lotline.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_checked
-from lotline.operators.materialize import checkpointed
+from lotline.operators.materialize import staged
 from lotline.operators.lines import drop_header_lines
 from lotline.operators.lookup import (
     OUTCOME_CHEAP,
@@ -28,9 +28,12 @@ from lotline.operators.lookup import (
     bonus_lookup,
     bonus_side,
     classify_texts,
+    sink_rows,
 )
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.uploads import distinct_events
+from lotline.sources.sinks import write_part
+from lotline.sources.tables import read_if_present
 
 
 def file_texts(lines: DataFrame, position: str = "line_no") -> DataFrame:
@@ -126,47 +129,47 @@ def run_event_driven_ingest(
     output_dir: str,
     marker: str = L.ARRIVAL_MARKER,
     max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    run_id: str | None = None,
 ) -> dict[str, str]:
-    """One per-file ETL run per distinct accepted notification, with all its outputs.
-
-    Writes, under ``<sink>/run_id=<run_id>``: valid and invalid documents and warehouse
-    rows per notification (``event_id`` and ``file_name`` added), the quarantine per
-    notification, and ``missing_objects``: accepted notifications whose object has no
-    lines. Each notified file is parsed and classified once, however many
-    notifications name it; the result is checkpointed because five outputs read it.
-    Returns the sink paths.
+    """The per-file ETL for each accepted notification that no earlier run took.
+
+    A run first notes the notifications it takes under ``taken/run_id=<id>`` and, once all
+    its outputs are written, itself under ``finished``. A run that broke off is completed by
+    the next one: same notifications, same ``run_id``, its partial output replaced. So each
+    notification loads once, however often the job runs; runs must follow one another.
+
+    Writes, under ``<sink>/run_id=<id>``: valid and invalid documents and warehouse rows
+    per notification (``event_id`` and ``file_name`` added), the quarantine, and
+    ``missing_objects``: notifications whose object has no lines. Returns the sink paths.
     """
-    run_id = run_id or uuid.uuid4().hex
-    triggers = distinct_events(events).where(contains_marker(F.col("name"), marker))
-    pairs = triggers.select("event_id", F.col("name").alias("file_name"))
+    spark = lines.sparkSession
+    taken, finished = os.path.join(output_dir, "taken"), os.path.join(output_dir, "finished")
+    earlier = read_if_present(spark, taken, "event_id string, name string, run_id string")
+    done = read_if_present(spark, finished, "n_runs long, run_id string")
+    # One row for each run that broke off.
+    open_runs = [r.run_id for r in earlier.select("run_id").distinct().join(done, "run_id", "left_anti").collect()]
+    run_id = uuid.uuid4().hex
+    accepted = distinct_events(events).where(contains_marker(F.col("name"), marker)).select("event_id", "name")
+    accepted.join(earlier, "event_id", "left_anti").write.parquet(f"{taken}/run_id={run_id}")
+    for part in (f"run_id={r}" for r in [*open_runs, run_id]):
+        notified = spark.read.schema("event_id string, name string").parquet(f"{taken}/{part}")
+        paths = _load_notified_files(lines, notified, bonuses, output_dir, part, max_broadcast_rows)
+        spark.range(1).select(F.lit(1).cast("long").alias("n_runs")).write.mode("overwrite").parquet(f"{finished}/{part}")
+    return paths
+
+
+def _load_notified_files(
+    lines: DataFrame, notified: DataFrame, bonuses: DataFrame, output_dir: str, part: str, max_broadcast_rows: int
+) -> dict[str, str]:
+    """One run's outputs. Each file is parsed once, however many notifications name it."""
+    pairs = notified.select("event_id", F.col("name").alias("file_name"))
     names = broadcast_checked(pairs.select("file_name").distinct(), max_broadcast_rows)
-    outcomes = checkpointed(file_outcomes(lines.join(names, "file_name", "left_semi"), bonuses))
-    per_event = outcomes.join(broadcast_checked(pairs, max_broadcast_rows), "file_name")
-    outcome = F.col("outcome")
-    docs_id = F.sha2(F.concat_ws("\u0000", "event_id", "file_name", "value"), 256).alias("_id")
-    outputs = {
-        "valid_cars": per_event.where(outcome.isin(OUTCOME_UNMATCHED, OUTCOME_LOADED)).select(
-            docs_id, "event_id", "file_name", *L.LISTING_COLUMNS
-        ),
-        "invalid_cars": per_event.where(outcome == OUTCOME_INVALID).select(
-            docs_id, "event_id", "file_name", *L.LISTING_COLUMNS
-        ),
-        "car_pricing": per_event.where(outcome == OUTCOME_LOADED)
-        .withColumn("bonus_type", F.lit(L.BONUS_TYPE))
-        .select("event_id", "file_name", *L.WAREHOUSE_COLUMNS),
-        "quarantine": per_event.where(F.col("reject_reason").isNotNull()).select(
-            "event_id", "file_name", "value", F.col("reject_reason").alias("reason"), "first_line_no", "copies"
-        ),
-        "missing_objects": triggers.join(lines.select(F.col("file_name").alias("name")).distinct(), "name", "left_anti"),
-    }
     paths = {}
-    for sink, df in outputs.items():
-        path = os.path.join(output_dir, sink)
-        part = os.path.join(path, f"run_id={run_id}")
-        if sink in ("valid_cars", "invalid_cars"):
-            df.write.mode("overwrite").option("ignoreNullFields", "false").json(part)
-        else:
-            df.write.mode("overwrite").parquet(part)
-        paths[sink] = path
+    with staged(file_outcomes(lines.join(names, "file_name", "left_semi"), bonuses), "notified-texts", "outcome") as texts:
+        per_event = texts.join(broadcast_checked(pairs, max_broadcast_rows), "file_name")
+        outputs = sink_rows(per_event, ["event_id", "file_name"], ["first_line_no", "copies"])
+        landed = lines.select(F.col("file_name").alias("name")).distinct()
+        outputs["missing_objects"] = notified.join(landed, "name", "left_anti").select("event_id", "name")
+        for sink, rows in outputs.items():
+            paths[sink] = os.path.join(output_dir, sink)
+            write_part(rows, paths[sink], part, "json" if sink in ("valid_cars", "invalid_cars") else "parquet")
     return paths

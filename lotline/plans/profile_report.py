@@ -1,8 +1,7 @@
 """The exploration of a raw feed as one batch job.
 
 Each profiling operator can run on its own, but each would parse the raw lines again.
-This job parses them once into the typed profile table, checkpoints it to the session's
-checkpoint folder, and writes every summary from that table: numeric summary, missing
+This job parses them once into the typed profile table, stages that as Parquet, and writes every summary from that table: numeric summary, missing
 values overall and per file, value counts, distinct values by first appearance,
 histograms, duplicate rows and the per-column profile.
 """
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotline.listing import HISTOGRAM_BINS, PRICE_RANGE, PRICE_RANGE_WITH_DRIVE_UNIT
 from lotline.operators import profiling as ops
-from lotline.operators.materialize import checkpointed
+from lotline.operators.materialize import staged
 
 
 def profile_summaries(rows: DataFrame) -> dict[str, DataFrame]:
@@ -42,10 +41,10 @@ def profile_summaries(rows: DataFrame) -> dict[str, DataFrame]:
 def run_profile_report(lines: DataFrame, output_dir: str, run_id: str | None = None) -> dict[str, str]:
     """Parses ``lines`` once and writes every summary to ``<output_dir>/<name>/run_id=<id>``."""
     run_id = run_id or uuid.uuid4().hex
-    rows = checkpointed(ops.profile_rows(lines, keep=("line_id", "file_name")))
     paths = {}
-    for name, df in profile_summaries(rows).items():
-        path = os.path.join(output_dir, name)
-        df.write.mode("overwrite").parquet(os.path.join(path, f"run_id={run_id}"))
-        paths[name] = path
+    with staged(ops.profile_rows(lines, keep=("line_id", "file_name")), "profile-rows") as rows:
+        for name, df in profile_summaries(rows).items():
+            path = os.path.join(output_dir, name)
+            df.write.mode("overwrite").parquet(os.path.join(path, f"run_id={run_id}"))
+            paths[name] = path
     return paths

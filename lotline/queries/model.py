@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators import model as ops
-from lotline.operators.materialize import checkpointed
+from lotline.operators.materialize import materialized
 from lotline.queries.common import etl
 from lotline.session import run_folder
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid listings, materialised once: fitting and scoring each read them again."""
-    return checkpointed(etl(spark, data_dir).valid)
+    return materialized(etl(spark, data_dir).valid, "valid-listings")
 
 
 def price_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

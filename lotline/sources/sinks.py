@@ -1,8 +1,8 @@
 """Writers for the three outputs of the ETL and its quarantine.
 
 Documents go out as JSON lines with explicit nulls (a document store's bulk-import
-form, or a connector chosen by ``fmt``); the warehouse is appended as Parquet files or
-a catalog table. Every writer appends, so loading the same input twice writes it twice.
+form, or a connector chosen by ``fmt``); the warehouse goes out as Parquet files, through
+a connector or to a catalog table.
 """
 
 from __future__ import annotations
@@ -29,13 +29,23 @@ def write_documents(docs: DataFrame, path: str, fmt: str = "json", mode: str = "
     writer.save(path)
 
 
-def write_warehouse(rows: DataFrame, path: str | None = None, table: str | None = None, fmt: str = "parquet", mode: str = "append") -> None:
-    """Appends the warehouse rows to a path, or to a catalog table when ``table`` is given."""
-    writer = rows.select(*L.WAREHOUSE_COLUMNS).write.mode(mode).format(fmt)
-    if table:
-        writer.saveAsTable(table)
+# Formats that write files; any other one names a connector.
+FILE_FORMATS = ("json", "parquet", "orc", "csv", "avro")
+
+
+def write_part(rows: DataFrame, sink: str, part: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Adds one run's rows to the folder ``sink``, or to the store behind a connector.
+
+    Files go to ``<sink>/<part>`` with overwrite, so a retried run replaces what it left
+    there and touches no other run. A connector appends to the collection or table that
+    its ``options`` name; ``{sink}`` in a value stands for the last part of ``sink``.
+    """
+    name = sink.rstrip("/").rsplit("/", 1)[-1]
+    filled = {key: str(value).replace("{sink}", name) for key, value in (options or {}).items()}
+    if fmt in FILE_FORMATS:
+        write_documents(rows, f"{sink}/{part}", fmt, "overwrite", filled)
     else:
-        writer.save(path)
+        rows.write.format(fmt).options(**filled).mode("append").save()
 
 
 def document_schema_ddl() -> str:

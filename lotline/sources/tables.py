@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,43 +61,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
-_SIZE_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-
-
-def size_in_bytes(text: str) -> int:
-    """Bytes of a Spark size setting such as ``134217728b``, ``128m`` or ``1g``."""
-    value = str(text).strip().lower().removesuffix("b") or "0"
-    unit = 1
-    if value[-1] in _SIZE_UNITS:
-        unit, value = _SIZE_UNITS[value[-1]], value[:-1]
-    return int(float(value) * unit)
-
-
-# Inputs whose splits can hold at most this many bytes are small enough to redistribute.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """``df``, redistributed round-robin when it is a small scan with fewer splits than cores.
-
-    A Parquet file splits only at row-group boundaries, so a small table stored as one
-    row group is read by a single task and everything before the first shuffle would
-    run on one core. An input counts as small when its split count times the largest
-    split size (``spark.sql.files.maxPartitionBytes``) is at most ``small_input_bytes``;
-    larger inputs are returned unchanged, so no extra shuffle is ever added at scale.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    max_split = size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if splits >= want or splits * max_split > small_input_bytes:
-        return df
-    return df.repartition(want)
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed line table: line_id, file_name, line_no, value."""
-    return spread(read_table(spark, data_dir, "listing_lines", LISTING_LINES_SCHEMA))
+    return read_table(spark, data_dir, "listing_lines", LISTING_LINES_SCHEMA)
 
 
 def read_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +83,14 @@ def read_upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bonus_prices(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
     """Bonus documents with a declared schema; a missing field reads as NULL.
 
     ``fmt`` and ``options`` select the connector (``json`` for exported documents, a
-    document-store connector on a cluster that has one).
+    document-store connector on a cluster that has one, which may need no ``path``).
     """
     reader = spark.read.format(fmt).schema(BONUS_SCHEMA)
     if options:

@@ -57,17 +57,6 @@ def test_csv_with_inferred_types_matches_profile_view(spark, tmp_path):
         )
 
 
-def test_spread_only_small_scans(spark, tmp_path):
-    from lotline.sources.tables import size_in_bytes, spread
-
-    df = spark.range(100).coalesce(1)
-    assert spread(df, min_partitions=4).rdd.getNumPartitions() == 4
-    # A scan whose splits could hold more than the small-input bound stays as it is.
-    assert spread(df, min_partitions=4, small_input_bytes=1).rdd.getNumPartitions() == 1
-    assert spread(spark.range(100).repartition(6), min_partitions=4).rdd.getNumPartitions() == 6
-    assert size_in_bytes("128m") == 134217728 and size_in_bytes("134217728b") == 134217728
-
-
 def test_profile_report_matches_single_jobs(spark, tmp_path):
     import os as _os
 

@@ -184,3 +184,85 @@ def test_event_driven_ingest_outputs(spark, tmp_path):
     assert spark.read.json(paths["invalid_cars"]).count() == 2
     missing = spark.read.parquet(paths["missing_objects"]).collect()
     assert [(r.event_id, r.name) for r in missing] == [("e3", "in/missing.csv")]
+    # A second run over the same notifications has nothing left to load.
+    run_event_driven_ingest(lines(spark, folder), events(spark, folder), bonuses(spark, folder), str(tmp_path / "out"))
+    assert spark.read.parquet(paths["car_pricing"]).count() == 12
+    assert spark.read.parquet(paths["missing_objects"]).count() == 1
+
+
+def test_broken_off_event_run_is_completed(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from lotline.plans import per_file
+    from lotline.queries.common import bonuses, events, lines
+    from tests.fixtures import write_events
+
+    folder = golden_folder(str(tmp_path / "data"), {"in/a.csv": GOLDEN_LINES, "in/b.csv": GOLDEN_LINES})
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up notifications; the second arrives after the first run broke off.
+    write_events(folder, [("e1", "in/a.csv", t0)])
+    write_part = per_file.write_part
+
+    def failing(rows, sink, *args):
+        if sink.endswith("quarantine"):
+            raise OSError("storage gone")
+        write_part(rows, sink, *args)
+
+    def run():
+        return per_file.run_event_driven_ingest(
+            lines(spark, folder), events(spark, folder), bonuses(spark, folder), str(tmp_path / "out")
+        )
+
+    monkeypatch.setattr(per_file, "write_part", failing)
+    with pytest.raises(OSError):
+        run()
+    monkeypatch.setattr(per_file, "write_part", write_part)
+    write_events(folder, [("e1", "in/a.csv", t0), ("e2", "in/b.csv", t0)])
+    loaded = spark.read.parquet(run()["car_pricing"])
+    assert {(r.event_id, r["count"]) for r in loaded.groupBy("event_id").count().collect()} == {("e1", 6), ("e2", 6)}
+
+
+def test_etl_appends_through_connectors_and_tables(spark, golden, tmp_path):
+    from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+    from lotline.plans.etl import run_listings_etl
+    from lotline.queries.common import bonuses, lines
+
+    class NotingWriter(DataSourceWriter):
+        """Stands in for a document store: notes each row in a file of its collection."""
+
+        def __init__(self, options):
+            self.folder = f"{options['store']}/{options['collection']}"
+
+        def write(self, rows):
+            import os
+            import uuid
+
+            os.makedirs(self.folder, exist_ok=True)
+            for row in rows:
+                with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as out:
+                    out.write(row["_id"])
+            return WriterCommitMessage()
+
+    class NotingStore(DataSource):
+        @classmethod
+        def name(cls):
+            return "noting_store"
+
+        def writer(self, schema, overwrite):
+            assert not overwrite
+            return NotingWriter(self.options)
+
+    spark.dataSource.register(NotingStore)
+    store = tmp_path / "store"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS sales LOCATION '{tmp_path}/sales'")
+    for n in (1, 2):
+        out = run_listings_etl(
+            lines(spark, golden), bonuses(spark, golden), str(tmp_path / "out"), warehouse_table="sales.car_pricing",
+            document_format="noting_store", document_options={"store": str(store), "collection": "{sink}"},
+        )
+        assert len(list((store / "valid_cars").iterdir())) == 6 * n
+        assert len(list((store / "invalid_cars").iterdir())) == n
+        assert spark.table("sales.car_pricing").count() == 6 * n
+    assert out.valid_cars is None and out.car_pricing is None
+    spark.sql("DROP DATABASE sales CASCADE")

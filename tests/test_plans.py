@@ -89,3 +89,13 @@ def test_parse_runs_after_dedup(spark, small_dir):
     text = plan_text(staged.rows)
     # The parse generator sits above the dedup aggregation, so each text is parsed once.
     assert text.index("Generate") < text.index("HashAggregate")
+
+
+def test_totals_share_the_scan_of_the_counts(spark, small_dir):
+    from lotline.queries import profiling, reports
+
+    for job in (profiling.value_counts, reports.approx_heavy_makes):
+        result = job(spark, small_dir)
+        result.collect()
+        text = plan_text(result)
+        assert "ReusedExchange" in text or text.count("Scan parquet") <= 1, text

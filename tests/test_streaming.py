@@ -120,7 +120,7 @@ def test_replayed_batch_replaces_its_output(spark, tmp_path):
     _land(landing, "in/a.csv", GOLDEN_LINES + ["audi,a4,bad,2008,used,1.0,petrol,1.0,red,manual,front,D"])
     batch = read_text_lines(spark, landing)
     for _ in range(2):
-        ingest_batch(batch, 0, os.path.join(bonus_dir, "bonus_prices.parquet"), out)
+        ingest_batch(batch, 0, os.path.join(bonus_dir, "bonus_prices.parquet"), out, "stream")
     assert read_loaded_rows(spark, out).count() == 6
     assert set(os.listdir(out)) == set(SINKS)
     bad = spark.read.parquet(os.path.join(out, "quarantine")).collect()
@@ -162,3 +162,26 @@ def test_notification_table_stored_as_a_folder_in_any_order(spark, small_dir, tm
     for job in (streams.stream_event_dedup, streams.stream_uploads_per_hour):
         assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, small_dir).collect())
     assert streams.stream_event_dedup(spark, str(tmp_path)).count() == table.select("event_id").distinct().count()
+
+
+def test_new_checkpoint_adds_beside_earlier_output(spark, tmp_path):
+    write_bonuses(str(tmp_path), GOLDEN_BONUSES)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(landing, "in/a.csv", GOLDEN_LINES)
+    _run(spark, landing, out, str(tmp_path / "first"), str(tmp_path))
+    _land(landing, "in/b.csv", GOLDEN_LINES)
+    _run(spark, landing, out, str(tmp_path / "second"), str(tmp_path))
+    counts = {r.file_name: r["count"] for r in read_loaded_rows(spark, out).groupBy("file_name").count().collect()}
+    assert counts == {"in/a.csv": 12, "in/b.csv": 6}
+
+
+def test_uploads_written_as_partitioned_text_keep_their_names(spark, tmp_path):
+    write_bonuses(str(tmp_path), GOLDEN_BONUSES)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Made-up object names with characters that folder names encode.
+    names = ["in/a+b %20.csv", "in/_ü=1.csv"]
+    rows = spark.createDataFrame([(name, line) for name in names for line in GOLDEN_LINES], "file_name string, value string")
+    rows.coalesce(1).write.partitionBy("file_name").text(landing)
+    _run(spark, landing, out, str(tmp_path / "checkpoint"), str(tmp_path))
+    counts = {r.file_name: r["count"] for r in read_loaded_rows(spark, out).groupBy("file_name").count().collect()}
+    assert counts == dict.fromkeys(names, 6)
