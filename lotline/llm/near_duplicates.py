@@ -8,7 +8,7 @@ pair's union estimates their likeness, and the full shingle sets confirm it.
 from __future__ import annotations
 
 import hashlib
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pyarrow as pa

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from lotline.llm.storage import whole_texts
-from lotline.llm.words import SPACE, blocks, ngram_hashes, spans_hashed, word_spans
+from lotline.llm.words import blocks, ngram_hashes, spans_hashed, word_spans
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
