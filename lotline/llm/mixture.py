@@ -20,6 +20,9 @@ DIMENSIONS = ("source", "lang", "topic")
 # languages give way to small ones.
 FLATTENING = {"source": 0.8, "lang": 0.8, "topic": 1.0}
 
+# Share of all words that a mixture takes.
+TAKEN = 0.75
+
 PASSES = 12
 PASSES_A_STEP = 3
 
@@ -42,11 +45,33 @@ def _labelled(documents: DataFrame, topic: Column) -> DataFrame:
     return documents.select(F.struct(*documents.columns).alias("document"), cell.alias("cell"))
 
 
-def sampling_rates(documents: DataFrame, topic: Column, flattening: dict = FLATTENING) -> DataFrame:
+def _scale(cells: DataFrame, taken: float) -> float:
+    """The factor for ``wanted`` at which all cells together give the share ``taken`` of the words.
+
+    A cell gives no more than it has, so what short cells lack is taken from the others.
+    Each step takes the cells found short so far as given whole; the factor only grows, and
+    it is right once no further cell falls short.
+    """
+    scale, n_short = taken, -1
+    while True:
+        short = F.col("wanted") * scale >= F.col("n_words")
+        row = cells.agg(
+            F.count_if(short).alias("n_short"),
+            F.sum("n_words").alias("all"),
+            F.sum(F.when(short, F.col("n_words"))).alias("given"),
+            F.sum(F.when(~short, F.col("wanted"))).alias("open"),
+        ).first()
+        if row["n_short"] == n_short or not row["open"]:
+            return scale
+        n_short, scale = row["n_short"], max(scale, (taken * row["all"] - (row["given"] or 0.0)) / row["open"])
+
+
+def sampling_rates(documents: DataFrame, topic: Column, flattening: dict = FLATTENING, taken: float = TAKEN) -> DataFrame:
     """One row for each cell: its words, its wanted words and the share of it to sample.
 
-    The shares are the largest that keep the wanted proportions without repeating a
-    document. Cells without words keep everything.
+    The rates add up to the share ``taken`` of all words, in the wanted proportions as far
+    as the text at hand allows: no document is repeated, so cells with less text than
+    wanted keep everything, as do cells without words.
     """
     n_words = F.regexp_count(F.coalesce(F.col("document.text"), F.lit("")), F.lit(r"\S+"))
     cells = _labelled(documents, topic).groupBy("cell").agg(F.sum(n_words.cast("double")).alias("n_words"), F.count("*").alias("n_docs"))
@@ -63,14 +88,14 @@ def sampling_rates(documents: DataFrame, topic: Column, flattening: dict = FLATT
             at_hand = F.sum("wanted").over(Window.partitionBy(dimension))
             filled = filled.withColumn("wanted", F.col("wanted") * F.col(f"target_{dimension}") / at_hand)
         filled = stored(filled, "raked")
-    most = filled.agg(F.max(F.col("wanted") / F.col("n_words")).alias("most"))
-    rates = filled.join(F.broadcast(most)).select(*DIMENSIONS, "wanted", (F.col("wanted") / F.col("n_words") / F.col("most")).alias("rate"))
+    rate = F.least(F.lit(1.0), F.col("wanted") / F.col("n_words") * _scale(filled, taken))
+    rates = filled.select(*DIMENSIONS, "wanted", rate.alias("rate"))
     return cells.join(rates, list(DIMENSIONS), "left").select(
         *DIMENSIONS, "n_docs", "n_words", F.coalesce("wanted", F.lit(0.0)).alias("wanted"), F.coalesce("rate", F.lit(1.0)).alias("rate")
     )
 
 
-def mixed_sources(documents: DataFrame, topic: Column | None = None, flattening: dict = FLATTENING) -> DataFrame:
+def mixed_sources(documents: DataFrame, topic: Column | None = None, flattening: dict = FLATTENING, taken: float = TAKEN) -> DataFrame:
     """Every document as ``document``, with the ``rate`` of its cell and whether it is ``sampled``.
 
     The choice hashes ``doc_id``, so it is the same in every run, and copies of a row share
@@ -78,6 +103,6 @@ def mixed_sources(documents: DataFrame, topic: Column | None = None, flattening:
     :func:`text_form`. ``document`` holds all columns as they came.
     """
     topic = text_form(F.col("text")) if topic is None else topic
-    rates = stored(sampling_rates(documents, topic, flattening), "rates").select(F.struct(*DIMENSIONS).alias("cell"), "rate")
+    rates = stored(sampling_rates(documents, topic, flattening, taken), "rates").select(F.struct(*DIMENSIONS).alias("cell"), "rate")
     chance = F.pmod(F.xxhash64(F.col("document.doc_id"), F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
     return _labelled(documents, topic).join(broadcast_checked(rates), "cell").select("document", "cell", "rate", (chance < F.col("rate")).alias("sampled"))
