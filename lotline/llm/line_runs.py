@@ -1,8 +1,9 @@
-"""Removal of runs of lines that the corpus already held, with SQL functions only.
+"""Removal of passages and runs of lines that the corpus already held, with SQL functions only.
 
-Winnowing picks fingerprints among the hashes of a text's lines, so that any run of
-``WINDOW`` lines found elsewhere holds a common one. Where fingerprints meet, the match is
-extended both ways, and the later copy of the run is deleted.
+Two things count as a repeat: ``PASSAGE_WORDS`` words in a row, wherever they begin and end,
+and ``WINDOW`` whole lines in a row or one long line. Runs of lines are compared by their
+hashes. For passages, winnowing picks the least hash of few words in each as its anchor.
+Equal passages have equal anchors, so only passages with a common anchor are compared.
 """
 
 from __future__ import annotations
@@ -12,101 +13,210 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotline.functions.fields import evaluate_once
-from lotline.llm.storage import stored, whole_texts
+from lotline.llm.storage import stored
+from lotline.operators.joins import broadcast_checked
 
-# Lines in a winnowing window: the shortest run that is certain to be found.
+# Words in the shortest passage that is removed wherever it begins and ends.
+PASSAGE_WORDS = 50
+
+# Words in an anchor; a power of two.
+ANCHOR_WORDS = 8
+
+# Whole lines in the shortest run that is removed however short its lines are.
 WINDOW = 3
 
 # A line of so many characters counts as a run of its own.
 LONG_LINE = 200
 
-# A line ends at a line break, and, as pages often keep whole paragraphs on one line, at
-# the end of a sentence. White space stays with the line before it.
-LINE_END = r"(?<=[\n]|[.!?]\x20)(?!\s)"
+# The low bits of an anchor's hash give way to its place, so that the first of equals is least.
+PLACE_BITS = 20
+
+SPACE = " \t\n\x0b\f\r"
 
 
-def lines(text: Column) -> Column:
-    """The lines of a text; joined, they give the text."""
-    return F.split(text, LINE_END, -1)
+def _words(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.split(F.ltrim(text, F.lit(SPACE)), r"(?<=\s)(?=\S)", -1)
 
 
-def _hashed(text: Column) -> Column:
-    """Hash of each line without the white space around it; odd for long lines."""
-    even = F.lit(~1).cast("long")
-    return F.transform(lines(text), lambda x: F.xxhash64(F.trim(x, F.lit(" \n\r\t"))).bitwiseAND(even) + F.when(F.length(x) >= LONG_LINE, 1).otherwise(0))
+def _line_ends(words: Column) -> Column:
+    """Number of words up to the end of each line that ends before the text does or with it.
 
+    A line ends at a line break, and, as pages often keep whole paragraphs on one line, at
+    the end of a sentence.
+    """
+
+    def end(word: Column, i: Column) -> Column:
+        ends = F.endswith(word, F.lit("\n"))
+        for mark in ".!?":
+            ends = ends | F.endswith(word, F.lit(mark + " "))
+        return F.when(ends, i + 1)
 
-def _fingerprints(hashes: Column) -> Column:
-    """``line, place`` of each window's least hash and of each long line."""
+    return F.array_compact(F.transform(words, end))
 
-    def chosen(x: Column, i: Column) -> Column:
-        # Least of some window: fewer than WINDOW places up to the nearest smaller hashes.
-        gap = F.lit(False)
-        for begin in range(1 - WINDOW, 1):
-            least = F.lit(True)
-            for k in range(begin, begin + WINDOW):
-                if k:
-                    other = F.when(i + k >= 0, F.get(hashes, F.greatest(i + k, F.lit(0))))
-                    least = least & F.coalesce(other > x if k < 0 else other >= x, F.lit(True))
-            gap = gap | least
-        return F.when(gap | (x % 2 != 0), F.struct(x.alias("line"), i.alias("place")))
 
-    return F.array_compact(F.transform(hashes, chosen))
+def _part(values: Column, begin: Column, end: Column) -> Column:
+    return F.slice(values, begin + 1, end - begin)
 
 
-def repeated_places(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_lines, places``: positions of the lines to delete, NULL where there are none.
+def _identified(documents: DataFrame) -> DataFrame:
+    """``key, doc_id, text, document`` of each row.
 
-    Each fingerprint refers to its last place before in the same document or, where it has
-    none, to its place in the first document that holds it. The two texts are laid over each
-    other there, and all runs of ``WINDOW`` equal lines, or that hold an equal long line,
-    are repeats.
+    ``key`` stands for an id with its text, so different texts under one id, or without an
+    id, are documents of their own.
     """
-    hashed = stored(evaluate_once(whole_texts(documents), ["doc_id", _hashed(F.col("text")).alias("hashes")]), "line-hashes")
-    marks = hashed.where("size(hashes) > 1 or hashes[0] % 2 != 0").select("doc_id", F.inline(_fingerprints(F.col("hashes"))))
-    first = marks.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    before = F.lag("place").over(Window.partitionBy("line", "doc_id").orderBy("place"))
-    marks = marks.join(first.select("line", "first"), "line").withColumn("before", before)
-    meet = (
-        marks.where("before is not null or doc_id > first.doc_id")
-        .select(
-            "doc_id",
-            F.when(F.col("before").isNull(), F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("first_id"),
-            (F.col("place") - F.coalesce("before", F.col("first.place"))).alias("shift"),
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    doc_id = F.col("doc_id").cast("long")
+    return documents.select(F.xxhash64(doc_id, F.isnull(doc_id), text).alias("key"), doc_id.alias("doc_id"), text.alias("text"), F.struct(*documents.columns).alias("document"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``key, number``: rows counted from 0 by ``doc_id``, those without one last.
+
+    Rows are dealt out by ranges of ids; only one row for each range is looked at together.
+    """
+    order = ["no_id", "doc_id", "key"]
+    ids = rows.select(F.isnull("doc_id").alias("no_id"), "doc_id", "key").repartitionByRange(*order)
+    ids = stored(ids.withColumn("range", F.spark_partition_id()), "ids")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ids.groupBy("range").agg(F.count("*").alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return stored(ids.join(F.broadcast(sizes), "range").select("key", (F.col("offset") + within).alias("number")), "numbers")
+
+
+def _line_runs(ends: Column, n_words: Column, long_lines: Column) -> Column:
+    """``begin, end`` in words of each run of ``WINDOW`` lines and of each long line."""
+    begin = lambda i: F.when(i > 0, F.get(ends, F.greatest(i - 1, F.lit(0)))).otherwise(0)
+    runs = F.transform(ends, lambda e, i: F.when(i + WINDOW <= F.size(ends), F.struct(begin(i).alias("begin"), F.get(ends, i + WINDOW - 1).alias("end"))))
+    return F.array_compact(F.concat(runs, long_lines))
+
+
+def _least_in_reach(values: Column, reach: int, df: DataFrame, kept: list) -> DataFrame:
+    """``df`` with ``least``: the least of each ``reach`` values in a row."""
+    df, n = df.select(*kept, values.alias("least")), 1
+    while n < reach:
+        step = min(n, reach - n)
+        later = F.slice("least", step + 1, F.greatest(F.size("least") - step, F.lit(0)))
+        df = evaluate_once(df, [*kept, F.slice(F.zip_with("least", later, lambda a, b: F.least(a, b)), 1, F.size(later)).alias("least")])
+        n += step
+    return df
+
+
+def _stretches(hashed: DataFrame) -> DataFrame:
+    """``anchor, hash, place, size`` of the passages that share an anchor.
+
+    A stretch holds all passages of a text with the same anchor, from the first word of the
+    first one to the last word of the last; ``hash`` stands for its words and the anchor's place.
+    """
+    kept = ["number", "words"]
+    grams, n = hashed.where(F.size("words") >= PASSAGE_WORDS).select(*kept, F.col("words").alias("grams")), 1
+    while n < ANCHOR_WORDS:
+        later = F.slice("grams", n + 1, F.size("grams") - n)
+        grams = evaluate_once(grams, [*kept, F.slice(F.zip_with("grams", later, lambda a, b: F.xxhash64(a, b)), 1, F.size(later)).alias("grams")])
+        n *= 2
+    low = (1 << PLACE_BITS) - 1
+    placed = F.transform("grams", lambda g, i: g.bitwiseAND(F.lit(~low)) + i.bitwiseAND(F.lit(low)))
+    least = _least_in_reach(placed, PASSAGE_WORDS - ANCHOR_WORDS + 1, grams, kept)
+    first = F.transform("least", lambda x, i: F.when((i == 0) | (F.get("least", F.greatest(i - 1, F.lit(0))) != x), F.struct(x.alias("anchor"), i.alias("begin"))))
+    firsts = evaluate_once(least, [*kept, F.size("least").alias("n"), F.array_compact(first).alias("firsts")])
+
+    def stretch(x: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("firsts", i + 1)["begin"], F.col("n")) + (PASSAGE_WORDS - 1)
+        lead = (x["anchor"] - x["begin"]).bitwiseAND(F.lit(low))
+        return F.struct(
+            F.shiftright(x["anchor"], PLACE_BITS).alias("anchor"),
+            F.xxhash64(_part(F.col("words"), x["begin"], end), lead).alias("hash"),
+            _place(x["begin"]).alias("place"),
+            (end - x["begin"]).alias("size"),
         )
-        .distinct()
-    )
-    both = meet.join(hashed, "doc_id").join(hashed.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("earlier")), "first_id")
-    at = F.when
 
-    def same(x: Column, i: Column) -> Column:
-        other = at(i >= F.col("shift"), F.get("earlier", F.greatest(i - F.col("shift"), F.lit(0))))
-        return F.when(other.isNull() | (other != x), "-").when(x % 2 != 0, "L").otherwise("l")
+    return firsts.select(F.inline(F.transform("firsts", stretch)))
 
-    overlay = F.array_join(F.transform("hashes", same), "")
-    for n in range(1, WINDOW):
-        overlay = F.regexp_replace(overlay, rf"(?<![lL])l{{{n}}}(?![lL])", "-" * n)
-    runs = evaluate_once(both, ["doc_id", overlay.alias("overlay")]).where("overlay rlike '[lL]'")
-    places = F.filter(F.sequence(F.lit(1), F.length("overlay")), lambda i: F.substring("overlay", i, F.lit(1)) != "-")
-    found = runs.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(places))).alias("places"))
-    return hashed.select("doc_id", F.size("hashes").alias("n_lines")).join(found, "doc_id", "left")
+
+def _place(begin: Column) -> Column:
+    """A document's number and a place in it as one number, which orders all occurrences."""
+    return F.shiftleft(F.col("number"), 32) + begin
+
+
+def _number() -> Column:
+    return F.shiftright("place", 32)
+
+
+def _begin() -> Column:
+    return F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+
+
+def _later(runs: DataFrame) -> DataFrame:
+    """``place, size`` of the runs whose hash occurs earlier too."""
+    first = runs.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    return runs.join(broadcast_checked(stored(first, "first-runs")), "hash").where("place > first").select("place", "size")
+
+
+def _repeated_passages(hashed: DataFrame) -> DataFrame:
+    """``place, size`` of passages that occur earlier too; they may overlap.
+
+    Stretches seen before are repeats as a whole. Where stretches with a common anchor
+    differ, the first of each kind is compared passage by passage.
+    """
+    stretches = stored(_stretches(hashed), "stretches")
+    kinds = stretches.groupBy("anchor", "hash").agg(F.min("place").alias("place"), F.first("size").alias("size"))
+    unlike = stretches.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most").select("anchor")
+    parts = F.collect_list(F.struct(_begin().alias("begin"), "size")).alias("parts")
+    unlike = stored(kinds.join(unlike, "anchor").groupBy(_number().alias("number")).agg(parts), "unlike")
+    starts = F.flatten(F.transform("parts", lambda p: F.sequence(p["begin"], p["begin"] + p["size"] - PASSAGE_WORDS)))
+    passage = lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, PASSAGE_WORDS)).alias("hash"), _place(i).alias("place"), F.lit(PASSAGE_WORDS).alias("size"))
+    passages = hashed.join(unlike, "number").select("number", "words", starts.alias("starts"))
+    passages = stored(passages.select(F.inline(F.transform("starts", passage))), "passages")
+    return _later(stretches).union(_later(passages))
+
+
+def _joined(ranges: DataFrame) -> DataFrame:
+    """``number`` and its ``ranges`` in order, with those that touch or overlap made one."""
+    ranges = ranges.select(_number().alias("number"), _begin().alias("begin"), (_begin() + F.col("size")).alias("end"))
+    so_far = Window.partitionBy("number").orderBy("begin", "end")
+    ranges = ranges.withColumn("reached", F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = F.col("reached").isNull() | (F.col("begin") > F.col("reached"))
+    ranges = ranges.withColumn("part", F.count_if(opens).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = ranges.groupBy("number", "part").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    return parts.groupBy("number").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed`` of each document.
+    """``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the ``document`` as it came.
 
-    A run of lines goes where an earlier document, by ``doc_id``, or an earlier part of the
-    same one, holds the same run; its first occurrence stays. White space around a line
-    does not count. NULL counts as empty. ``doc_id`` names a document.
+    A passage of ``PASSAGE_WORDS`` words or a run of lines goes where an earlier document, by
+    ``doc_id``, or an earlier part of the same one, holds the same; its first occurrence
+    stays. White space does not count. ``n_removed`` counts the lines that lost text, in whole
+    or in part. NULL counts as empty.
+    Documents without an id come after all others.
     """
-    rows = whole_texts(documents).join(repeated_places(documents), "doc_id")
-    cut = F.when(F.col("places").isNotNull(), lines(F.col("text")))
-    rows = evaluate_once(rows, ["doc_id", "text", "n_lines", "places", cut.alias("lines")])
-    left = F.array_except(F.sequence(F.lit(1), F.col("n_lines")), "places")
-    kept = F.array_join(F.transform(left, lambda i: F.get("lines", i - 1)), "")
-    return rows.select(
-        "doc_id",
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.col("n_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"),
+    rows = _identified(documents)
+    bare = F.array_remove(F.split(F.ltrim("text", F.lit(SPACE)), r"\s+", -1), "")
+    numbered = rows.select("key", "text").join(broadcast_checked(_numbered(rows)), "key")
+    split = evaluate_once(numbered, ["key", "number", _words(F.col("text")).alias("spaced"), F.transform(bare, lambda w: F.xxhash64(w)).alias("words")])
+    split = evaluate_once(split, ["key", "number", "spaced", "words", _line_ends(F.col("spaced")).alias("breaks")])
+    ends = F.array_distinct(F.concat("breaks", F.array(F.size("words"))))
+    split = evaluate_once(split, ["key", "number", "spaced", "words", (F.size("breaks") + 1).alias("n_lines"), ends.alias("ends")])
+
+    def long_line(end: Column, i: Column) -> Column:
+        begin = F.when(i > 0, F.get("ends", F.greatest(i - 1, F.lit(0)))).otherwise(0)
+        is_long = F.length(F.array_join(_part(F.col("spaced"), begin, end), "")) >= LONG_LINE
+        return F.when(is_long, F.struct(begin.alias("begin"), end.alias("end")))
+
+    runs = _line_runs(F.col("ends"), F.size("words"), F.transform("ends", long_line))
+    hashed = stored(evaluate_once(split, ["key", "number", "words", "n_lines", "ends", runs.alias("runs")]), "word-hashes")
+    run = lambda r: F.struct(F.xxhash64(_part(F.col("words"), r["begin"], r["end"])).alias("hash"), _place(r["begin"]).alias("place"), (r["end"] - r["begin"]).alias("size"))
+    line_runs = stored(hashed.select(F.inline(F.transform("runs", run))), "line-runs")
+    ranges = _joined(_later(line_runs).union(_repeated_passages(hashed)))
+
+    line_of = lambda word: F.size(F.filter("ends", lambda e: e <= word))
+    touched = F.array_distinct(F.flatten(F.transform("ranges", lambda r: F.sequence(line_of(r["begin"]), line_of(r["end"] - 1)))))
+    lines = hashed.select("key", "number", "n_lines", "ends").join(ranges, "number", "left")
+    lines = lines.select("key", F.col("n_lines").cast("long").alias("n_lines"), F.when(F.col("ranges").isNotNull(), F.size(touched)).otherwise(0).cast("long").alias("n_removed"), "ranges")
+    found = rows.join(lines, "key")
+    found = evaluate_once(found, [*found.columns, F.when(F.col("ranges").isNotNull(), _words(F.col("text"))).alias("spaced")])
+    gaps = F.transform(
+        F.concat("ranges", F.array(F.struct(F.size("spaced").alias("begin"), F.size("spaced").alias("end")))),
+        lambda r, i: F.array_join(_part(F.col("spaced"), F.when(i > 0, F.get("ranges", F.greatest(i - 1, F.lit(0)))["end"]).otherwise(0), r["begin"]), ""),
     )
+    return found.select("doc_id", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(gaps, "")).alias("text"), "n_lines", "n_removed", "document")
