@@ -60,14 +60,19 @@ def _part(values: Column, begin: Column, end: Column) -> Column:
 
 
 def _identified(documents: DataFrame) -> DataFrame:
-    """``key, doc_id, text, document`` of each row.
+    """``key, doc_id, text, document`` of each distinct row.
 
     ``key`` stands for an id with its text, so different texts under one id, or without an
-    id, are documents of their own.
+    id, are documents of their own. Of rows with equal ids and texts one stays.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc_id = F.col("doc_id").cast("long")
-    return documents.select(F.xxhash64(doc_id, F.isnull(doc_id), text).alias("key"), doc_id.alias("doc_id"), text.alias("text"), F.struct(*documents.columns).alias("document"))
+    rows = documents.select(F.xxhash64(doc_id, F.isnull(doc_id), text).alias("key"), doc_id.alias("doc_id"), text.alias("text"), F.struct(*documents.columns).alias("document"))
+    again = stored(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-rows")
+    if again.isEmpty():
+        return rows
+    again = broadcast_checked(again)
+    return rows.join(again, "key", "left_anti").union(rows.join(again, "key", "left_semi").dropDuplicates(["key"]))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -187,7 +192,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     A passage of ``PASSAGE_WORDS`` words or a run of lines goes where an earlier document, by
     ``doc_id``, or an earlier part of the same one, holds the same; its first occurrence
     stays. White space does not count. ``n_removed`` counts the lines that lost text, in whole
-    or in part. NULL counts as empty.
+    or in part. NULL counts as empty. Of rows with equal ids and texts one is returned.
     Documents without an id come after all others.
     """
     rows = _identified(documents)
