@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.fingerprints import edited_fingerprints, fingerprint, likeness
+from lotline.llm.hard_negatives import hard_negatives
 from lotline.llm.line_runs import without_repeated_lines
 from lotline.llm.mixture import mixed_sources
 from lotline.llm.near_duplicates import near_duplicates
@@ -20,7 +21,9 @@ from lotline.llm.repetition import repetition_rules
 from lotline.llm.pieces import encoded, load_vocabulary
 from lotline.llm.repeated_strings import repeated_strings
 from lotline.llm.storage import read_documents
+from lotline.llm.token_alignment import token_alignment
 from lotline.llm.toxicity import toxicity
+from lotline.llm.vantage_points import nearest_neighbours
 from lotline.llm.weak_labels import text_quality
 
 
@@ -105,3 +108,32 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, learned from heuristics that vote on it."""
     return text_quality(read_documents(spark, data_dir)).withColumn("kept", F.col("score") >= 0.5)
+
+
+def _read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Every seventh vector counts under the next of the ten labels, which gives each label some
+    rows that lie among those of another.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_read_embeddings(spark, data_dir).withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    return nearest_neighbours(_read_embeddings(spark, data_dir), F.col("vec_id") % 20 == 0)
+
+
+def vocabulary_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary match in each document.
+
+    The environment variable ``TOKENIZER_DIR`` names the folder of both files.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment(read_documents(spark, data_dir), *files)
