@@ -170,15 +170,33 @@ def classify_texts(parsed: DataFrame, side: DataFrame) -> DataFrame:
     )
 
 
-def sink_rows(classified: DataFrame, keys: list[str], rejected: list) -> dict[str, DataFrame]:
+def lookup_drift(valid: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Keys whose bonus differs between two loads of the lookup, with the valid rows each affects.
+
+    ``earlier`` and ``later`` are reduced lookups (:func:`bonus_lookup`). A key that a load
+    lacks has the same bonus there as one with a NULL price: none.
+    """
+    old = earlier.select(F.col("value").alias("drive_unit"), F.col("price").alias("old_price"))
+    new = later.select(F.col("value").alias("drive_unit"), F.col("price").alias("new_price"))
+    changed = old.join(new, "drive_unit", "full").where(~F.col("old_price").eqNullSafe(F.col("new_price")))
+    counts = valid.groupBy("drive_unit").agg(F.count(F.lit(1)).alias("n_rows"))
+    return changed.join(counts, "drive_unit", "left").select(
+        "drive_unit", "old_price", "new_price", F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")
+    )
+
+
+def sink_rows(classified: DataFrame, keys: list[str], rejected: list, with_ids: bool = False) -> dict[str, DataFrame]:
     """What each sink takes of classified texts: documents, warehouse rows, quarantine.
 
     ``keys``, such as the file name, come first in every sink and, with the text, give a
     document its ``_id``, which stays the same when the text is loaded again. ``rejected``
-    are the columns that the quarantine keeps besides the text and the reason.
+    are the columns that the quarantine keeps besides the text and the reason. ``with_ids``
+    gives warehouse and quarantine rows the ``_id`` as well.
     """
     doc_id = F.sha2(F.concat_ws("\u0000", *keys, "value"), 256).alias("_id")
 
+    own_id = [doc_id] if with_ids else []
+
     def having(*outcomes: str) -> DataFrame:
         return classified.where(F.col("outcome").isin(*outcomes))
 
@@ -187,8 +205,8 @@ def sink_rows(classified: DataFrame, keys: list[str], rejected: list) -> dict[st
         "invalid_cars": having(OUTCOME_INVALID).select(doc_id, *keys, *L.LISTING_COLUMNS),
         "car_pricing": having(OUTCOME_LOADED)
         .withColumn("bonus_type", F.lit(L.BONUS_TYPE))
-        .select(*keys, *L.WAREHOUSE_COLUMNS),
+        .select(*own_id, *keys, *L.WAREHOUSE_COLUMNS),
         "quarantine": having(OUTCOME_UNPARSEABLE, OUTCOME_UNMATCHED).select(
-            *keys, "value", F.col("reject_reason").alias("reason"), *rejected
+            *own_id, *keys, "value", F.col("reject_reason").alias("reason"), *rejected
         ),
     }

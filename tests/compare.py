@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("listing_lines", "bonus_prices", "upload_events")
+TABLES = ("listing_lines", "bonus_prices", "bonus_prices_later", "upload_events")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -16,7 +16,8 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

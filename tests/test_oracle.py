@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from lotline.queries import cleaning, enrichment, etl, profiling, reports, streams, uploads
+from lotline.queries import cleaning, enrichment, etl, loads, market, profiling, reports, streams, uploads
 from lotline.queries.sql import load_sql
 from tests.compare import assert_same_rows
 
-MODULES = (cleaning, enrichment, etl, profiling, reports, streams, uploads)
+MODULES = (cleaning, enrichment, etl, loads, market, profiling, reports, streams, uploads)
 JOBS = {
     name: fn
     for m in MODULES
