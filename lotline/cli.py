@@ -19,11 +19,11 @@ import sys
 from pyspark.sql import functions as F
 
 from lotline.plans.etl import run_listings_etl
-from lotline.queries import cleaning, enrichment, etl, model, profiling, reports, streams, uploads
+from lotline.queries import cleaning, enrichment, etl, loads, market, model, profiling, reports, streams, uploads
 from lotline.session import build_session
 from lotline.sources import read_bonus_prices, read_text_lines
 
-_JOB_MODULES = (cleaning, enrichment, etl, profiling, reports, uploads, streams, model)
+_JOB_MODULES = (cleaning, enrichment, etl, loads, profiling, market, reports, uploads, streams, model)
 
 
 def named_jobs() -> dict:

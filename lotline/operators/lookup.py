@@ -210,3 +210,24 @@ def sink_rows(classified: DataFrame, keys: list[str], rejected: list, with_ids:
             *own_id, *keys, "value", F.col("reject_reason").alias("reason"), *rejected
         ),
     }
+
+
+# Parsed text columns that a bonus may apply to.
+BONUS_COLUMNS = ["make", "model", "condition", "fuel_type", "color", "transmission", "drive_unit", "segment"]
+
+
+def enrich_by_type(valid: DataFrame, bonuses: DataFrame) -> DataFrame:
+    """Valid rows with every bonus that applies to them, as warehouse rows.
+
+    A bonus applies where the column that its type names equals its value exactly. Of documents
+    with equal type and value the one with the smallest ``_id`` counts; without a price it gives
+    no row. Each listing has at most one row for each type.
+    """
+    lookup = (
+        bonuses.where(F.col("type").isin(BONUS_COLUMNS) & F.col("value").isNotNull())
+        .groupBy(F.col("type").alias("bonus_type"), F.col("value").alias("_key"))
+        .agg(F.min(F.struct("_id", "price")).getField("price").alias("bonus_price"))
+        .where(F.col("bonus_price").isNotNull())
+    )
+    keys = F.inline(F.array(*[F.struct(F.lit(c).alias("bonus_type"), F.col(c).alias("_key")) for c in BONUS_COLUMNS]))
+    return warehouse_rows(valid.select("*", keys).join(broadcast_checked(lookup), ["bonus_type", "_key"]))

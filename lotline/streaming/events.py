@@ -1,9 +1,9 @@
 """Streaming jobs over upload notifications.
 
 Files of notifications can land in any order, and a redelivered notification repeats the
-whole row. Deduplication keys on ``event_id`` without a watermark, so a notification is
-never dropped for being late; the state holds one id for each notification. For long
-streams, keep it on disk with the RocksDB state store provider.
+whole row. Deduplication remembers each ``event_id`` for as long as copies may be redelivered,
+counted from when it was read. The watermark follows that reading time and not the times inside
+the notification, so none is dropped for being late, and the state stops growing.
 
 Hourly intake counts are a streaming aggregation per hour of event time: a late
 notification updates its hour. Each micro-batch writes the current totals (one row per
@@ -36,9 +36,18 @@ def notification_stream(
     return reader.parquet(source)
 
 
-def dedup_notifications(stream: DataFrame) -> DataFrame:
-    """Each event_id once, in whatever order notifications come."""
-    return stream.dropDuplicates(["event_id"])
+# How long after a notification was read a copy of it may still come. Queues keep
+# unacknowledged messages for a week as a rule.
+REDELIVERY_WINDOW = "14 days"
+
+
+def dedup_notifications(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Each event_id once, in whatever order notifications come.
+
+    Ids are forgotten ``window`` after their notification was read.
+    """
+    read = stream.withColumn("_read_time", F.current_timestamp()).withWatermark("_read_time", window)
+    return read.dropDuplicatesWithinWatermark(["event_id"]).select(*stream.columns)
 
 
 def start_event_dedup(

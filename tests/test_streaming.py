@@ -185,3 +185,28 @@ def test_uploads_written_as_partitioned_text_keep_their_names(spark, tmp_path):
     _run(spark, landing, out, str(tmp_path / "checkpoint"), str(tmp_path))
     counts = {r.file_name: r["count"] for r in read_loaded_rows(spark, out).groupBy("file_name").count().collect()}
     assert counts == dict.fromkeys(names, 6)
+
+
+@pytest.mark.parametrize("per_batch", [1, 10])
+def test_upload_in_several_parts_loads_each_text_once(spark, tmp_path, per_batch):
+    write_bonuses(str(tmp_path), GOLDEN_BONUSES)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # The same made-up lines in three parts of one upload, and in another upload.
+    for part in ("file_name=in%2Fa.csv/part-0", "file_name=in%2Fa.csv/part-1", "file_name=in%2Fa.csv/part-2", "file_name=in%2Fb.csv/part-0"):
+        _land(landing, part, GOLDEN_LINES)
+    for _ in range(2):
+        start_file_ingest(
+            spark, landing, out, str(tmp_path / "checkpoint"), str(tmp_path / "bonus_prices.parquet"), max_files_per_trigger=per_batch
+        ).awaitTermination()
+    counts = {r.file_name: r["count"] for r in read_loaded_rows(spark, out).groupBy("file_name").count().collect()}
+    assert counts == {"in/a.csv": 6, "in/b.csv": 6}
+
+
+def test_dedup_forgets_ids_after_the_redelivery_window(spark, tmp_path, odd_events):
+    source, sink, ckpt = (str(tmp_path / p) for p in ("src", "sink", "ckpt"))
+    _split_events(odd_events, source, 3)
+    deduped = ev.dedup_notifications(ev.notification_stream(spark, source, 1), "0 seconds")
+    query = deduped.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink)
+    query.awaitTermination()
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(kept) > 0 and kept[-1] < max(kept)
