@@ -19,7 +19,7 @@ from lotline.llm.storage import whole_texts
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -48,6 +48,9 @@ CONTEXT = {
     "iban": r"iban|account|bank|konto|compte|cuenta",
     "national_id": r"ssn|social security|national id|tax",
 }
+# Matches whose places are worked out together.
+BLOCK = 64
+
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 LEAST_SCORE = 0.5
@@ -95,11 +98,18 @@ def _confirmed(kind: str, item: Column) -> Column:
     }[kind]
 
 
-def _spans(kind: str, text: Column) -> Column:
-    """Leftmost matches of a kind that do not overlap, as ``kind, start, end, span`` structs."""
+def _no_spans() -> Column:
+    return F.expr("CAST(array() AS array<struct<kind string, start bigint, end bigint, span string>>)")
+
+
+def _span_blocks(kind: str, text: Column) -> Column:
+    """Leftmost matches of a kind that do not overlap, ``BLOCK`` at a time.
+
+    Each block has ``at``, the characters it covers, and ``spans``, whose places count from its
+    beginning. So no list grows with the text, and the time stays in proportion to it.
+    """
     pattern = PATTERNS[kind]
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.expr("CAST(array() AS array<struct<kind string, start bigint, end bigint, span string>>)")
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["between"])
@@ -110,9 +120,23 @@ def _spans(kind: str, text: Column) -> Column:
             F.when(end.isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(item))).alias("spans"),
         )
 
-    pairs = F.arrays_zip(between.alias("between"), matches.alias("span"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(HINTS[kind]), found).otherwise(none)
+    begin = F.struct(F.lit(0).cast("long").alias("at"), _no_spans().alias("spans"))
+    cut = F.transform(F.array(F.arrays_zip(between.alias("between"), matches.alias("span"))), lambda pairs: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int")),
+        lambda i: F.aggregate(F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)), begin, step),
+    ))
+    return F.when(text.rlike(HINTS[kind]), F.get(cut, F.lit(0)))
+
+
+def _placed(blocks: Column) -> Column:
+    """The spans of all blocks in a row, ``kind, start, end, span``, with their places in the text."""
+    offsets = F.aggregate(blocks, F.array(F.lit(0).cast("long")), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+
+    def shifted(block: Column, offset: Column) -> Column:
+        move = lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + offset).alias("start"), (s["end"] + offset).alias("end"), s["span"].alias("span"))
+        return F.transform(block["spans"], move)
+
+    return F.coalesce(F.flatten(F.zip_with(blocks, F.slice(offsets, F.lit(1), F.size(blocks)), shifted)), _no_spans())
 
 
 def _score(text: Column, span: Column) -> Column:
@@ -135,7 +159,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     NULL or empty text has no spans. One row per row.
     """
     texts = whole_texts(documents)
-    proposed = evaluate_once(texts, ["doc_id", "text", *(_spans(kind, F.col("text")).alias(kind) for kind in PATTERNS)])
+    blocks = evaluate_once(texts, ["doc_id", "text", *(_span_blocks(kind, F.col("text")).alias(kind) for kind in PATTERNS)])
+    proposed = evaluate_once(blocks, ["doc_id", "text", *(_placed(F.col(kind)).alias(kind) for kind in PATTERNS)])
     checked = [F.filter(kind, partial(_confirmed, kind)) for kind in PATTERNS]
     ranks = {kind: i for i, kind in enumerate(PATTERNS)}
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from lotline.llm.storage import whole_texts
+from lotline.llm.storage import mapped_frames, whole_texts
 from lotline.llm.words import blocks, ngram_hashes, spans_hashed, word_spans
 
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -88,7 +88,7 @@ def repetition_rules(documents: DataFrame, min_words: int = 50, most_repeat_perc
     def run(batches):
         for batch in batches:
             found = pd.DataFrame([text_figures(text) for text in batch["text"]], columns=[*figures, *shares])
-            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            found.insert(0, "doc_id", batch["doc_id"].array)
             found["base_failed"] = (found.n_words < min_words) | (100 * found.n_repeat_words > most_repeat_percent * found.n_words)
             fine = (found.dup_line_share <= MOST_IN_REPEATED_LINES) & (found.n_symbols <= MOST_SYMBOLS * found.n_words)
             for n, most in MOST_COVERED.items():
@@ -97,4 +97,4 @@ def repetition_rules(documents: DataFrame, min_words: int = 50, most_repeat_perc
             yield found[["doc_id", *figures, "base_failed", "kept", *shares]]
 
     columns = ["doc_id long", *(f"{c} long" for c in figures), "base_failed boolean", "kept boolean", *(f"{c} double" for c in shares)]
-    return whole_texts(documents).mapInPandas(run, ", ".join(columns))
+    return mapped_frames(whole_texts(documents), run, ", ".join(columns))

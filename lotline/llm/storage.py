@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotline.session import ensure_checkpoint_dir
 
@@ -23,6 +28,20 @@ def whole_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def mapped_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], ddl: str) -> DataFrame:
+    """``df.mapInPandas(run, ddl)`` with whole numbers that stay exact beside missing ones.
+
+    pandas otherwise turns a column of longs that holds a NULL, such as that of ids, into floats.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in run(b.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get) for b in batches):
+            yield pa.RecordBatch.from_pandas(frame, schema=schema, preserve_index=False)
+
+    return df.mapInArrow(frames, ddl)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the session's checkpoint folder and read back.
 

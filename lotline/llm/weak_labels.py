@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.repetition import SYMBOLS, repeated_words
-from lotline.llm.storage import stored, whole_texts
+from lotline.llm.storage import mapped_frames, stored, whole_texts
 from lotline.llm.words import blocks, mixed, spans_hashed, word_spans
 
 # Texts of each likely class that the scorer learns from.
@@ -124,7 +124,7 @@ def text_quality(documents: DataFrame, most_per_class: int = MOST_PER_CLASS) ->
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "votes": [text_votes_and_features(t)[0] for t in batch["text"]]})
 
-    voted = stored(texts.mapInPandas(vote, "doc_id long, votes string"), "votes")
+    voted = stored(mapped_frames(texts, vote, "doc_id long, votes string"), "votes")
     # At most three votes of each labeller: a bounded number of patterns.
     posteriors = pattern_posteriors({r.votes: r.n for r in voted.groupBy("votes").agg(F.count("*").alias("n")).collect()})
     good = [p for p, chance in posteriors.items() if chance >= 0.5]
@@ -136,7 +136,7 @@ def text_quality(documents: DataFrame, most_per_class: int = MOST_PER_CLASS) ->
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "votes": batch["votes"], "features": [text_votes_and_features(t)[1].tobytes() for t in batch["text"]]})
 
-    rows = texts.join(F.broadcast(sample), "doc_id").mapInPandas(featured, "doc_id long, votes string, features binary").collect()
+    rows = mapped_frames(texts.join(F.broadcast(sample), "doc_id"), featured, "doc_id long, votes string, features binary").collect()
     rows = sorted(rows, key=lambda r: r.doc_id)
     weights, bias = fit_scorer([np.frombuffer(r.features, np.uint16) for r in rows], np.array([posteriors[r.votes] for r in rows]))
 
@@ -149,4 +149,4 @@ def text_quality(documents: DataFrame, most_per_class: int = MOST_PER_CLASS) ->
                 scores.append(1 / (1 + np.exp(-np.clip(float(weights[features].mean(dtype=np.float64)) + bias, -30, 30))) if len(features) else 0.0)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "votes": votes, "posterior": [posteriors[v] if v.strip("0") else 0.0 for v in votes], "score": scores})
 
-    return texts.mapInPandas(score, "doc_id long, votes string, posterior double, score double")
+    return mapped_frames(texts, score, "doc_id long, votes string, posterior double, score double")
