@@ -47,8 +47,6 @@ BONUS_TYPE = "drive_unit"
 # A file is ingested when its bucket-relative name contains this marker.
 ARRIVAL_MARKER = "in/"
 
-# Columns removed from a valid listing before it goes to the warehouse.
-
 # The warehouse table's declared schema: name, Spark type, required.
 WAREHOUSE_FIELDS = [
     ("make", T.StringType(), True),

@@ -43,7 +43,7 @@ from lotline.sources.sinks import FILE_FORMATS, with_document_id, write_part
 
 
 class SchemaViolation(ValueError):
-    """Rows bound for the warehouse hold NULL in a required column."""
+    """Rows bound for the warehouse hold NULL in a required column, or a column has another type."""
 
 
 def distinct_texts(lines: DataFrame) -> DataFrame:
@@ -123,8 +123,17 @@ def required_null_counts(rows: DataFrame) -> DataFrame:
     return rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
 
 
+def other_types(rows: DataFrame) -> dict[str, str]:
+    """Warehouse columns whose type in ``rows`` is not the declared one, with the type they have."""
+    found = dict(rows.dtypes)
+    return {name: found.get(name, "missing") for name, kind, _ in L.WAREHOUSE_FIELDS if found.get(name) != kind.simpleString()}
+
+
 def check_required(rows: DataFrame) -> None:
-    """Raises :class:`SchemaViolation` when a required warehouse column holds NULL."""
+    """Raises :class:`SchemaViolation` when a warehouse column has another type than declared,
+    or a required one holds NULL."""
+    if wrong := other_types(rows):
+        raise SchemaViolation(f"warehouse columns have other types than declared: {wrong}")
     counts = required_null_counts(rows).first().asDict()
     bad = {c: n for c, n in counts.items() if n}
     if bad:
@@ -215,7 +224,11 @@ def stage_counts(lines: DataFrame, bonuses: DataFrame) -> DataFrame:
 
 
 def warehouse_schema_check(rows: DataFrame) -> DataFrame:
-    """One row per warehouse column: type, required flag, NULL and empty-string counts, violation."""
+    """One row per warehouse column: its type in ``rows``, required flag, NULL and empty-string counts.
+
+    ``violates`` marks required columns that hold NULL and columns of another type than declared.
+    """
+    found, wrong = dict(rows.dtypes), other_types(rows)
     aggs = []
     for name, dtype, _ in L.WAREHOUSE_FIELDS:
         aggs.append(F.count_if(F.col(name).isNull()).alias(f"n_{name}"))
@@ -230,11 +243,11 @@ def warehouse_schema_check(rows: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(pos).alias("position"),
-                F.lit(dtype.simpleString()).alias("spark_type"),
+                F.lit(found[name]).alias("spark_type"),
                 F.lit(required).alias("required"),
                 n_null.alias("n_null"),
                 n_empty.alias("n_empty"),
-                (F.lit(required) & (n_null > 0)).alias("violates"),
+                (F.lit(name in wrong) | (F.lit(required) & (n_null > 0))).alias("violates"),
             )
         )
     return counts.select(F.inline(F.array(*entries)))

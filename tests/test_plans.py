@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.operators.lookup import attach_bonus, bonus_lookup
-from lotline.plans.etl import SchemaViolation, check_required, etl_frames
+from lotline.plans.etl import SchemaViolation, check_required, etl_frames, warehouse_schema_check
 from lotline.queries import cleaning, enrichment, profiling, reports, uploads
 from lotline.queries.common import bonuses, etl, lines
 
@@ -81,7 +81,12 @@ def test_required_columns_are_checked(spark):
     )
     with pytest.raises(SchemaViolation, match="model"):
         check_required(rows)
-    check_required(rows.withColumn("model", F.lit("a4")))
+    filled = rows.withColumn("model", F.lit("a4"))
+    check_required(filled)
+    with pytest.raises(SchemaViolation, match="price.*int"):
+        check_required(filled.withColumn("price", F.col("price").cast("int")))
+    violations = warehouse_schema_check(filled.withColumn("price", F.col("price").cast("int"))).where("violates").collect()
+    assert [(r.column_name, r.spark_type) for r in violations] == [("price", "int")]
 
 
 def test_parse_runs_after_dedup(spark, small_dir):
