@@ -102,6 +102,8 @@ class PartitionedStore:
         number = self._changes().agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
         for table, rows in tables.items():
             placed = rows.select(*self.schemas[table].names, self.part().alias("part"))
+            # Few files for each part, while a large part is still written by several tasks.
+            placed = placed.hint("rebalance", F.col("part"))
             placed.write.partitionBy("part").parquet(os.path.join(self.path, table, f"change={change}"))
         touched = [self.NO_KEY, *range(self.n_parts)] if parts is None else parts
         noted = self.spark.createDataFrame([(p, number) for p in touched], "part int, number long").coalesce(1)
