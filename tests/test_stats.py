@@ -134,3 +134,18 @@ def test_warehouse_rows_laws(spark, mid_dir):
     assert counts.n_distinct == counts.n_unparseable + counts.n_parsed
     assert counts.n_priced == counts.n_valid + counts.n_invalid
     assert counts.n_valid == counts.n_unmatched + counts.n_enriched
+
+
+def test_approximate_summary_keeps_its_rank_bounds(spark, odd_dir):
+    from lotline.queries import profiling
+    from lotline.queries.common import profile
+
+    rows = profile(spark, odd_dir).select(*profiling.L.PROFILE_NUMERIC_COLUMNS).toPandas()
+    for r in profiling.approx_describe_numeric(spark, odd_dir).collect():
+        own = np.sort(rows[r.column_name].dropna().to_numpy(dtype=float))
+        assert r.n == len(own) and r.min == own[0] and r.max == own[-1]
+        assert r.mean == pytest.approx(own.mean()) and r.stddev == pytest.approx(own.std(ddof=1))
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            first, last = np.searchsorted(own, r[name], "left") + 1, np.searchsorted(own, r[name], "right")
+            assert last >= first, "a quantile is a value of the column"
+            assert first <= q * len(own) + 0.01 * len(own) + 1 and last >= q * len(own) - 0.01 * len(own) - 1
