@@ -25,9 +25,6 @@ ANCHOR_WORDS = (
 CHAIN_WORDS = 3
 SPOT = "\u0001"
 
-# Sets whose sizes differ by more than this factor are taken as unlike without comparison.
-LEAST_RATIO = 0.05
-
 
 def _marked_words(words: Column) -> Column:
     """The content words among ``words``; those right after a common word start with ``SPOT``."""
@@ -62,14 +59,10 @@ def with_signatures(texts: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard likeness of two signature sets, 0 where their sizes are too far apart.
-
-    Two empty sets are alike. The size test is the usual partition by set length: sets in
-    partitions further apart than ``LEAST_RATIO`` cannot be more alike than that.
-    """
+    """Jaccard likeness of two signature sets; two empty sets are alike."""
     both = F.size(F.array_intersect(a, b))
     least, most = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    return F.when(most == 0, 1.0).when(least < most * LEAST_RATIO, 0.0).otherwise(both / (least + most - both))
+    return F.when(most == 0, 1.0).otherwise(both / (least + most - both))
 
 
 def fingerprint(signatures: Column) -> Column:
