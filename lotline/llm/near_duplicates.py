@@ -3,6 +3,10 @@
 One hash function orders all word shingles; the sketch of a document holds its smallest
 ``SKETCH_SIZE`` values. Inverted lists of retained values propose pairs, the sketch of the
 pair's union estimates their likeness, and the full shingle sets confirm it.
+
+A list of thousands of near copies is never paired up as it is. All its documents are first
+compared with the most typical one, the hub. What sets the others apart from the hub then
+tells which of them can still be alike.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotline.llm.components import connected_components
-from lotline.llm.storage import stored, whole_texts
+from lotline.llm.storage import one_for_each_id, stored, whole_texts
 from lotline.llm.words import shingle_set
 from lotline.operators.joins import broadcast_checked
 
@@ -26,9 +30,6 @@ SKETCH_SIZE = 64
 # Chance that a pair right at the threshold shares fewer sketch values than assumed.
 MISS_CHANCE = 1e-8
 
-# A list has its pairs compared directly where they are at most so many for each document.
-PAIRS_PER_ENTRY = 16
-
 
 def least_overlap(percent: int, size: int = SKETCH_SIZE) -> int:
     """Sketch values that two sets of the given likeness share, but for ``MISS_CHANCE``."""
@@ -99,20 +100,12 @@ def postings(sets: DataFrame, percent: int) -> DataFrame:
         values.join(shared, "value")
         .withColumn("place", F.row_number().over(by_doc.orderBy("n_docs", "value")))
         .withColumn("n_shared", F.count("*").over(by_doc))
-        .withColumn("n_common", F.sum((F.col("n_docs") > 2 * PAIRS_PER_ENTRY).cast("int")).over(by_doc))
         .where("place <= size - need + 1 - (size - n_shared)")
-        .where((F.col("n_docs") <= 2 * PAIRS_PER_ENTRY) | (F.col("n_common") >= F.col("need")))
         .select("value", "doc_id", "n_shingles", "n_shared")
     )
 
 
-def sets_of(ids: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Stored full sets of the documents in ``ids``."""
-    wanted = documents.join(broadcast_checked(ids), "doc_id", "left_semi")
-    return stored(full_sets(wanted, shingle_words), "shingles")
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     sketch = sets.select("doc_id", "sketch")
     near = (
@@ -124,8 +117,6 @@ def confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, shingle_w
         .where(F.col("shared") >= F.when(F.size("least") == SKETCH_SIZE, least_overlap(percent)).otherwise(F.size("least") * percent / 100))
         .select("a", "b")
     )
-    near = stored(near, "candidates")
-    full = sets_of(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), documents, shingle_words)
     return (
         near.join(full.toDF("a", "set_a"), "a")
         .join(full.toDF("b", "set_b"), "b")
@@ -135,77 +126,68 @@ def confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, shingle_w
     )
 
 
-def difference_lists(spokes: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists over what sets the documents of a long list apart from its hub.
+def pairs_apart(spokes: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of documents with a common hub that may be similar and are not yet connected.
 
-    Take similar documents x and y, and a hub that x is not similar to. The symmetric
-    differences x-hub and y-hub then share an element: their sizes add up to more than
-    that of x-y. They share at least ``size - n * (100 - percent) / percent`` elements for
-    x of n shingles, so the rarest remaining ones suffice as lists. Lists within one of
-    the components found so far (``groups``) have nothing to add and are left out.
+    Let X and Y be the symmetric differences of similar documents x and y from their hub.
+    At least one of the two, say x, is not similar to the hub, or both were connected. As x
+    is closer to y than to the hub, X covers more than half of Y. So y meets x in one of the
+    rarest elements of Y, up to the middle, and x meets y in one of its own rarest, as few
+    as its distance from y allows. Edits that no other document shares come first among
+    these and propose nothing, which rules out most documents at once.
     """
+    # Similar sets of a and b elements differ in at most ``alike * (a + b)``.
+    alike = (100 - percent) / (100 + percent)
+    spokes = spokes.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    still_open = spokes.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub")
+    n, n_apart, slack = F.col("n"), F.size("apart"), 1e-6
+    reach = n * (100 - percent) / percent + slack
+    half = F.ceil((n_apart + alike * (n - F.size("hub_set"))) / 2 - slack)
     apart = (
-        spokes.join(groups, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        spokes.join(still_open, "hub", "left_semi")
         .join(full.toDF("hub", "hub_set"), "hub")
         .join(full.toDF("doc_id", "own_set"), "doc_id")
+        .withColumn("n", F.size("own_set"))
         .withColumn("apart", F.array_union(F.array_except("own_set", "hub_set"), F.array_except("hub_set", "own_set")))
-        .withColumn("n_apart", F.size("apart"))
-        .select("hub", "doc_id", "n_shingles", "n_apart", "component", F.explode("apart").alias("shingle"))
+        .select(
+            "hub", "doc_id", "component", "n", n_apart.alias("n_apart"),
+            (n_apart > alike * (n + F.size("hub_set")) + slack).alias("far"),
+            F.least(half, F.floor(reach) + 1).alias("few"),
+            (F.floor(F.least(reach, (reach + n_apart - 1) / 2)) + 1).alias("many"),
+            F.explode("apart").alias("shingle"),
+        )
         .withColumn("value", F.xxhash64("hub", "shingle"))
         .drop("shingle")
     )
     apart = stored(apart, "differences")
-    shared = apart.groupBy("value").agg(F.count("*").alias("n_docs"), (F.min("component") < F.max("component")).alias("open"))
-    place = F.row_number().over(Window.partitionBy("hub", "doc_id").orderBy("n_docs", "value"))
-    n_places = F.least("n_apart", F.floor(F.col("n_shingles") * (100 - percent) / percent) + 1)
+    shared = apart.groupBy("value").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    by_doc = Window.partitionBy("hub", "doc_id")
+    place = F.col("n_apart") - F.count("*").over(by_doc) + F.row_number().over(by_doc.orderBy("n_docs", "value"))
+    lists = apart.join(shared, "value").withColumn("place", place).withColumn("first", F.col("place") <= F.col("few"))
+    lists = stored(lists.where("first or far and place <= many").select("value", "doc_id", "component", "n", "n_apart", "far", "first"), "difference-lists")
+    x, y = lists.where("far").alias("x"), lists.where("first").alias("y")
     return (
-        apart.join(shared, "value")
-        .withColumn("place", place)
-        .where(F.col("place") <= n_places)
-        .where("open")
-        .select("value", "doc_id", "n_shingles", (-F.col("n_apart")).alias("n_shared"), "component")
+        x.join(y, "value")
+        .where("x.component <> y.component and (not y.far or x.first and x.doc_id < y.doc_id)")
+        .where(F.greatest(F.abs(F.col("x.n") - F.col("y.n")), F.abs(F.col("x.n_apart") - F.col("y.n_apart"))) <= alike * (F.col("x.n") + F.col("y.n")) + slack)
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
 
 
-def similar_links(documents: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def similar_links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all similar documents of ``sets``, which are all different.
 
-    Lists with a few pairs for each document have them all compared. A longer one, such as
-    that of thousands of near copies of a text, is compared with its most typical document
-    only, and then split into lists of what sets its documents apart from that hub. Those
-    exclude the hub, and only pairs between different components count from then on. They
-    are treated alike until none is left, so no link between components is missed.
+    Every list is compared with its hub, the document that shares most values with others.
+    Then the pairs that may be similar without being connected through a hub are compared.
     """
-    lists = stored(postings(sets, percent).withColumn("component", F.col("doc_id")), "lists")
-    links = sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    while True:
-        parts = lists.groupBy("value", "component").agg(F.count("*").cast("double").alias("n"))
-        parts = parts.groupBy("value").agg(
-            F.sum("n").alias("n"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n_pairs"),
-            F.max(F.struct("n", "component")).getField("component").alias("main"),
-        )
-        few = F.col("n_pairs") <= PAIRS_PER_ENTRY * F.col("n")
-        short = lists.join(parts.where("n_pairs > 0").where(few).select("value", "main"), "value")
-        long = stored(lists.join(parts.where(~few).select("value"), "value", "left_semi"), "long-lists")
-        hubs = long.groupBy("value").agg(F.max(F.struct("n_shared", "doc_id")).getField("doc_id").alias("hub"))
-        spokes = long.join(hubs, "value").where("hub <> doc_id").select("hub", "doc_id", "n_shingles").distinct()
-        pairs = (
-            short.where("component <> main")
-            .select("value", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a"))
-            .join(short.select("value", "main", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b")), "value")
-            .where("component_a <> component_b and (a < b or component_b = main)")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .select("a", "b")
-        )
-        found = confirmed(pairs.union(spokes.select("hub", "doc_id")), sets, documents, shingle_words, percent)
-        links = stored(links.union(found), "links")
-        if long.isEmpty():
-            return links
-        full = sets_of(long.select("doc_id").distinct(), documents, shingle_words)
-        groups = connected_components(links).toDF("doc_id", "component")
-        lists = stored(difference_lists(spokes, groups, full, percent), "lists")
+    lists = stored(postings(sets, percent), "lists")
+    hubs = lists.groupBy("value").agg(F.max(F.struct("n_shared", "doc_id")).getField("doc_id").alias("hub"))
+    spokes = stored(lists.join(hubs, "value").where("hub <> doc_id").select("hub", "doc_id").distinct(), "spokes")
+    listed = spokes.select("doc_id").union(spokes.select("hub")).distinct()
+    full = stored(full_sets(texts.join(broadcast_checked(listed), "doc_id", "left_semi"), shingle_words), "shingles")
+    links = stored(confirmed(spokes.toDF("a", "b"), sets, full, percent), "hub-links")
+    groups = connected_components(links).toDF("doc_id", "component")
+    return links.union(stored(confirmed(pairs_apart(spokes, groups, full, percent), sets, full, percent), "other-links"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,21 +198,25 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     ``kept`` (whether it is that document). A document with fewer words than a shingle has
     its word sequence as its only shingle; one without words, or a NULL text, has none, is
     linked with nothing and kept. Documents with equal sets are represented by the first
-    of them, so groups of exact copies cost one comparison. ``doc_id`` names a document.
+    of them, so groups of exact copies cost one comparison. Rows that repeat an id are one
+    document with the greatest of their texts. Rows without an id are linked with nothing;
+    each is kept, with a NULL ``component_id``.
     """
-    every = stored(sketches(documents, shingle_words), "sketches")
-    keyed = every.where("set_key is not null").select("set_key", "doc_id")
+    texts = one_for_each_id(documents)
+    every = stored(sketches(texts, shingle_words), "sketches")
+    keyed = every.where("set_key is not null and doc_id is not null").select("set_key", "doc_id")
     first = keyed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     owners = stored(keyed.join(first, "set_key").select("doc_id", "first_id"), "owners")
     different = stored(
         every.select("doc_id", "n_shingles", "sketch").join(owners.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi"),
         "sets",
     )
-    groups = connected_components(similar_links(documents, different, shingle_words, percent)).toDF("first_id", "group_id")
+    groups = connected_components(similar_links(texts, different, shingle_words, percent)).toDF("first_id", "group_id")
     component = F.coalesce("group_id", "first_id", "doc_id")
+    kept = F.isnull("doc_id") | (F.col("doc_id") == component)
     return (
         every.select("doc_id", "n_shingles")
         .join(owners, "doc_id", "left")
         .join(groups, "first_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        .select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotline.operators.joins import broadcast_checked
 from lotline.session import ensure_checkpoint_dir
 
 
@@ -28,6 +29,21 @@ def whole_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_for_each_id(documents: DataFrame) -> DataFrame:
+    """:func:`whole_texts` with one row for each id; rows without an id all stay.
+
+    Where rows repeat an id, the greatest of their texts stands for it.
+    """
+    texts = whole_texts(documents)
+    again = texts.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    again = stored(again, "repeated-ids")
+    if again.isEmpty():
+        return texts
+    again = broadcast_checked(again)
+    merged = texts.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    return texts.join(again, "doc_id", "left_anti").union(merged)
+
+
 def mapped_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], ddl: str) -> DataFrame:
     """``df.mapInPandas(run, ddl)`` with whole numbers that stay exact beside missing ones.
 
