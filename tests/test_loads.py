@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotline import listing as L
 from lotline.operators.lookup import bonus_lookup, lookup_drift
@@ -48,7 +49,7 @@ def test_change_that_breaks_off_leaves_the_store_as_it_was(spark, small_dir, tmp
     store = restatement.warehouse_store(spark, str(tmp_path))
     restatement.load_warehouse(store, lines(spark, small_dir), bonuses(spark, small_dir))
     before = store.rows("car_pricing").collect()
-    monkeypatch.setitem(store.schemas, "quarantine", restatement.SCHEMAS["quarantine"].add("no_such_column", "string"))
+    monkeypatch.setitem(store.schemas, "quarantine", T.StructType([*restatement.SCHEMAS["quarantine"], T.StructField("no_such_column", T.StringType())]))
     with pytest.raises(Exception, match="no_such_column"):
         store.replace({t: store.rows("car_pricing").limit(1).withColumn("reason", F.lit("x")) for t in ("car_pricing", "quarantine")})
     assert normalized(store.rows("car_pricing").collect()) == normalized(before)
