@@ -63,6 +63,19 @@ def spans_hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
 
+def beginnings_hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """:func:`spans_hashed` of the spans, and of their first bytes for each of ``sizes``."""
+    if not len(starts):
+        return [np.empty(0, np.uint64)] * (1 + len(sizes))
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    within = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
+    values = _BYTE_VALUES[data[within + np.repeat(starts, lengths)]] * _powers_upto(int(lengths.max()))[within]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+    found = [lengths, *(np.minimum(lengths, n) for n in sizes)]
+    return [mixed(sums[first + n] - sums[first] + n.astype(np.uint64)) for n in found]
+
+
 def blocks(text: bytes, size: int = BLOCK_BYTES):
     """``text`` in pieces of about ``size`` bytes that end at white space, never inside a word."""
     begin = 0

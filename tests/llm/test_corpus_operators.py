@@ -262,6 +262,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity(documents, labels.limit(0)).where("score <> 0").count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """An insult that only the last of many labelled texts hold counts as well."""
+    rng = random.Random(4)
+    ids = [r.id for r in spark.range(7200).orderBy(F.xxhash64("id")).collect()]
+    # "vile" and "nasty" stand for insults in these made-up texts.
+    insults = {i: ("nasty" if n < 6200 else "vile") if n % 2 else "" for n, i in enumerate(ids)}
+    documents = table(spark, [f"{prose(rng, 4)} {insults[i]} {prose(rng, 4)}" for i in range(7200)])
+    labels = spark.createDataFrame([(i, int(insults[i] != "")) for i in range(7200)], "doc_id long, toxic int")
+    unseen = table(spark, [f"{prose(rng, 4)} {word} {prose(rng, 4)}" for word in ["vile", "fine"] * 100])
+    found = toxicity(unseen, labels, documents).collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found]) > 0.95
+
+
 def test_votes_that_agree_outweigh_the_rest():
     chance = pattern_posteriors({"++++": 800, "--++": 100, "--+-": 60, "+++-": 10})
     assert chance["++++"] > 0.9 and chance["--+-"] < 0.1
