@@ -275,6 +275,17 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found]) > 0.95
 
 
+def test_toxicity_thresholds_count_every_labelled_text(spark):
+    """Sixty labelled texts are enough for a threshold, though each trains the model too."""
+    rng = random.Random(9)
+    # "vile" and "nasty" stand for insults in these made-up texts.
+    texts = [prose(rng, 20) + (" vile nasty " if i % 3 == 0 else " ") + prose(rng, 20) for i in range(600)]
+    documents = table(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 60, "xx").when(F.col("doc_id") < 100, "yy").otherwise("en"))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = {r.lang: r.threshold for r in toxicity(documents, labels).select("lang", "threshold").distinct().collect()}
+    assert found["xx"] > 0.5 and found["en"] > 0.5 and found["yy"] == 0.5
+
+
 def test_votes_that_agree_outweigh_the_rest():
     chance = pattern_posteriors({"++++": 800, "--++": 100, "--+-": 60, "+++-": 10})
     assert chance["++++"] > 0.9 and chance["--+-"] < 0.1
