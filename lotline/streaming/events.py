@@ -96,7 +96,8 @@ def start_uploads_per_hour(
     totals = hourly_totals(deduped)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink}/version={batch_id}")
+        # A shuffle, so that one task does not hold the state of all partitions.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{sink}/version={batch_id}")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

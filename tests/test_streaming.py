@@ -50,6 +50,20 @@ def test_event_dedup_any_batching_and_restart(spark, tmp_path, odd_events, parts
     assert again.count() == result.count() == again.select("event_id").distinct().count()
 
 
+def test_uploads_per_hour_keep_their_state_apart(spark, tmp_path, odd_events):
+    """Writing one file does not put the state of all partitions into one task."""
+    source, sink, ckpt = (str(tmp_path / p) for p in ("src", "sink", "ckpt"))
+    _split_events(odd_events, source, 1)
+    query = ev.start_uploads_per_hour(spark, source, sink, ckpt)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    done = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    versions = [v for v in os.listdir(sink) if v.startswith("version=")]
+    # Each batch removes repeats in one stage and adds up hours in another.
+    assert done.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2 * len(versions)
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_uploads_per_hour_any_batching(spark, tmp_path, odd_events, parts):
     source, sink, ckpt = (str(tmp_path / p) for p in ("src", "sink", "ckpt"))
