@@ -13,7 +13,7 @@ from lotline.session import run_folder
 
 def _written(df: DataFrame, purpose: str, partition_by: tuple[str, ...]) -> tuple[DataFrame, str]:
     path = run_folder(df.sparkSession, purpose)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 

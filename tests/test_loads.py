@@ -96,6 +96,17 @@ def test_retried_run_leaves_each_row_once(spark, small_dir, tmp_path, kind):
     assert 0 < partly["car_pricing"] < totals["first", "car_pricing"][0] and "invalid_cars" not in partly
 
 
+def test_store_takes_only_what_it_lacks_of_a_run(spark, tmp_path):
+    store = file_stores(str(tmp_path), ["cars"])["cars"]
+    rows = spark.range(20).select(F.lit("first").alias("run_name"), F.sha2(F.col("id").cast("string"), 256).alias("_id"), "id")
+    store.add(rows.where("id < 10"), ["first"])
+    store.add(rows, ["first"])
+    files = sorted(os.listdir(tmp_path / "cars"))
+    store.add(rows, ["first"])
+    assert sorted(os.listdir(tmp_path / "cars")) == files
+    assert sorted(r.id for r in store.rows(spark, rows.schema).collect()) == list(range(20))
+
+
 def test_days_load_alike_one_by_one_and_together(spark, odd_dir, tmp_path):
     names = [*loads.STORES, loads.FINISHED]
     daily, together = (file_stores(str(tmp_path / kind), names) for kind in ("daily", "together"))
