@@ -141,6 +141,23 @@ def test_replayed_batch_replaces_its_output(spark, tmp_path):
     assert [(r.file_name, r.reason) for r in bad] == [("in/a.csv", "bad_price")]
 
 
+def test_batch_reads_landed_lines_once(spark, tmp_path):
+    write_bonuses(str(tmp_path), GOLDEN_BONUSES)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "file_name string, value string"
+    batch = spark.createDataFrame([("in/a.csv", line) for line in GOLDEN_LINES], schema).mapInArrow(counted, schema)
+    out = str(tmp_path / "out")
+    ingest_batch(batch, 0, str(tmp_path / "bonus_prices.parquet"), out, "stream", memory=str(tmp_path / "memory"))
+    assert read_loaded_rows(spark, out).count() == 6
+    assert read.value == len(GOLDEN_LINES)
+
+
 def test_landing_stream_names_are_relative(spark, tmp_path):
     landing = str(tmp_path / "main")
     _land(landing, "x/y.csv", ["a"])
