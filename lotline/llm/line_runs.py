@@ -2,8 +2,9 @@
 
 Two things count as a repeat: ``PASSAGE_WORDS`` words in a row, wherever they begin and end,
 and ``WINDOW`` whole lines in a row or one long line. Runs of lines are compared by their
-hashes. For passages, winnowing picks the least hash of few words in each as its anchor.
-Equal passages have equal anchors, so only passages with a common anchor are compared.
+hashes. For passages, every text is first cut into pieces at its punctuation. A piece that the
+corpus holds once cannot lie in a repeated passage, so only passages between such pieces are
+compared.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ from lotline.operators.joins import broadcast_checked
 # Words in the shortest passage that is removed wherever it begins and ends.
 PASSAGE_WORDS = 50
 
-# Words in an anchor; a power of two.
-ANCHOR_WORDS = 8
-
 # Whole lines in the shortest run that is removed however short its lines are.
 WINDOW = 3
 
 # A line of so many characters counts as a run of its own.
 LONG_LINE = 200
 
-# The low bits of an anchor's hash give way to its place, so that the first of equals is least.
-PLACE_BITS = 20
+# A word that ends with one of these ends a piece.
+PIECE_ENDS = ".!?,;:"
+
+# What ends a line: a line break or, as pages often keep whole paragraphs on one line, the end of a sentence.
+LINE_END = r"\n|[.!?] "
 
 SPACE = " \t\n\x0b\f\r"
 
@@ -39,6 +40,18 @@ def _words(text: Column) -> Column:
     return F.split(F.ltrim(text, F.lit(SPACE)), r"(?<=\s)(?=\S)", -1)
 
 
+def _spaces_only(text: Column) -> Column:
+    """A text with spaces in place of all other white space."""
+    for space in SPACE[1:]:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
+
+
+def _bare_words(text: Column) -> Column:
+    """The words of a text without white space."""
+    return F.array_remove(F.split(_spaces_only(text), " ", -1), "")
+
+
 def _line_ends(words: Column) -> Column:
     """Number of words up to the end of each line that ends before the text does or with it.
 
@@ -55,10 +68,6 @@ def _line_ends(words: Column) -> Column:
     return F.array_compact(F.transform(words, end))
 
 
-def _part(values: Column, begin: Column, end: Column) -> Column:
-    return F.slice(values, begin + 1, end - begin)
-
-
 def _identified(documents: DataFrame) -> DataFrame:
     """``key, doc_id, text, document`` of each distinct row.
 
@@ -76,114 +85,100 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """``key, number``: rows counted from 0 by ``doc_id``, those without one last.
+    """``key, number, is_copy``: rows counted from 0 by ``doc_id``, those without one last.
 
+    ``is_copy`` marks texts that an earlier row holds too.
     Rows are dealt out by ranges of ids; only one row for each range is looked at together.
     """
     order = ["no_id", "doc_id", "key"]
-    ids = rows.select(F.isnull("doc_id").alias("no_id"), "doc_id", "key").repartitionByRange(*order)
+    ids = rows.select(F.isnull("doc_id").alias("no_id"), "doc_id", "key", F.xxhash64("text").alias("content")).repartitionByRange(*order)
     ids = stored(ids.withColumn("range", F.spark_partition_id()), "ids")
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sizes = ids.groupBy("range").agg(F.count("*").alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     within = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
-    return stored(ids.join(F.broadcast(sizes), "range").select("key", (F.col("offset") + within).alias("number")), "numbers")
-
-
-def _line_runs(ends: Column, n_words: Column, long_lines: Column) -> Column:
-    """``begin, end`` in words of each run of ``WINDOW`` lines and of each long line."""
-    begin = lambda i: F.when(i > 0, F.get(ends, F.greatest(i - 1, F.lit(0)))).otherwise(0)
-    runs = F.transform(ends, lambda e, i: F.when(i + WINDOW <= F.size(ends), F.struct(begin(i).alias("begin"), F.get(ends, i + WINDOW - 1).alias("end"))))
-    return F.array_compact(F.concat(runs, long_lines))
-
-
-def _least_in_reach(values: Column, reach: int, df: DataFrame, kept: list) -> DataFrame:
-    """``df`` with ``least``: the least of each ``reach`` values in a row."""
-    df, n = df.select(*kept, values.alias("least")), 1
-    while n < reach:
-        step = min(n, reach - n)
-        later = F.slice("least", step + 1, F.greatest(F.size("least") - step, F.lit(0)))
-        df = evaluate_once(df, [*kept, F.slice(F.zip_with("least", later, lambda a, b: F.least(a, b)), 1, F.size(later)).alias("least")])
-        n += step
-    return df
-
-
-def _stretches(hashed: DataFrame) -> DataFrame:
-    """``anchor, hash, place, size`` of the passages that share an anchor.
-
-    A stretch holds all passages of a text with the same anchor, from the first word of the
-    first one to the last word of the last; ``hash`` stands for its words and the anchor's place.
-    """
-    kept = ["number", "words"]
-    grams, n = hashed.where(F.size("words") >= PASSAGE_WORDS).select(*kept, F.col("words").alias("grams")), 1
-    while n < ANCHOR_WORDS:
-        later = F.slice("grams", n + 1, F.size("grams") - n)
-        grams = evaluate_once(grams, [*kept, F.slice(F.zip_with("grams", later, lambda a, b: F.xxhash64(a, b)), 1, F.size(later)).alias("grams")])
-        n *= 2
-    low = (1 << PLACE_BITS) - 1
-    placed = F.transform("grams", lambda g, i: g.bitwiseAND(F.lit(~low)) + i.bitwiseAND(F.lit(low)))
-    least = _least_in_reach(placed, PASSAGE_WORDS - ANCHOR_WORDS + 1, grams, kept)
-    first = F.transform("least", lambda x, i: F.when((i == 0) | (F.get("least", F.greatest(i - 1, F.lit(0))) != x), F.struct(x.alias("anchor"), i.alias("begin"))))
-    firsts = evaluate_once(least, [*kept, F.size("least").alias("n"), F.array_compact(first).alias("firsts")])
-
-    def stretch(x: Column, i: Column) -> Column:
-        end = F.coalesce(F.get("firsts", i + 1)["begin"], F.col("n")) + (PASSAGE_WORDS - 1)
-        lead = (x["anchor"] - x["begin"]).bitwiseAND(F.lit(low))
-        return F.struct(
-            F.shiftright(x["anchor"], PLACE_BITS).alias("anchor"),
-            F.xxhash64(_part(F.col("words"), x["begin"], end), lead).alias("hash"),
-            _place(x["begin"]).alias("place"),
-            (end - x["begin"]).alias("size"),
-        )
-
-    return firsts.select(F.inline(F.transform("firsts", stretch)))
+    numbers = stored(ids.join(F.broadcast(sizes), "range").select("key", "content", (F.col("offset") + within).alias("number")), "numbers")
+    copied = numbers.groupBy("content").agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1").select("content", "first")
+    is_copy = F.coalesce(F.col("number") > F.col("first"), F.lit(False))
+    return stored(numbers.join(copied, "content", "left").select("key", "number", is_copy.alias("is_copy")), "copies")
 
 
 def _place(begin: Column) -> Column:
     """A document's number and a place in it as one number, which orders all occurrences."""
-    return F.shiftleft(F.col("number"), 32) + begin
+    return F.coalesce(F.shiftleft(F.col("number"), 32) + begin, F.lit(0)).alias("place")
 
 
 def _number() -> Column:
-    return F.shiftright("place", 32)
+    return F.shiftright("place", 32).alias("number")
 
 
 def _begin() -> Column:
-    return F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    return F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("begin")
 
 
 def _later(runs: DataFrame) -> DataFrame:
-    """``place, size`` of the runs whose hash occurs earlier too."""
-    first = runs.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    return runs.join(broadcast_checked(stored(first, "first-runs")), "hash").where("place > first").select("place", "size")
-
+    """``number, begin`` of the runs whose hash occurs earlier too.
 
-def _repeated_passages(hashed: DataFrame) -> DataFrame:
-    """``place, size`` of passages that occur earlier too; they may overlap.
-
-    Stretches seen before are repeats as a whole. Where stretches with a common anchor
-    differ, the first of each kind is compared passage by passage.
+    All runs are dealt out by their hashes once; the search for first places and the
+    comparison with them both read that.
+    """
+    runs = runs.repartition("hash")
+    first = runs.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return runs.join(first.hint("shuffle_hash"), "hash").where("place > first").select(_number(), _begin())
+
+
+def _repeated_lines(texts: DataFrame) -> DataFrame:
+    """``number, begin, end`` in lines of the runs of lines that occur earlier too; they may overlap."""
+    lines = F.split(F.ltrim("text", F.lit(SPACE)), rf"(?<=\s)(?<={LINE_END})(?=\S)", -1)
+    lines = evaluate_once(texts, ["number", lines.alias("lines")]).select("*", F.posexplode("lines").alias("i", "line"))
+    runs = lines.select("*", F.explode(F.array(F.lit(1), F.lit(WINDOW))).alias("size"))
+    runs = runs.where(F.when(F.col("size") == 1, F.length("line") >= LONG_LINE).otherwise(F.col("i") + WINDOW <= F.size("lines")))
+    runs = runs.select("number", "i", "size", _spaces_only(F.array_join(F.slice("lines", F.col("i") + 1, F.col("size")), "")).alias("run"))
+    words = F.trim(F.when(F.col("run").contains("  "), F.regexp_replace("run", " +", " ")).otherwise(F.col("run")))
+    # The lowest bit of a place tells a long line from a run of several.
+    later = _later(runs.select(F.xxhash64(words).alias("hash"), _place(2 * F.col("i") + F.when(F.col("size") == 1, 0).otherwise(1))))
+    begin = F.shiftright("begin", 1)
+    return later.select("number", begin.alias("begin"), (begin + F.when(F.col("begin") % 2 == 0, 1).otherwise(WINDOW)).alias("end"))
+
+
+def _open_ranges(texts: DataFrame) -> DataFrame:
+    """``number`` and ``ranges`` of the words where a passage may begin that occurs twice.
+
+    These are the passages without a whole piece that the corpus holds once. The end of a
+    text counts as such a piece.
     """
-    stretches = stored(_stretches(hashed), "stretches")
-    kinds = stretches.groupBy("anchor", "hash").agg(F.min("place").alias("place"), F.first("size").alias("size"))
-    unlike = stretches.groupBy("anchor").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most").select("anchor")
-    parts = F.collect_list(F.struct(_begin().alias("begin"), "size")).alias("parts")
-    unlike = stored(kinds.join(unlike, "anchor").groupBy(_number().alias("number")).agg(parts), "unlike")
-    starts = F.flatten(F.transform("parts", lambda p: F.sequence(p["begin"], p["begin"] + p["size"] - PASSAGE_WORDS)))
-    passage = lambda i: F.struct(F.xxhash64(F.slice("words", i + 1, PASSAGE_WORDS)).alias("hash"), _place(i).alias("place"), F.lit(PASSAGE_WORDS).alias("size"))
-    passages = hashed.join(unlike, "number").select("number", "words", starts.alias("starts"))
-    passages = stored(passages.select(F.inline(F.transform("starts", passage))), "passages")
-    return _later(stretches).union(_later(passages))
-
-
-def _joined(ranges: DataFrame) -> DataFrame:
-    """``number`` and its ``ranges`` in order, with those that touch or overlap made one."""
-    ranges = ranges.select(_number().alias("number"), _begin().alias("begin"), (_begin() + F.col("size")).alias("end"))
-    so_far = Window.partitionBy("number").orderBy("begin", "end")
-    ranges = ranges.withColumn("reached", F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
-    opens = F.col("reached").isNull() | (F.col("begin") > F.col("reached"))
-    ranges = ranges.withColumn("part", F.count_if(opens).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = ranges.groupBy("number", "part").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-    return parts.groupBy("number").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
+    words = evaluate_once(texts, ["number", _bare_words(F.col("text")).alias("words")])
+    ends = F.array_compact(F.transform("words", lambda w, i: F.when(F.lit(PIECE_ENDS).contains(F.substring(w, -1, 1)), i + 1)))
+    n = F.size("words")
+    words = evaluate_once(words, ["number", "words", F.concat(ends, F.array(n + 1)).alias("ends")])
+    pieces = words.select("*", F.posexplode("ends").alias("i", "end"))
+    # Only the end of the piece before it shows where a piece begins, so that word belongs to it.
+    pieces = pieces.where((F.col("i") > 0) | (F.col("end") > n))
+    pieces = pieces.withColumn("begin", F.when(F.col("end") > n, n).otherwise(F.get("ends", F.greatest(F.col("i") - 1, F.lit(0))) - 1))
+    size = F.col("end") - F.col("begin")
+    own = F.when(F.col("end") > n, F.xxhash64("number", F.lit("end"))).otherwise(F.xxhash64(F.slice("words", F.col("begin") + 1, size)))
+    pieces = pieces.select(own.alias("hash"), _place(F.col("begin")), size.alias("size"))
+    once = pieces.groupBy("hash").agg(F.count("*").alias("n"), F.min("place").alias("place"), F.min("size").alias("size")).where("n = 1")
+    once = once.select(_number(), _begin(), "size")
+    before = F.lag("begin").over(Window.partitionBy("number").orderBy("begin"))
+    last = F.least(F.col("begin"), F.col("begin") + F.col("size") - PASSAGE_WORDS - 1)
+    ranges = once.select("number", F.coalesce(before + 1, F.lit(0)).alias("first"), last.alias("last")).where("first <= last")
+    return ranges.groupBy("number").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+
+
+def _repeated_passages(texts: DataFrame) -> DataFrame:
+    """``number, begin, end`` in words of the parts that consist of passages that occur earlier too."""
+    ranges = broadcast_checked(stored(_open_ranges(texts), "open-ranges"))
+    words = evaluate_once(texts.join(ranges, "number"), ["number", "ranges", _bare_words(F.col("text")).alias("words")])
+    words = evaluate_once(words, ["number", "ranges", F.transform("words", lambda w: F.xxhash64(w)).alias("words")])
+    starts = words.select("number", "words", F.inline("ranges")).select("number", "words", F.explode(F.sequence("first", "last")).alias("start"))
+    passage = F.xxhash64(F.slice("words", F.col("start") + 1, PASSAGE_WORDS))
+    later = _later(starts.select(passage.alias("hash"), _place(F.col("start"))))
+    in_order = Window.partitionBy("number").orderBy("begin")
+    before, after = F.lag("begin").over(in_order), F.lead("begin").over(in_order)
+    apart = lambda a, b: F.coalesce(b - a > PASSAGE_WORDS, F.lit(True))
+    edges = later.select("number", "begin", apart(before, F.col("begin")).alias("opens"), apart(F.col("begin"), after).alias("closes"))
+    last = F.when(F.col("closes"), F.col("begin")).otherwise(F.lead("begin").over(in_order))
+    return edges.where("opens or closes").select("number", "begin", (last + PASSAGE_WORDS).alias("end"), "opens").where("opens").drop("opens")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -196,32 +191,36 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Documents without an id come after all others.
     """
     rows = _identified(documents)
-    bare = F.array_remove(F.split(F.ltrim("text", F.lit(SPACE)), r"\s+", -1), "")
-    numbered = rows.select("key", "text").join(broadcast_checked(_numbered(rows)), "key")
-    split = evaluate_once(numbered, ["key", "number", _words(F.col("text")).alias("spaced"), F.transform(bare, lambda w: F.xxhash64(w)).alias("words")])
-    split = evaluate_once(split, ["key", "number", "spaced", "words", _line_ends(F.col("spaced")).alias("breaks")])
-    ends = F.array_distinct(F.concat("breaks", F.array(F.size("words"))))
-    split = evaluate_once(split, ["key", "number", "spaced", "words", (F.size("breaks") + 1).alias("n_lines"), ends.alias("ends")])
-
-    def long_line(end: Column, i: Column) -> Column:
-        begin = F.when(i > 0, F.get("ends", F.greatest(i - 1, F.lit(0)))).otherwise(0)
-        is_long = F.length(F.array_join(_part(F.col("spaced"), begin, end), "")) >= LONG_LINE
-        return F.when(is_long, F.struct(begin.alias("begin"), end.alias("end")))
-
-    runs = _line_runs(F.col("ends"), F.size("words"), F.transform("ends", long_line))
-    hashed = stored(evaluate_once(split, ["key", "number", "words", "n_lines", "ends", runs.alias("runs")]), "word-hashes")
-    run = lambda r: F.struct(F.xxhash64(_part(F.col("words"), r["begin"], r["end"])).alias("hash"), _place(r["begin"]).alias("place"), (r["end"] - r["begin"]).alias("size"))
-    line_runs = stored(hashed.select(F.inline(F.transform("runs", run))), "line-runs")
-    ranges = _joined(_later(line_runs).union(_repeated_passages(hashed)))
-
-    line_of = lambda word: F.size(F.filter("ends", lambda e: e <= word))
-    touched = F.array_distinct(F.flatten(F.transform("ranges", lambda r: F.sequence(line_of(r["begin"]), line_of(r["end"] - 1)))))
-    lines = hashed.select("key", "number", "n_lines", "ends").join(ranges, "number", "left")
-    lines = lines.select("key", F.col("n_lines").cast("long").alias("n_lines"), F.when(F.col("ranges").isNotNull(), F.size(touched)).otherwise(0).cast("long").alias("n_removed"), "ranges")
-    found = rows.join(lines, "key")
-    found = evaluate_once(found, [*found.columns, F.when(F.col("ranges").isNotNull(), _words(F.col("text"))).alias("spaced")])
-    gaps = F.transform(
-        F.concat("ranges", F.array(F.struct(F.size("spaced").alias("begin"), F.size("spaced").alias("end")))),
-        lambda r, i: F.array_join(_part(F.col("spaced"), F.when(i > 0, F.get("ranges", F.greatest(i - 1, F.lit(0)))["end"]).otherwise(0), r["begin"]), ""),
+    rows = rows.join(broadcast_checked(_numbered(rows)), "key")
+    rows = rows.withColumn("is_copy", F.when(F.col("is_copy"), F.size(_bare_words(F.col("text"))) >= PASSAGE_WORDS).otherwise(False))
+    # A copy of an earlier text goes as a whole and tells nothing new about others.
+    texts = rows.where("not is_copy").select("number", "text")
+    passages = _repeated_passages(texts).withColumn("in_lines", F.lit(False))
+    repeats = passages.union(_repeated_lines(texts).withColumn("in_lines", F.lit(True)))
+    repeats = stored(repeats.groupBy("number").agg(F.collect_list(F.struct("begin", "end", "in_lines")).alias("repeats")), "repeats")
+
+    left = F.ltrim("text", F.lit(SPACE))
+    n_lines = F.regexp_count(left, F.lit(rf"({LINE_END})(?=\S|\z)")) + 1
+    found = rows.join(broadcast_checked(repeats), "number", "left")
+    kept = ["doc_id", "text", "document", "is_copy", "repeats"]
+    spaced = F.when(F.col("repeats").isNotNull(), _words(F.col("text")))
+    found = evaluate_once(found, [*kept, n_lines.alias("n_lines"), spaced.alias("spaced")])
+    n = F.size("spaced")
+    ends = F.array_distinct(F.concat(_line_ends(F.col("spaced")), F.array(n)))
+    found = evaluate_once(found, [*kept, "n_lines", "spaced", ends.alias("ends")])
+    line_begin = lambda i: F.when(i > 0, F.get("ends", F.greatest(i - 1, F.lit(0)))).otherwise(0)
+    begin = lambda r: F.when(r["in_lines"], line_begin(r["begin"])).otherwise(r["begin"])
+    end = lambda r: F.when(r["in_lines"], F.get("ends", r["end"] - 1)).otherwise(r["end"])
+    gone = F.array_distinct(F.flatten(F.transform("repeats", lambda r: F.sequence(begin(r), end(r) - 1))))
+    line_of = F.flatten(F.transform("ends", lambda e, i: F.array_repeat(i, e - line_begin(i))))
+    found = evaluate_once(found, [*kept, "n_lines", "spaced", gone.alias("gone"), line_of.alias("line_of")])
+    rest = F.transform(F.array_except(F.sequence(F.lit(0), n - 1), "gone"), lambda i: F.get("spaced", i))
+    touched = F.size(F.array_distinct(F.transform("gone", lambda i: F.get("line_of", i))))
+    all_lines = F.col("n_lines") - F.when(left.rlike(rf"({LINE_END})\z"), 1).otherwise(0)
+    return found.select(
+        "doc_id",
+        F.when(F.col("is_copy"), "").when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(rest, "")).alias("text"),
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.when(F.col("is_copy"), all_lines).when(F.col("repeats").isNull(), 0).otherwise(touched).cast("long").alias("n_removed"),
+        "document",
     )
-    return found.select("doc_id", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(gaps, "")).alias("text"), "n_lines", "n_removed", "document")

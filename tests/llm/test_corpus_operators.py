@@ -193,6 +193,27 @@ def test_passages_of_fifty_words_go_wherever_they_begin(spark):
     assert [(r.text, r.n_removed) for r in found] == [(f"One {passage} two.", 0), ("Three four.", 2)]
 
 
+def test_passages_go_whatever_stands_around_them(spark):
+    """The words before and after a passage may end a sentence in one text and not in another."""
+    rng = random.Random(3)
+    passage = ", ".join(prose(rng, 10) for _ in range(5))
+    texts = [f"{a} {passage} {b}" for a in ("one", "two.", "") for b in ("three", "four.", "")] + [passage.replace(" ", "\n  ")]
+    found = {r.doc_id: r.text for r in without_repeated_lines(table(spark, texts)).collect()}
+    assert [found[i].split() for i in range(len(texts))] == [t.split() for t in scanned(texts)]
+    assert found[len(texts) - 1] == ""
+
+
+def test_repeated_lines_keep_little_on_disk(spark):
+    """Texts without repeats leave less on disk than they take up themselves."""
+    rng = random.Random(5)
+    texts = [". ".join(prose(rng, 9, 10**6) for _ in range(60)) for _ in range(300)]
+    folder = spark.conf.get("spark.checkpoint.dir")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    at_first = size()
+    assert without_repeated_lines(table(spark, texts)).where("n_removed > 0").count() == 0
+    assert size() - at_first < sum(map(len, texts)) / 4
+
+
 def test_repeated_rows_and_rows_without_id_keep_a_copy(spark):
     rng = random.Random(6)
     first, second, third = (". ".join(prose(rng, 20) for _ in range(5)) for _ in range(3))
