@@ -126,8 +126,19 @@ def _later(runs: DataFrame) -> DataFrame:
     return runs.join(first.hint("shuffle_hash"), "hash").where("place > first").select(_number(), _begin())
 
 
+def _joined(runs: DataFrame) -> DataFrame:
+    """``number, begin, end`` of ``runs`` with those that touch or overlap made one."""
+    in_order = Window.partitionBy("number").orderBy("begin", "end")
+    runs = runs.withColumn("reached", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    opens = F.coalesce(F.col("begin") > F.lag("reached").over(in_order), F.lit(True))
+    closes = F.coalesce(F.lead("begin").over(in_order) > F.col("reached"), F.lit(True))
+    edges = runs.withColumns({"opens": opens, "closes": closes}).where("opens or closes")
+    last = F.when(F.col("closes"), F.col("reached")).otherwise(F.lead("reached").over(in_order))
+    return edges.select("number", "begin", last.alias("end"), "opens").where("opens").drop("opens")
+
+
 def _repeated_lines(texts: DataFrame) -> DataFrame:
-    """``number, begin, end`` in lines of the runs of lines that occur earlier too; they may overlap."""
+    """``number, begin, end`` in lines of the parts that consist of runs of lines that occur earlier too."""
     lines = F.split(F.ltrim("text", F.lit(SPACE)), rf"(?<=\s)(?<={LINE_END})(?=\S)", -1)
     lines = evaluate_once(texts, ["number", lines.alias("lines")]).select("*", F.posexplode("lines").alias("i", "line"))
     runs = lines.select("*", F.explode(F.array(F.lit(1), F.lit(WINDOW))).alias("size"))
@@ -137,7 +148,7 @@ def _repeated_lines(texts: DataFrame) -> DataFrame:
     # The lowest bit of a place tells a long line from a run of several.
     later = _later(runs.select(F.xxhash64(words).alias("hash"), _place(2 * F.col("i") + F.when(F.col("size") == 1, 0).otherwise(1))))
     begin = F.shiftright("begin", 1)
-    return later.select("number", begin.alias("begin"), (begin + F.when(F.col("begin") % 2 == 0, 1).otherwise(WINDOW)).alias("end"))
+    return _joined(later.select("number", begin.alias("begin"), (begin + F.when(F.col("begin") % 2 == 0, 1).otherwise(WINDOW)).alias("end")))
 
 
 def _open_ranges(texts: DataFrame) -> DataFrame:
@@ -173,12 +184,7 @@ def _repeated_passages(texts: DataFrame) -> DataFrame:
     starts = words.select("number", "words", F.inline("ranges")).select("number", "words", F.explode(F.sequence("first", "last")).alias("start"))
     passage = F.xxhash64(F.slice("words", F.col("start") + 1, PASSAGE_WORDS))
     later = _later(starts.select(passage.alias("hash"), _place(F.col("start"))))
-    in_order = Window.partitionBy("number").orderBy("begin")
-    before, after = F.lag("begin").over(in_order), F.lead("begin").over(in_order)
-    apart = lambda a, b: F.coalesce(b - a > PASSAGE_WORDS, F.lit(True))
-    edges = later.select("number", "begin", apart(before, F.col("begin")).alias("opens"), apart(F.col("begin"), after).alias("closes"))
-    last = F.when(F.col("closes"), F.col("begin")).otherwise(F.lead("begin").over(in_order))
-    return edges.where("opens or closes").select("number", "begin", (last + PASSAGE_WORDS).alias("end"), "opens").where("opens").drop("opens")
+    return _joined(later.select("number", "begin", (F.col("begin") + PASSAGE_WORDS).alias("end")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -195,23 +201,26 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     rows = rows.withColumn("is_copy", F.when(F.col("is_copy"), F.size(_bare_words(F.col("text"))) >= PASSAGE_WORDS).otherwise(False))
     # A copy of an earlier text goes as a whole and tells nothing new about others.
     texts = rows.where("not is_copy").select("number", "text")
-    passages = _repeated_passages(texts).withColumn("in_lines", F.lit(False))
-    repeats = passages.union(_repeated_lines(texts).withColumn("in_lines", F.lit(True)))
-    repeats = stored(repeats.groupBy("number").agg(F.collect_list(F.struct("begin", "end", "in_lines")).alias("repeats")), "repeats")
+    repeats = _repeated_passages(texts).withColumn("in_lines", F.lit(False)).union(_repeated_lines(texts).withColumn("in_lines", F.lit(True)))
+    # Begin and end share a number, as one row for each text with repeats may be broadcast.
+    both = F.shiftleft(F.col("begin").cast("long"), 32) + F.col("end")
+    parts = [F.collect_list(F.when(F.col("in_lines") == in_lines, both)).alias(name) for name, in_lines in (("passages", False), ("line_runs", True))]
+    repeats = broadcast_checked(stored(repeats.groupBy("number").agg(*parts), "repeats"))
 
     left = F.ltrim("text", F.lit(SPACE))
     n_lines = F.regexp_count(left, F.lit(rf"({LINE_END})(?=\S|\z)")) + 1
-    found = rows.join(broadcast_checked(repeats), "number", "left")
-    kept = ["doc_id", "text", "document", "is_copy", "repeats"]
-    spaced = F.when(F.col("repeats").isNotNull(), _words(F.col("text")))
+    found = rows.join(repeats, "number", "left")
+    kept = ["doc_id", "text", "document", "is_copy", "passages", "line_runs"]
+    spaced = F.when(F.col("passages").isNotNull(), _words(F.col("text")))
     found = evaluate_once(found, [*kept, n_lines.alias("n_lines"), spaced.alias("spaced")])
     n = F.size("spaced")
     ends = F.array_distinct(F.concat(_line_ends(F.col("spaced")), F.array(n)))
     found = evaluate_once(found, [*kept, "n_lines", "spaced", ends.alias("ends")])
     line_begin = lambda i: F.when(i > 0, F.get("ends", F.greatest(i - 1, F.lit(0)))).otherwise(0)
-    begin = lambda r: F.when(r["in_lines"], line_begin(r["begin"])).otherwise(r["begin"])
-    end = lambda r: F.when(r["in_lines"], F.get("ends", r["end"] - 1)).otherwise(r["end"])
-    gone = F.array_distinct(F.flatten(F.transform("repeats", lambda r: F.sequence(begin(r), end(r) - 1))))
+    begin, end = lambda r: F.shiftright(r, 32).cast("int"), lambda r: r.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    in_passages = F.transform("passages", lambda r: F.sequence(begin(r), end(r) - 1))
+    in_line_runs = F.transform("line_runs", lambda r: F.sequence(line_begin(begin(r)), F.get("ends", end(r) - 1) - 1))
+    gone = F.array_distinct(F.flatten(F.concat(in_passages, in_line_runs)))
     line_of = F.flatten(F.transform("ends", lambda e, i: F.array_repeat(i, e - line_begin(i))))
     found = evaluate_once(found, [*kept, "n_lines", "spaced", gone.alias("gone"), line_of.alias("line_of")])
     rest = F.transform(F.array_except(F.sequence(F.lit(0), n - 1), "gone"), lambda i: F.get("spaced", i))
@@ -219,8 +228,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     all_lines = F.col("n_lines") - F.when(left.rlike(rf"({LINE_END})\z"), 1).otherwise(0)
     return found.select(
         "doc_id",
-        F.when(F.col("is_copy"), "").when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(rest, "")).alias("text"),
+        F.when(F.col("is_copy"), "").when(F.col("passages").isNull(), F.col("text")).otherwise(F.array_join(rest, "")).alias("text"),
         F.col("n_lines").cast("long").alias("n_lines"),
-        F.when(F.col("is_copy"), all_lines).when(F.col("repeats").isNull(), 0).otherwise(touched).cast("long").alias("n_removed"),
+        F.when(F.col("is_copy"), all_lines).when(F.col("passages").isNull(), 0).otherwise(touched).cast("long").alias("n_removed"),
         "document",
     )
