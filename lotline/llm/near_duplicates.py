@@ -16,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,6 +27,9 @@ from lotline.operators.joins import broadcast_checked
 
 SKETCH_SIZE = 64
 
+# Places of the parities that rule out unlike pairs before their sets are compared.
+PARITY_BITS = 512
+
 # Chance that a pair right at the threshold shares fewer sketch values than assumed.
 MISS_CHANCE = 1e-8
 
@@ -69,15 +72,30 @@ def sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     return whole_texts(documents).mapInArrow(run, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``PARITY_BITS`` places, as 64-bit values.
+
+    Shingles that two sets share cancel out, so the places at which the sets differ are no
+    more than the shingles that only one of them has.
+    """
+    odd = np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def full_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and its whole shingle set as hashes."""
+    """``doc_id``, its whole shingle set as hashes, and their :func:`parities`."""
 
     def run(batches):
         for batch in batches:
             sets = [_sorted_set(text, shingle_words) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _arrays(sets)], ["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _arrays(sets), _arrays([parities(s) for s in sets])], ["doc_id", "shingles", "parities"])
+
+    return whole_texts(documents).mapInArrow(run, "doc_id long, shingles array<long>, parities array<long>")
+
 
-    return whole_texts(documents).mapInArrow(run, "doc_id long, shingles array<long>")
+def _least_apart(one: str, other: str) -> Column:
+    """A lower bound for the shingles that only one of two sets has, from their parities."""
+    return sum(F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(PARITY_BITS // 64))
 
 
 def postings(sets: DataFrame, percent: int) -> DataFrame:
@@ -118,8 +136,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int)
         .select("a", "b")
     )
     return (
-        near.join(full.toDF("a", "set_a"), "a")
-        .join(full.toDF("b", "set_b"), "b")
+        near.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .withColumn("both", F.size(F.array_intersect("set_a", "set_b")))
         .where(F.col("both") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("both")) * percent)
         .select("a", "b")
@@ -145,8 +163,8 @@ def pairs_apart(spokes: DataFrame, groups: DataFrame, full: DataFrame, percent:
     half = F.ceil((n_apart + alike * (n - F.size("hub_set"))) / 2 - slack)
     apart = (
         spokes.join(still_open, "hub", "left_semi")
-        .join(full.toDF("hub", "hub_set"), "hub")
-        .join(full.toDF("doc_id", "own_set"), "doc_id")
+        .join(full.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
+        .join(full.select("doc_id", F.col("shingles").alias("own_set")), "doc_id")
         .withColumn("n", F.size("own_set"))
         .withColumn("apart", F.array_union(F.array_except("own_set", "hub_set"), F.array_except("hub_set", "own_set")))
         .select(
@@ -164,12 +182,15 @@ def pairs_apart(spokes: DataFrame, groups: DataFrame, full: DataFrame, percent:
     by_doc = Window.partitionBy("hub", "doc_id")
     place = F.col("n_apart") - F.count("*").over(by_doc) + F.row_number().over(by_doc.orderBy("n_docs", "value"))
     lists = apart.join(shared, "value").withColumn("place", place).withColumn("first", F.col("place") <= F.col("few"))
-    lists = stored(lists.where("first or far and place <= many").select("value", "doc_id", "component", "n", "n_apart", "far", "first"), "difference-lists")
+    lists = lists.where("first or far and place <= many").select("value", "doc_id", "component", "n", "n_apart", "far", "first")
+    lists = stored(lists.join(full.select("doc_id", "parities"), "doc_id"), "difference-lists")
     x, y = lists.where("far").alias("x"), lists.where("first").alias("y")
+    most = alike * (F.col("x.n") + F.col("y.n")) + slack
     return (
         x.join(y, "value")
         .where("x.component <> y.component and (not y.far or x.first and x.doc_id < y.doc_id)")
-        .where(F.greatest(F.abs(F.col("x.n") - F.col("y.n")), F.abs(F.col("x.n_apart") - F.col("y.n_apart"))) <= alike * (F.col("x.n") + F.col("y.n")) + slack)
+        .where(F.greatest(F.abs(F.col("x.n") - F.col("y.n")), F.abs(F.col("x.n_apart") - F.col("y.n_apart"))) <= most)
+        .where(_least_apart("x.parities", "y.parities") <= most)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
 

@@ -13,7 +13,7 @@ import corpus_pipeline
 from lotline.llm.fingerprints import edited_fingerprints, fingerprint, likeness
 from lotline.llm.line_runs import without_repeated_lines
 from lotline.llm.mixture import mixed_sources, sampling_rates
-from lotline.llm.near_duplicates import near_duplicates
+from lotline.llm.near_duplicates import near_duplicates, pairs_apart
 from lotline.llm.personal_data import personal_data
 from lotline.llm.pieces import encode_batch, encoded, load_vocabulary
 from lotline.llm.repeated_strings import repeated_strings
@@ -87,6 +87,22 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_unlike_copies_of_one_text_are_not_paired_up(spark, monkeypatch):
+    # Words made up for the test. So many are changed in each copy that hardly any two are alike.
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{rng.randrange(9)}" if rng.random() < 0.06 else w for w in words) for _ in range(80)]
+    proposed = []
+
+    def recorded(*args):
+        proposed.append(pairs_apart(*args))
+        return proposed[-1]
+
+    monkeypatch.setattr("lotline.llm.near_duplicates.pairs_apart", recorded)
+    near_duplicates(table(spark, texts), shingle_words=3, percent=85).collect()
+    assert proposed[0].count() < 20
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     rng = random.Random(7)
     text, other = prose(rng, 100), prose(rng, 100)
