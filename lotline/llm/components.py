@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.storage import stored
+from lotline.llm.storage import stored, together
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
@@ -20,11 +20,14 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
         around = around.where("b < a")
     least = around.groupBy("a").agg(F.min("b").alias("least"))
     least = least.select("a", F.least("a", "least").alias("least"))
-    moved = around.join(least, "a")
+    # For a broadcast, Spark's driver would build a table in its own memory in every round.
+    moved = around.join(least.hint("merge"), "a")
     if larger:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b")))
+        # The node itself comes along with its smallest neighbour.
+        own = F.when(F.col("b") == F.col("least"), F.struct("a", F.col("least").alias("b")))
+        moved = moved.select(F.inline(F.array_compact(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")), own))))
     return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -46,4 +49,4 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         state = now
-        links = stored(_star(_star(links, larger=True), larger=False), "links")
+        links = stored(_star(_star(together(links, now[0]), larger=True), larger=False), "links")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lotline.llm.storage import stored
+from lotline.llm.storage import stored, together
 from lotline.operators.joins import broadcast_checked
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -76,6 +76,8 @@ def sampling_rates(documents: DataFrame, topic: Column, flattening: dict = FLATT
     n_words = F.regexp_count(F.coalesce(F.col("document.text"), F.lit("")), F.lit(r"\S+"))
     cells = _labelled(documents, topic).groupBy("cell").agg(F.sum(n_words.cast("double")).alias("n_words"), F.count("*").alias("n_docs"))
     cells = stored(cells.select("cell.*", "n_words", "n_docs"), "cells")
+    n_cells = cells.count()
+    cells = together(cells, n_cells)
     filled = cells.where("n_words > 0").withColumn("wanted", F.col("n_words"))
     for dimension in DIMENSIONS:
         shares = cells.groupBy(dimension).agg(F.sum("n_words").alias("own")).where("own > 0")
@@ -87,7 +89,7 @@ def sampling_rates(documents: DataFrame, topic: Column, flattening: dict = FLATT
         for dimension in DIMENSIONS * PASSES_A_STEP:
             at_hand = F.sum("wanted").over(Window.partitionBy(dimension))
             filled = filled.withColumn("wanted", F.col("wanted") * F.col(f"target_{dimension}") / at_hand)
-        filled = stored(filled, "raked")
+        filled = together(stored(filled, "raked"), n_cells)
     rate = F.least(F.lit(1.0), F.col("wanted") / F.col("n_words") * _scale(filled, taken))
     rates = filled.select(*DIMENSIONS, "wanted", rate.alias("rate"))
     return cells.join(rates, list(DIMENSIONS), "left").select(

@@ -69,3 +69,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark)}/lotline/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Rows up to which a table is kept in one partition.
+FEW_ROWS = 20_000
+
+
+def together(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df``, which has ``n_rows`` rows, in one partition when these are few, otherwise as it is.
+
+    Grouping and windows on such a table then need no shuffle. In a long series of them, each
+    shuffle would otherwise take a thread and a stage in Spark's driver.
+    """
+    return df.coalesce(1) if n_rows <= FEW_ROWS else df
