@@ -18,6 +18,7 @@ from lotline.llm.personal_data import personal_data
 from lotline.llm.pieces import encode_batch, encoded, load_vocabulary
 from lotline.llm.repeated_strings import repeated_strings
 from lotline.llm.repetition import repetition_rules
+from lotline.llm.storage import stored
 from lotline.llm.suffix_order import deep_shallow_order
 from lotline.llm.toxicity import toxicity
 from lotline.llm.weak_labels import pattern_posteriors, text_quality
@@ -265,6 +266,19 @@ def test_mixture_meets_its_targets(spark, texts):
         assert wanted[s] / sum(wanted.values()) == pytest.approx(flat[s] / sum(flat.values()), rel=1e-3)
 
 
+def test_raking_few_cells_needs_no_shuffle(spark, texts, monkeypatch):
+    plans = []
+
+    def recorded(df, purpose):
+        if purpose == "raked":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr("lotline.llm.mixture.stored", recorded)
+    sampling_rates(table(spark, texts), F.lit("a"))
+    assert len(plans) > 1 and not any("Exchange hashpartitioning" in plan for plan in plans[1:])
+
+
 def test_a_stray_row_hardly_changes_the_mixture(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 50), "en" if i % 3 else "de", f"s{i % 4 // 2}", None, "x", 1) for i in range(2000)]
