@@ -10,18 +10,20 @@ each position: the one that merging, in order of score, would not have crossed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lotline.llm.storage import whole_texts
 
 SPACE_MARK = "▁"
 
-# Distinct characters indexed at once, and rows whose results are held at once.
-BATCH_CHARS = 1 << 21
-BATCH_ROWS = 10_000
+# Characters of distinct words indexed at once, and characters of texts whose results are held at once.
+INDEX_CHARS = 1 << 19
+BATCH_CHARS = 1 << 23
 
 NEVER = np.int64(1) << 40
 
@@ -67,8 +69,8 @@ class Vocabulary:
         table = np.zeros((len(self.ids), self.longest), np.int32)
         for row, piece in enumerate(self.ids):
             table[row, : len(piece)] = [ord(c) for c in piece]
-        self.codes, self.code_ids = table, np.array(list(self.ids.values()))
-        self.code_sizes = np.array([len(p) for p in self.ids])
+        self.codes, self.code_ids = table, np.array(list(self.ids.values()), np.int32)
+        self.code_sizes = np.array([len(p) for p in self.ids], np.int32)
 
     def merged(self, text: str) -> tuple[list[int], tuple | None]:
         """Pieces of a short text of known characters by plain merging, and the last merge."""
@@ -154,9 +156,9 @@ def _edges(codes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nd
             low = np.where(right, middle + 1, low)
         ranges.append(low)
     counts = ranges[1] - ranges[0]
-    owner = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(ranges[0], counts)
-    return suffixes[place], vocabulary.code_sizes[owner], vocabulary.code_ids[owner]
+    place = np.repeat((ranges[0] - np.cumsum(counts) + counts).astype(np.int32), counts)
+    place += np.arange(len(place), dtype=np.int32)
+    return suffixes.astype(np.int32)[place], np.repeat(vocabulary.code_sizes, counts), np.repeat(vocabulary.code_ids, counts)
 
 
 def _relaxed(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -168,12 +170,12 @@ def _relaxed(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.n
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
     sizes = np.array([len(w) for w in words])
     begins = np.cumsum(sizes + 1) - sizes - 1
-    within = np.arange(len(codes)) - np.repeat(begins, sizes + 1)
+    within = (np.arange(len(codes)) - np.repeat(begins, sizes + 1)).astype(np.int32)
     start, size, piece = _edges(codes, vocabulary)
     known = np.zeros(len(codes), bool)
     known[start[size == 1]] = True
-    lone = np.flatnonzero(~known & (within < np.repeat(sizes, sizes + 1)))
-    start, size, piece = np.concatenate([start, lone]), np.concatenate([size, np.ones(len(lone), np.int64)]), np.concatenate([piece, np.full(len(lone), vocabulary.unknown)])
+    lone = np.flatnonzero(~known & (within < np.repeat(sizes, sizes + 1))).astype(np.int32)
+    start, size, piece = np.concatenate([start, lone]), np.concatenate([size, np.ones_like(lone)]), np.concatenate([piece, np.full_like(lone, vocabulary.unknown)])
     end = within[start] + size
     order = np.argsort(end.astype(np.min_scalar_type(end.max(initial=0))), kind="stable")
     start, size, piece, end = start[order], size[order], piece[order], end[order]
@@ -218,12 +220,11 @@ def encode_batch(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     the space before it, is encoded once for the whole batch.
     """
     known: dict[str, int] = {}
-    used, counts = [], []
+    used = []
     word = re.compile(f"\n|{SPACE_MARK}*[^{SPACE_MARK}\n\0]+|{SPACE_MARK}+|\0")
     for text in texts:
         found = word.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
-        used.append(np.fromiter((known.setdefault(w, len(known)) for w in found), np.int64, len(found)))
-        counts.append(len(found))
+        used.append(np.fromiter((known.setdefault(w, len(known)) for w in found), np.int32, len(found)))
     bases, runs = [], []
     for w in known:
         rest = w.lstrip(SPACE_MARK)
@@ -232,10 +233,10 @@ def encode_batch(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     parts, begin, total = [], 0, 0
     for i, base in enumerate(bases):
         total += len(base) + 1
-        if total >= BATCH_CHARS or i + 1 == len(bases):
+        if total >= INDEX_CHARS or i + 1 == len(bases):
             parts.append(_relaxed(bases[begin : i + 1], vocabulary))
             begin, total = i + 1, 0
-    flat = np.concatenate([np.empty(0, np.int64), *(p for p, _ in parts)])
+    flat = np.concatenate([np.empty(0, np.int32), *(p.astype(np.int32) for p, _ in parts)])
     sizes = np.concatenate([np.empty(0, np.int64), *(n for _, n in parts)])
     offsets = np.cumsum(sizes) - sizes
     mark, extra, end = vocabulary.ids.get(SPACE_MARK, vocabulary.unknown), [flat], len(flat)
@@ -253,12 +254,12 @@ def encode_batch(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
         extra.append(own)
         offsets[i], sizes[i] = end, len(own)
         end += len(own)
-    flat = np.concatenate(extra)
-    used = np.concatenate([np.empty(0, np.int64), *used])
-    n = sizes[used] if len(used) else used
-    ends = np.concatenate([[0], np.cumsum(n)])
-    ids = flat[np.arange(ends[-1]) - np.repeat(ends[:-1], n) + np.repeat(offsets[used] if len(used) else used, n)]
-    return ids.astype(np.int32), ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+    flat = np.concatenate(extra).astype(np.int32)
+    ids = []
+    for words in used:
+        n = sizes[words]
+        ids.append(flat[np.arange(n.sum()) + np.repeat(offsets[words] - np.cumsum(n) + n, n)])
+    return np.concatenate([np.empty(0, np.int32), *ids]), np.cumsum([0, *map(len, ids)])
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
@@ -267,6 +268,17 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join([raw[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
+def _runs(texts: pa.StringArray) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of runs of texts with about ``BATCH_CHARS`` characters."""
+    ends = np.cumsum(pc.utf8_length(texts).to_numpy())
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(int(np.searchsorted(ends, before + BATCH_CHARS, "right")), first + 1)
+        yield first, last - first
+        first = last
+
+
 def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``pieces`` (piece ids) and ``restored`` (whether they decode to the text).
 
@@ -276,7 +288,7 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS)):
+            for part in (batch.slice(*rows) for rows in _runs(batch.column("text"))):
                 texts = part.column("text").to_pylist()
                 ids, offsets = encode_batch(texts, vocabulary)
                 restored = [decode(ids[a:b].tolist(), vocabulary) == t for t, a, b in zip(texts, offsets, offsets[1:])]

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lotline.llm import pieces
 from lotline.llm.fingerprints import edited_fingerprints, fingerprint, likeness
 from lotline.llm.line_runs import without_repeated_lines
 from lotline.llm.mixture import mixed_sources, sampling_rates
@@ -302,6 +304,18 @@ def test_pieces_equal_the_library_and_decode(spark, texts):
     assert encoded(table(spark, odd), vocabulary).where("not restored").count() == 0
 
 
+def test_few_characters_are_encoded_at_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(pieces, "encode_batch", lambda texts, vocabulary: sizes.append(sum(map(len, texts))) or (np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)))
+    monkeypatch.setattr(pieces, "decode", lambda ids, vocabulary: "")
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda df, run, schema: run)
+    texts = ["é" * (pieces.BATCH_CHARS // 4)] * 10 + ["", "a" * (pieces.BATCH_CHARS + 1), "b"]
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    found = encoded(table(spark, ["a"]), None)([rows])
+    assert [i for part in found for i in part.column("doc_id").to_pylist()] == list(range(len(texts)))
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) == pieces.BATCH_CHARS + 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
     # "vile" and "nasty" stand for insults in these made-up texts.
