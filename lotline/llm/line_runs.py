@@ -34,22 +34,24 @@ LINE_END = r"\n|[.!?] "
 
 SPACE = " \t\n\x0b\f\r"
 
+# The last character of the white space between two lines.
+LINE_BREAK = rf"[\n ](?<={LINE_END})"
+
 
 def _words(text: Column) -> Column:
     """The words of a text, each with the white space after it."""
     return F.split(F.ltrim(text, F.lit(SPACE)), r"(?<=\s)(?=\S)", -1)
 
 
-def _spaces_only(text: Column) -> Column:
-    """A text with spaces in place of all other white space."""
-    for space in SPACE[1:]:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return text
-
-
 def _bare_words(text: Column) -> Column:
     """The words of a text without white space."""
-    return F.array_remove(F.split(_spaces_only(text), " ", -1), "")
+    return F.array_remove(F.split(text, r"\s+", -1), "")
+
+
+def _single_spaced(line: Column) -> Column:
+    """A line that begins with a word, with one space between its words and none after them."""
+    line = F.rtrim(line, F.lit(SPACE))
+    return F.when(line.rlike(r"[\t-\r]|  "), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
 
 
 def _line_ends(words: Column) -> Column:
@@ -140,13 +142,13 @@ def _joined(runs: DataFrame) -> DataFrame:
 def _repeated_lines(texts: DataFrame) -> DataFrame:
     """``number, begin, end`` in lines of the parts that consist of runs of lines that occur earlier too."""
     lines = F.split(F.ltrim("text", F.lit(SPACE)), rf"(?<=\s)(?<={LINE_END})(?=\S)", -1)
-    lines = evaluate_once(texts, ["number", lines.alias("lines")]).select("*", F.posexplode("lines").alias("i", "line"))
+    lines = evaluate_once(texts, ["number", lines.alias("lines")])
+    lines = evaluate_once(lines, ["number", "lines", F.transform("lines", _single_spaced).alias("bare")]).select("*", F.posexplode("lines").alias("i", "line"))
     runs = lines.select("*", F.explode(F.array(F.lit(1), F.lit(WINDOW))).alias("size"))
     runs = runs.where(F.when(F.col("size") == 1, F.length("line") >= LONG_LINE).otherwise(F.col("i") + WINDOW <= F.size("lines")))
-    runs = runs.select("number", "i", "size", _spaces_only(F.array_join(F.slice("lines", F.col("i") + 1, F.col("size")), "")).alias("run"))
-    words = F.trim(F.when(F.col("run").contains("  "), F.regexp_replace("run", " +", " ")).otherwise(F.col("run")))
+    run = F.array_join(F.slice("bare", F.col("i") + 1, F.col("size")), " ")
     # The lowest bit of a place tells a long line from a run of several.
-    later = _later(runs.select(F.xxhash64(words).alias("hash"), _place(2 * F.col("i") + F.when(F.col("size") == 1, 0).otherwise(1))))
+    later = _later(runs.select(F.xxhash64(run).alias("hash"), _place(2 * F.col("i") + F.when(F.col("size") == 1, 0).otherwise(1))))
     begin = F.shiftright("begin", 1)
     return _joined(later.select("number", begin.alias("begin"), (begin + F.when(F.col("begin") % 2 == 0, 1).otherwise(WINDOW)).alias("end")))
 
@@ -208,7 +210,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     repeats = broadcast_checked(stored(repeats.groupBy("number").agg(*parts), "repeats"))
 
     left = F.ltrim("text", F.lit(SPACE))
-    n_lines = F.regexp_count(left, F.lit(rf"({LINE_END})(?=\S|\z)")) + 1
+    n_lines = F.regexp_count(left, F.lit(rf"{LINE_BREAK}(?=\S|\z)")) + 1
     found = rows.join(repeats, "number", "left")
     kept = ["doc_id", "text", "document", "is_copy", "passages", "line_runs"]
     spaced = F.when(F.col("passages").isNotNull(), _words(F.col("text")))
@@ -225,7 +227,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     found = evaluate_once(found, [*kept, "n_lines", "spaced", gone.alias("gone"), line_of.alias("line_of")])
     rest = F.transform(F.array_except(F.sequence(F.lit(0), n - 1), "gone"), lambda i: F.get("spaced", i))
     touched = F.size(F.array_distinct(F.transform("gone", lambda i: F.get("line_of", i))))
-    all_lines = F.col("n_lines") - F.when(left.rlike(rf"({LINE_END})\z"), 1).otherwise(0)
+    all_lines = F.col("n_lines") - F.when(left.rlike(rf"{LINE_BREAK}\z"), 1).otherwise(0)
     return found.select(
         "doc_id",
         F.when(F.col("is_copy"), "").when(F.col("passages").isNull(), F.col("text")).otherwise(F.array_join(rest, "")).alias("text"),

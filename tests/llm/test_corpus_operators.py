@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lotline.llm import pieces
+from lotline.llm import line_runs, pieces
 from lotline.llm.fingerprints import edited_fingerprints, fingerprint, likeness
 from lotline.llm.line_runs import without_repeated_lines
 from lotline.llm.mixture import mixed_sources, sampling_rates
@@ -222,6 +222,12 @@ def test_passages_go_whatever_stands_around_them(spark):
     assert found[len(texts) - 1] == ""
 
 
+def test_white_space_is_settled_once_for_each_line(spark):
+    plan = line_runs._repeated_lines(spark.createDataFrame([(1, "a")], "number long, text string"))._jdf.queryExecution().optimizedPlan().toString()
+    runs, _, lines = plan.partition("Generate posexplode")
+    assert "replace(" in lines and "replace(" not in runs
+
+
 def test_repeated_lines_keep_little_on_disk(spark):
     """Texts without repeats leave less on disk than they take up themselves."""
     rng = random.Random(5)
