retried_load: stage only the listings that a store takes

Symptom: a load writes and rereads listings under the price floor, which no store takes; retried_load loads four times.
Evidence: over 0.06 GB each staged copy held 2,320,848 texts, of which the stores take 838,911; 35.8 million rows were read in all.
Fix: cheap listings are dropped once they are classified, before the staged copy is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1987 -> 1598 s, shuffle 5.71 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.56 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 772 -> 487 MB; at 6 GB of input CPU 9705 -> 6519 s, shuffle 34.27 -> 34.27 GB, spill 0.00 -> 0.00 GB, read 33.55 -> 33.49 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1909 -> 1488 s, shuffle 5.71 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 5.56 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 487 MB.

@@ -18,7 +18,7 @@ from lotline import listing as L
 from lotline.functions import contains_marker
 from lotline.operators.joins import broadcast_checked
 from lotline.operators.lines import drop_header_lines
-from lotline.operators.lookup import bonus_lookup, bonus_side, classify_texts, sink_rows
+from lotline.operators.lookup import OUTCOME_CHEAP, bonus_lookup, bonus_side, classify_texts, sink_rows
 from lotline.operators.materialize import staged
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.uploads import utc_date
@@ -43,10 +43,11 @@ def load_runs(lines: DataFrame, bonuses: DataFrame, stores: dict[str, Store]) ->
     """
     texts = drop_header_lines(lines).groupBy("run_name", "value").agg(F.min("line_id").alias("first_line_id"))
     classified = classify_texts(parse_listing_text(texts), bonus_side(bonus_lookup(bonuses)))
-    with staged(classified, "run-texts", "outcome") as found:
+    # No store takes cheap listings, so they are not written to the staged copy either.
+    with staged(classified.where(F.col("outcome") != OUTCOME_CHEAP), "run-texts", "outcome") as found:
         rows = sink_rows(found, ["run_name"], ["first_line_id"], with_ids=True)
         check_required(rows["car_pricing"])
-        # One name for each run that is due.
+        # One name for each run that has rows to store.
         runs = [r.run_name for r in found.select("run_name").distinct().collect()]
         for name in STORES:
             stores[name].add(rows[name], runs)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from lotline.plans.per_file import accepted_lines, file_outcomes
 from lotline.queries.common import bonuses, events, lines
 from lotline.queries.loads import _later_bonuses
 from lotline.sources.stores import Store, file_stores
+from lotline.sources.tables import BONUS_SCHEMA
 from tests.compare import normalized
 
 
@@ -96,6 +98,33 @@ def test_retried_run_leaves_each_row_once(spark, small_dir, tmp_path, kind):
     assert 0 < partly["car_pricing"] < totals["first", "car_pricing"][0] and "invalid_cars" not in partly
 
 
+def test_cheap_listings_are_neither_staged_nor_stored(spark, tmp_path, monkeypatch):
+    # Made-up lines: each outcome, a repeated line, a missing text, and a run with cheap listings only.
+    rest = "2010,used,1.0,petrol,2000,red,manual"
+    texts = {
+        "mixed": [f"audi,a4,6999,{rest},front,D", *[f"audi,a4,7000,{rest},front,D"] * 2, f"audi,a4,7000,{rest},,D", f"audi,a4,7000,{rest},none,D", "audi,a4,1", None],
+        "cheap": [f"audi,a4,1,{rest},front,D"],
+    }
+    rows = [(run, i, text) for run, own in texts.items() for i, text in enumerate(own)]
+    landed = spark.createDataFrame(rows, "run_name string, line_id long, value string")
+    lookup = spark.createDataFrame([("1", "drive_unit", "front", 100)], BONUS_SCHEMA)
+    written, staged = [], loads.staged
+
+    @contextmanager
+    def watched(df, *args):
+        with staged(df, *args) as found:
+            written.extend(r.outcome for r in found.select("outcome").collect())
+            yield found
+
+    monkeypatch.setattr(loads, "staged", watched)
+    stores = file_stores(str(tmp_path), loads.STORES)
+    for names in (["mixed", "cheap"], ["cheap"]):
+        loads.load_runs(landed.where(F.col("run_name").isin(names)), lookup, stores)
+    assert sorted(written) == ["invalid", "loaded", "unmatched", "unparseable"]
+    totals = {(r.run_name, r.target): r.n_rows for r in loads.stored_totals(spark, stores).collect()}
+    assert totals == {("mixed", "valid_cars"): 2, ("mixed", "car_pricing"): 1, ("mixed", "invalid_cars"): 1}
+
+
 def test_store_takes_only_what_it_lacks_of_a_run(spark, tmp_path):
     store = file_stores(str(tmp_path), ["cars"])["cars"]
     rows = spark.range(20).select(F.lit("first").alias("run_name"), F.sha2(F.col("id").cast("string"), 256).alias("_id"), "id")
