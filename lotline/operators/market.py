monthly_price_index: shuffle only texts that can count, and once

Symptom: monthly_price_index writes 237 MB and reads 344 MB of shuffled data for 0.06 GB of input, and parses every text twice.
Evidence: all texts were shuffled for each file and again for each text, and the second shuffle was read and parsed once for the months and once for the segments.
Fix: lines under the price floor are dropped in the scan, the earliest time of a text is found without a step for each file, and months come from the segment totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 548 -> 286 s, shuffle 2.43 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 505 -> 172 MB; at 6 GB of input CPU 2356 -> 873 s, shuffle 14.70 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 319 MB; with hot keys, at 1 GB of input CPU 546 -> 267 s, shuffle 2.45 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 539 -> 172 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lotline import listing as L
+from lotline.functions import field_at, integer_field, split_fields
 from lotline.functions.numbers import whole_total
 from lotline.operators.joins import broadcast_checked
 from lotline.operators.lines import drop_header_lines
@@ -46,28 +47,39 @@ def monthly_price_index(lines: DataFrame, events: DataFrame) -> DataFrame:
     A listing counts in the UTC month in which it was first uploaded. ``price_change`` values the
     previous month's listings at this month's mean prices, over the segments that both have.
     """
-    times = broadcast_checked(upload_times(events).select("file_name", "first_upload"))
-    texts = drop_header_lines(lines).select("file_name", "value").distinct().join(times, "file_name")
-    texts = texts.groupBy("value").agg(F.min("first_upload").alias("first_upload"))
-    rows = filter_min_price(parse_listing_text(texts).where(F.col("reason").isNull()))
+    times = broadcast_checked(upload_times(events).select("file_name", "first_upload").where(F.col("first_upload").isNotNull()))
+    # The price alone rules out cheap listings before their texts are shuffled and parsed in full.
+    price = integer_field(field_at(split_fields(F.col("value")), L.LISTING_COLUMNS.index("price")))
+    priced = filter_min_price(drop_header_lines(lines).withColumn("price", price)).select("file_name", "value")
+    # The earliest time is the same however often a file repeats a line.
+    texts = priced.join(times, "file_name").groupBy("value").agg(F.min("first_upload").alias("first_upload"))
+    rows = parse_listing_text(texts).where(F.col("reason").isNull())
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("first_upload") / 86_400_000_000).cast("int"))
     segments = rows.groupBy(F.trunc(utc_day, "month").alias("month"), "make", "model", "year").agg(
         F.count(F.lit(1)).alias("n"), whole_total(F.col("price")).cast("double").alias("total")
     )
-    # One row for each month from here on where a window has no partition.
-    months = segments.select("month").distinct().withColumn("previous_month", F.lag("month").over(Window.orderBy("month")))
     over_time = Window.partitionBy("make", "model", "year").orderBy("month")
     before = F.lag(F.struct("month", "n", "total")).over(over_time)
-    followed = segments.withColumn("before", before).join(F.broadcast(months), "month")
-    both = F.col("before.month") == F.col("previous_month")
-    by_month = followed.groupBy("month").agg(
+    # One row for each month and the month in which its segments were seen last.
+    followed = segments.withColumn("before", before).groupBy("month", F.col("before.month").alias("last_month")).agg(
         F.sum("n").alias("n_listings"),
-        F.count_if(both).alias("n_segments"),
-        (F.sum(F.when(both, F.col("before.n") * F.col("total") / F.col("n"))) / F.sum(F.when(both, F.col("before.total")))).alias("price_change"),
+        F.count(F.lit(1)).alias("n_segments"),
+        (F.sum(F.col("before.n") * F.col("total") / F.col("n")) / F.sum("before.total")).alias("price_change"),
+    )
+    # One row for each month from here on, so the windows need no partition.
+    by_month = followed.groupBy("month").agg(
+        F.sum("n_listings").alias("n_listings"), F.max(F.struct("last_month", "n_segments", "price_change")).alias("latest")
+    )
+    both = F.col("latest.last_month") == F.lag("month").over(Window.orderBy("month"))
+    changes = by_month.select(
+        "month",
+        "n_listings",
+        F.when(both, F.col("latest.n_segments")).otherwise(0).alias("n_segments"),
+        F.when(both, F.col("latest.price_change")).alias("price_change"),
     )
     so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     index = F.lit(100.0) * F.product(F.coalesce("price_change", F.lit(1.0))).over(so_far)
-    return by_month.select("month", "n_listings", "n_segments", "price_change", index.alias("price_index"))
+    return changes.select("*", index.alias("price_index"))
 
 
 def suggested_drive_units(classified: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from lotline.operators.market import monthly_price_index, suggested_drive_units,
 from lotline.operators.parsing import parse_listing_text
 from lotline.operators.schemas import infer_file_schemas
 from lotline.plans.etl import etl_frames
+from lotline.queries import market
 from lotline.sources.tables import BONUS_SCHEMA
+from tests.test_plans import plan_text
 
 A4 = "audi,a4,10000,2010,used,1.0,petrol,2000,red,manual,front,D"
 A4_AGAIN = "audi,a4,10000,2010,used,1,petrol,2000,red,manual,front,D"
@@ -84,3 +86,31 @@ def test_each_file_has_its_own_columns(spark):
         ("y", 0, "km", None, 0, 0),
         ("z", 0, "n", "double", 2, 0), ("z", 1, "empty", None, 2, 2),
     ]
+
+
+def frame(spark, files):
+    rows = [(name, text) for name, texts in files for text in texts]
+    return spark.createDataFrame([(i, name, i, text) for i, (name, text) in enumerate(rows)], "line_id long, file_name string, line_no long, value string")
+
+
+def times(spark, *uploads):
+    at = [(name, day and dt.datetime(2026, *day, tzinfo=dt.timezone.utc)) for name, day in uploads]
+    return spark.createDataFrame(at, "name string, event_time timestamp")
+
+
+def test_price_index_over_months_without_common_segments(spark):
+    # Made-up files: the a4 is missing in February, the golf in March, and one file has no time.
+    golf = "vw,golf,8000,2010,used,1.0,petrol,2000,red,manual,front,C"
+    files = [("jan", [A4, A4, golf, None]), ("feb", [A4, golf + "1", golf + "2", golf.replace("8000", "6999")]), ("mar", [DEARER]), ("apr", [DEARER + "1", REAR, "vw,golf,9000"]), ("never", [REAR + "1"])]
+    uploads = times(spark, ("jan", (1, 5)), ("feb", (2, 5)), ("feb", (2, 1)), ("mar", (3, 5)), ("apr", (4, 5)), ("never", None), ("apr", None))
+    months = monthly_price_index(frame(spark, files), uploads).orderBy("month").collect()
+    assert [(r.month.month, r.n_listings, r.n_segments, r.price_change, r.price_index) for r in months] == [
+        (1, 2, 0, None, 100), (2, 2, 1, 1, 100), (3, 1, 0, None, 100), (4, 2, 1, 1, 100),
+    ]
+
+
+def test_price_index_reads_lines_once_and_drops_cheap_ones_before_a_shuffle(spark, small_dir):
+    text = plan_text(market.monthly_price_index(spark, small_dir))
+    assert text.count("listing_lines.parquet") == 1
+    before_shuffle = text[:text.index("Arguments: hashpartitioning(value")]
+    assert ">= 7000" in before_shuffle
