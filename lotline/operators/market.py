listing_time_on_market: group listings as lines, with one shuffle less

Symptom: listing_time_on_market shuffles 466 MB for 0.06 GB of input.
Evidence: offers were shuffled three times: as texts (110 MB), as twelve columns with the file (177 MB) and as twelve columns again (179 MB).
Fix: each line is parsed in the scan and written back in one form for equal listings, so files are told apart and counted by that line; the columns are read from it at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 589 s, shuffle 5.03 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 604 -> 539 MB; at 6 GB of input CPU 3281 -> 2677 s, shuffle 30.24 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 698 -> 575 s, shuffle 5.02 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 604 -> 539 MB.

@@ -16,7 +16,7 @@ from lotline.functions.numbers import whole_total
 from lotline.operators.joins import broadcast_checked
 from lotline.operators.lines import drop_header_lines
 from lotline.operators.lookup import OUTCOME_INVALID, OUTCOME_LOADED
-from lotline.operators.parsing import parse_listing_text
+from lotline.operators.parsing import listing_columns, listing_text, parse_listing_text
 from lotline.operators.routing import filter_min_price
 
 
@@ -32,13 +32,15 @@ def time_on_market(lines: DataFrame, events: DataFrame) -> DataFrame:
 
     Lines equal in all parsed columns are one listing; NULL equals NULL and NaN equals NaN.
     """
-    texts = drop_header_lines(lines).select("file_name", "value").distinct()
-    parsed = parse_listing_text(texts).where(F.col("reason").isNull())
-    offers = parsed.select("file_name", *L.LISTING_COLUMNS).distinct()
+    # Listings are shuffled and grouped as lines, which take less room than twelve columns.
+    parsed = parse_listing_text(drop_header_lines(lines).select("file_name", "value")).where(F.col("reason").isNull())
+    offers = parsed.select("file_name", listing_text().alias("value")).distinct()
     timed = offers.join(broadcast_checked(upload_times(events)), "file_name", "left")
-    return timed.groupBy(*L.LISTING_COLUMNS).agg(
+    listings = timed.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_files"), F.min("first_upload").alias("first_seen"), F.max("last_upload").alias("last_seen")
     )
+    split = listings.withColumn("fields", split_fields(F.col("value")))
+    return split.select(*listing_columns(F.col("fields")), "n_files", "first_seen", "last_seen")
 
 
 def monthly_price_index(lines: DataFrame, events: DataFrame) -> DataFrame:

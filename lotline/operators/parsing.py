@@ -10,7 +10,7 @@ values, a lazily pruned column can never hide a bad line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline import listing as L
@@ -80,6 +80,23 @@ def parse_listing_text(df: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def listing_text() -> Column:
+    """The twelve columns of a parsed listing as one line, the same line for equal listings.
+
+    As in grouping, NULL equals NULL, NaN equals NaN and negative zero equals zero.
+    """
+    numbers = {name: F.col(name) + F.lit(0.0) for name in ("mileage", "volume")}
+    texts = [F.coalesce(numbers.get(name, F.col(name)).cast("string"), F.lit("")) for name in L.LISTING_COLUMNS]
+    return F.concat_ws(L.FIELD_SEPARATOR, *texts)
+
+
+def listing_columns(fields: Column) -> list[Column]:
+    """The twelve columns from the fields of a :func:`listing_text`, which needs none of a feed line's checks."""
+    texts = {name: field_at(fields, position) for name, position in _POS.items()}
+    texts["volume"] = F.nullif(texts["volume"], F.lit(""))
+    return [texts[name].cast(kind).alias(name) for name, kind in L.LISTING_FIELDS]
+
+
 def parsed_rows(parsed: DataFrame) -> DataFrame:
     """The rows of a :func:`parse_listing_text` result that parsed, as the twelve columns."""
     return parsed.where(F.col("reason").isNull()).select(*L.LISTING_COLUMNS)

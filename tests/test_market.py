@@ -98,6 +98,25 @@ def times(spark, *uploads):
     return spark.createDataFrame(at, "name string, event_time timestamp")
 
 
+def test_odd_texts_of_one_listing_are_one(spark):
+    # Made-up texts, each list one listing: signs, zeros, NaN, infinity, white space around numbers, further fields.
+    same = [
+        ["a-b,m,1,2,,0.0,,,x,,,", "a b,m,+1, 2 ,,-0,,nan,x,,,,more"],
+        ["a,m,1,2,,nan,,NaN,x,,,", "a,m,1,2,,-NAN,,+nan,x,,,"],
+        ["a,m,1,2,,-inf,,1e-7,x,,,", "a,m,1,2,,-Infinity,,0.0000001,x,,,"],
+        ["a,m,1,2,,0.1,,123456789.125,x,,,", "a,m,1,2,,.1,,1.23456789125e8,x,,,"],
+        ["a,m,1,2,, 5,,-0.0,x ,,,", "a,m,1,2,,5.,,0,x ,,,"],
+    ]
+    first, second = zip(*same)
+    landed = frame(spark, [("f", [*first, *second, None, "a,m,x"]), ("g", second), (None, second[:1])])
+    found = time_on_market(landed, times(spark, ("f", (1, 5)), ("f", None), ("g", None)))
+    rows = {tuple(map(str, r[:12])): r for r in found.collect()}
+    parsed = {tuple(map(str, r)) for r in parse_listing_text(landed).where("reason is null").groupBy(*found.columns[:12]).count().drop("count").collect()}
+    assert set(rows) == parsed and len(rows) == found.count() == len(same)
+    assert sorted(r.n_files for r in rows.values()) == [2, 2, 2, 2, 3]
+    assert {r.first_seen == r.last_seen for r in rows.values()} == {True}
+
+
 def test_price_index_over_months_without_common_segments(spark):
     # Made-up files: the a4 is missing in February, the golf in March, and one file has no time.
     golf = "vw,golf,8000,2010,used,1.0,petrol,2000,red,manual,front,C"
@@ -109,6 +128,12 @@ def test_price_index_over_months_without_common_segments(spark):
     ]
 
 
+def test_listings_are_shuffled_as_lines_once_for_files_and_once_for_listings(lines, uploads):
+    text = plan_text(time_on_market(lines, uploads))
+    keys = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(keys) == 3 and not any("mileage" in line for line in keys)
+
+
 def test_price_index_reads_lines_once_and_drops_cheap_ones_before_a_shuffle(spark, small_dir):
     text = plan_text(market.monthly_price_index(spark, small_dir))
     assert text.count("listing_lines.parquet") == 1
